@@ -73,12 +73,13 @@ def article_numbers(raw: DataFrame) -> DataFrame:
     )
 
 
-def clean_articles(raw: DataFrame, key_width: int = 10) -> DataFrame:
+def clean_articles(raw: DataFrame, key_width: int = 10, keep_numbers: bool = False) -> DataFrame:
     """Normalise catalogue lines; one output row per input line, none dropped.
 
     article_id is zero-padded (never truncated, NULL stays NULL); the six code
     columns become whole numbers or NULL; every other column keeps its raw text,
-    or 'Unknown' where the value counts as missing.
+    or 'Unknown' where the value counts as missing. With keep_numbers the parsed
+    doubles behind the codes stay as `_num_<code>` (for range checks).
     """
     staged = article_numbers(raw)
     cols = []
@@ -89,7 +90,8 @@ def clean_articles(raw: DataFrame, key_width: int = 10) -> DataFrame:
             cols.append(whole_or_null(F.col(f"_num_{c}")).alias(c))
         else:
             cols.append(text_or_unknown(c).alias(c))
-    return staged.select(*_lineage(raw), *cols, "line_no")
+    extra = [f"_num_{c}" for c in ARTICLE_NUMBER_COLUMNS] if keep_numbers else []
+    return staged.select(*_lineage(raw), *cols, "line_no", *extra)
 
 
 def clean_customers(raw: DataFrame) -> DataFrame:

@@ -8,14 +8,22 @@ files do so in the session's workspace (see `loomstar.sources.store`).
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from loomstar.operators.cleaning import TRANSACTION_CLEAN_COLUMNS
+from loomstar.operators import approx, checks, cleaning, deliveries
+from loomstar.operators.cleaning import CUSTOMER_CLEAN_COLUMNS, TRANSACTION_CLEAN_COLUMNS
 from loomstar.operators.dimensions import DATE_COLUMNS
 from loomstar.operators.fact import FACT_COLUMNS
-from loomstar.plans import reports
-from loomstar.plans.star import star_from_folder
-from loomstar.sources.tables import raw_articles, raw_customers, raw_transactions
-from loomstar.operators import cleaning
+from loomstar.plans import reports, warehouse
+from loomstar.plans.star import build_star, star_from_folder
+from loomstar.sources.store import new_run_folder
+from loomstar.sources.tables import (
+    ARTICLE_COLUMNS,
+    raw_articles,
+    raw_customers,
+    raw_transactions,
+    read_table,
+)
 
 
 # --- cleaning -------------------------------------------------------------------
@@ -113,3 +121,193 @@ def customer_loyalty_for_year(spark: SparkSession, folder: str, year: int = 2020
 def report_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     """Report counts checked against the fact and each other."""
     return reports.report_reconciliation(star_from_folder(spark, folder).warehouse())
+
+
+# --- checks ---------------------------------------------------------------------
+
+
+def primary_key_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Null and repeated keys among cleaned catalogue and customer lines."""
+    star = star_from_folder(spark, folder)
+    return checks.primary_key_check(star.clean_articles, star.clean_customers)
+
+
+def foreign_key_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Cleaned sales whose customer or article is not a stored key."""
+    star = star_from_folder(spark, folder)
+    return checks.foreign_key_check(star.clean_sales, star.dim_articles, star.dim_customers)
+
+
+def length_range_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Values that do not fit the warehouse column types."""
+    star = star_from_folder(spark, folder)
+    return checks.length_range_check(star.raw_articles, star.clean_customers, star.typed_sales)
+
+
+def transaction_rejects(spark: SparkSession, folder: str) -> DataFrame:
+    """Every raw sales line that does not reach the fact, with its first reason."""
+    star = star_from_folder(spark, folder)
+    return checks.transaction_rejects(star.typed_sales, star.dim_articles, star.dim_customers)
+
+
+def source_quality_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Per raw column: rows, missing values and unparseable values."""
+    parts = [
+        checks.profile_table(read_table(spark, folder, name), name)
+        for name in ("articles", "customers", "transactions_train")
+    ]
+    return parts[0].unionByName(parts[1]).unionByName(parts[2])
+
+
+def load_stage_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Row counts at each stage of the warehouse build, per source."""
+    star = star_from_folder(spark, folder)
+    return checks.load_stage_counts(
+        star.clean_articles, star.clean_customers, star.typed_sales, star.dim_articles, star.dim_customers
+    )
+
+
+def transactions_head_sample(spark: SparkSession, folder: str) -> DataFrame:
+    """The first 50,000 raw sales lines in source order, uncleaned."""
+    raw = raw_transactions(spark, folder)
+    return warehouse.head_sample(raw).select(
+        "line_no", "t_dat", "customer_id", "article_id", "price", "sales_channel_rcd"
+    )
+
+
+# --- approximate reports --------------------------------------------------------
+
+
+def monthly_unique_customers_approx(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated distinct buyers per month (HyperLogLog++ sketches)."""
+    return approx.monthly_unique_customers(star_from_folder(spark, folder).warehouse())
+
+
+def segment_unique_customers_approx(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated distinct buyers per age band and club status."""
+    return approx.segment_unique_customers(star_from_folder(spark, folder).warehouse())
+
+
+def top_articles_approx(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated 20 best-selling articles from bounded per-task counters."""
+    return approx.top_articles(star_from_folder(spark, folder).warehouse())
+
+
+# --- deliveries -----------------------------------------------------------------
+
+
+def _deliveries(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    return (
+        raw_articles(spark, folder, "article_updates"),
+        raw_customers(spark, folder, "customer_updates"),
+        raw_transactions(spark, folder, "transaction_batches"),
+    )
+
+
+def append_new_articles(spark: SparkSession, folder: str) -> DataFrame:
+    """The article dimension plus delivered articles with new keys."""
+    star = star_from_folder(spark, folder)
+    arts, _, _ = _deliveries(spark, folder)
+    added = deliveries.added_articles(star.dim_articles, arts)
+    return deliveries.appended_dimension(star.dim_articles, added, ARTICLE_COLUMNS)
+
+
+def append_new_customers(spark: SparkSession, folder: str) -> DataFrame:
+    """The customer dimension plus delivered customers with new keys."""
+    star = star_from_folder(spark, folder)
+    _, custs, _ = _deliveries(spark, folder)
+    added = deliveries.added_customers(star.dim_customers, custs)
+    return deliveries.appended_dimension(star.dim_customers, added, CUSTOMER_CLEAN_COLUMNS)
+
+
+def prepend_new_transactions(spark: SparkSession, folder: str) -> DataFrame:
+    """Delivered sales in front of the history, newest delivery first."""
+    _, _, sales = _deliveries(spark, folder)
+    return deliveries.prepend_transactions(raw_transactions(spark, folder), sales)
+
+
+def orphan_resolution(spark: SparkSession, folder: str) -> DataFrame:
+    """History sales with unknown keys that delivered dimension rows resolve."""
+    star = star_from_folder(spark, folder)
+    arts, custs, _ = _deliveries(spark, folder)
+    fk = checks.foreign_key_check(star.clean_sales, star.dim_articles, star.dim_customers)
+    return deliveries.orphan_resolution(
+        fk,
+        deliveries.added_articles(star.dim_articles, arts),
+        deliveries.added_customers(star.dim_customers, custs),
+    )
+
+
+def late_arrival_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Per delivery: on-time, late, future-dated and undated sales."""
+    _, _, sales = _deliveries(spark, folder)
+    return deliveries.late_arrival_profile(sales)
+
+
+# --- whole jobs over a stored warehouse -----------------------------------------
+
+
+def _built(spark: SparkSession, folder: str, star=None) -> warehouse.BuildResult:
+    root = new_run_folder(spark, "warehouse")
+    return warehouse.build_warehouse(spark, star or star_from_folder(spark, folder), root)
+
+
+def warehouse_build(spark: SparkSession, folder: str) -> DataFrame:
+    """Full run: build and publish the star, write the six reports; stage counts."""
+    built = _built(spark, folder)
+    warehouse.write_reports(built.store)
+    return built.stage_counts
+
+
+def warehouse_build_sample(spark: SparkSession, folder: str) -> DataFrame:
+    """As warehouse_build over the first 50,000 sales lines; stage counts."""
+    star = build_star(
+        raw_articles(spark, folder),
+        raw_customers(spark, folder),
+        warehouse.head_sample(raw_transactions(spark, folder)),
+    )
+    built = _built(spark, folder, star)
+    warehouse.write_reports(built.store)
+    return built.stage_counts
+
+
+def new_data_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """Deliveries merged into the sources, whole warehouse rebuilt; stage counts."""
+    arts, custs, sales = _deliveries(spark, folder)
+    star = build_star(
+        deliveries.in_arrival_order(raw_articles(spark, folder), arts),
+        deliveries.in_arrival_order(raw_customers(spark, folder), custs),
+        deliveries.prepend_transactions(raw_transactions(spark, folder), sales)
+        .drop("batch_id", "line_no")
+        .withColumnRenamed("source_rank", "line_no"),
+    )
+    built = _built(spark, folder, star)
+    warehouse.write_reports(built.store)
+    return built.stage_counts
+
+
+def reports_export(spark: SparkSession, folder: str) -> DataFrame:
+    """Build the warehouse and write the six report files; rows per report."""
+    built = _built(spark, folder)
+    return warehouse.write_reports(built.store)
+
+
+def _incremental(spark: SparkSession, folder: str) -> warehouse.WarehouseStore:
+    built = _built(spark, folder)
+    warehouse.apply_deliveries(built.store, *_deliveries(spark, folder))
+    return built.store
+
+
+def incremental_fact_append(spark: SparkSession, folder: str) -> DataFrame:
+    """Deliveries applied once, in arrival order, to the stored warehouse; appended sales."""
+    return warehouse.appended_sales(_incremental(spark, folder))
+
+
+def delivery_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Per delivery: copies, rows per file, sales loaded and rejected."""
+    store = _incremental(spark, folder)
+    loaded = warehouse.appended_sales(store).groupBy("batch_id").agg(
+        F.count(F.lit(1)).alias("sales_loaded")
+    )
+    arts, custs, sales = _deliveries(spark, folder)
+    return deliveries.delivery_audit(arts, custs, sales, loaded)
