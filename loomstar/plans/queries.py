@@ -311,3 +311,77 @@ def delivery_audit(spark: SparkSession, folder: str) -> DataFrame:
     )
     arts, custs, sales = _deliveries(spark, folder)
     return deliveries.delivery_audit(arts, custs, sales, loaded)
+
+
+# --- streaming ------------------------------------------------------------------
+
+
+def _streamed(spark: SparkSession, folder: str, report: str | None = None):
+    """Build the warehouse, then stream every delivery into it.
+
+    With `report`, that report's partials are folded after every micro-batch and
+    the finished report is returned; otherwise the store is returned.
+    """
+    from loomstar.streaming.ingest import StreamPaths, ingest_deliveries
+    from loomstar.streaming.reports import FoldedPartials, finished
+
+    built = _built(spark, folder)
+    paths = StreamPaths(f"{built.store.root}/stream")
+    if report is None:
+        ingest_deliveries(spark, folder, built.store, paths)
+        return built.store
+    partial, finish = reports.PARTS[report]
+    partials = FoldedPartials(spark, f"{paths.root}/partials/{report}", partial)
+    partials.fold(built.store)
+    ingest_deliveries(spark, folder, built.store, paths, after_apply=lambda: partials.fold(built.store))
+    partials.fold(built.store)
+    return finished(partials, built.store, finish)
+
+
+def transaction_stream_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    """Deliveries streamed into the built warehouse; the appended sales."""
+    from loomstar.streaming.ingest import appended_rows
+
+    return appended_rows(_streamed(spark, folder))
+
+
+def stream_dimension_upserts(spark: SparkSession, folder: str) -> DataFrame:
+    """Keys the delivery streams added to the article and customer dimensions."""
+    from loomstar.streaming.ingest import added_keys
+
+    return added_keys(_streamed(spark, folder))
+
+
+def stream_daily_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    """Units and revenue per sale day, kept current as deliveries stream in."""
+    return _streamed(spark, folder, "daily_revenue")
+
+
+def stream_monthly_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """The monthly trend report kept current as deliveries stream in."""
+    return _streamed(spark, folder, "monthly_trend")
+
+
+def stream_channel_by_department(spark: SparkSession, folder: str) -> DataFrame:
+    """The channel report kept current as deliveries stream in."""
+    return _streamed(spark, folder, "channel_by_department")
+
+
+def stream_customer_loyalty(spark: SparkSession, folder: str) -> DataFrame:
+    """The loyalty report kept current as deliveries stream in."""
+    return _streamed(spark, folder, "customer_loyalty")
+
+
+def stream_category_price_by_year(spark: SparkSession, folder: str) -> DataFrame:
+    """The category price report kept current as deliveries stream in."""
+    return _streamed(spark, folder, "category_price_by_year")
+
+
+def stream_customer_segments(spark: SparkSession, folder: str) -> DataFrame:
+    """The segments report kept current as deliveries stream in."""
+    return _streamed(spark, folder, "customer_segments")
+
+
+def stream_top_articles(spark: SparkSession, folder: str) -> DataFrame:
+    """The top articles report kept current as deliveries stream in."""
+    return _streamed(spark, folder, "top_articles")

@@ -38,7 +38,14 @@ def _unicode(c: str):
 
 
 def _partial(fact: DataFrame, *keys) -> DataFrame:
-    """Rows and exact price sum per fact-side key."""
+    """Rows (`_n`) and exact price sum (`_s`) per fact-side key.
+
+    A fact that is already partially aggregated (it has `_n` and `_s`, as the
+    streaming partials do) is re-aggregated by summing them, so batch and stream
+    share every report definition.
+    """
+    if "_n" in fact.columns and "_s" in fact.columns:
+        return fact.groupBy(*keys).agg(F.sum("_n").alias("_n"), F.sum("_s").alias("_s"))
     return fact.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"), money_sum(F.col("price")).alias("_s"))
 
 
@@ -46,11 +53,25 @@ def _totals():
     return [F.sum("_n").alias("_n"), F.sum("_s").alias("_s")]
 
 
-def category_price_by_year(wh: Warehouse) -> DataFrame:
-    """Sales count, mean unit price and revenue per (year, index group)."""
-    part = _partial(wh.fact, F.year("transaction_date").alias("year"), "article_id")
+def _year(d: str = "transaction_date"):
+    return F.year(d).alias("year")
+
+
+def _month(d: str = "transaction_date"):
+    return F.month(d).alias("month")
+
+
+# Each report is a fact-side partial aggregate (keys below) and a finish step
+# that joins dimensions and computes the measures. Partials are additive, so a
+# report over several fact parts is the finish of the union of their partials.
+
+def category_price_partial(fact: DataFrame) -> DataFrame:
+    return _partial(fact, _year(), "article_id")
+
+
+def category_price_finish(part: DataFrame, wh: Warehouse) -> DataFrame:
     cats = wh.dim_articles.select("article_id", F.col("index_group_name").alias("category"))
-    agg = part.join(cats, "article_id").groupBy("year", "category").agg(*_totals())
+    agg = _partial(part, "year", "article_id").join(cats, "article_id").groupBy("year", "category").agg(*_totals())
     return agg.select(
         "year",
         "category",
@@ -60,11 +81,18 @@ def category_price_by_year(wh: Warehouse) -> DataFrame:
     ).orderBy(F.col("year").asc(), F.col("total_revenue").desc(), _unicode("category").asc())
 
 
-def top_articles(wh: Warehouse, k: int = TOP_K) -> DataFrame:
-    """The k articles with the most units sold; ties broken by article_id."""
-    part = _partial(wh.fact, "article_id")
+def category_price_by_year(wh: Warehouse) -> DataFrame:
+    """Sales count, mean unit price and revenue per (year, index group)."""
+    return category_price_finish(category_price_partial(wh.fact), wh)
+
+
+def top_articles_partial(fact: DataFrame) -> DataFrame:
+    return _partial(fact, "article_id")
+
+
+def top_articles_finish(part: DataFrame, wh: Warehouse, k: int = TOP_K) -> DataFrame:
     names = wh.dim_articles.select("article_id", "prod_name", "product_type_name", "index_group_name")
-    ranked = part.join(names, "article_id").select(
+    ranked = _partial(part, "article_id").join(names, "article_id").select(
         "article_id",
         "prod_name",
         "product_type_name",
@@ -76,15 +104,19 @@ def top_articles(wh: Warehouse, k: int = TOP_K) -> DataFrame:
     return ranked.orderBy(F.col("times_purchased").desc(), F.col("article_id").asc()).limit(k)
 
 
-def monthly_trend(wh: Warehouse) -> DataFrame:
-    """Sales count, distinct buyers, revenue and mean price per month with sales.
+def top_articles(wh: Warehouse, k: int = TOP_K) -> DataFrame:
+    """The k articles with the most units sold; ties broken by article_id."""
+    return top_articles_finish(top_articles_partial(wh.fact), wh, k)
 
-    Buyers are counted from a (month, customer) pre-aggregate: each buyer-month is
-    one row after the map-side combine, then one more aggregation counts them.
-    """
-    d = F.col("transaction_date")
-    part = _partial(wh.fact, F.year(d).alias("year"), F.month(d).alias("month"), "customer_id")
-    agg = part.groupBy("year", "month").agg(*_totals(), F.count(F.lit(1)).alias("_buyers"))
+
+def monthly_trend_partial(fact: DataFrame) -> DataFrame:
+    return _partial(fact, _year(), _month(), "customer_id")
+
+
+def monthly_trend_finish(part: DataFrame, wh: Warehouse) -> DataFrame:
+    """Buyers are counted from (month, customer) partial rows: one row per buyer-month."""
+    per_buyer = _partial(part, "year", "month", "customer_id")
+    agg = per_buyer.groupBy("year", "month").agg(*_totals(), F.count(F.lit(1)).alias("_buyers"))
     return agg.select(
         "year",
         "month",
@@ -96,11 +128,19 @@ def monthly_trend(wh: Warehouse) -> DataFrame:
     ).orderBy("year", "month")
 
 
-def customer_lifetime_summary(wh: Warehouse) -> DataFrame:
+def monthly_trend(wh: Warehouse) -> DataFrame:
+    """Sales count, distinct buyers, revenue and mean price per month with sales."""
+    return monthly_trend_finish(monthly_trend_partial(wh.fact), wh)
+
+
+def customer_partial(fact: DataFrame) -> DataFrame:
+    return _partial(fact, "customer_id")
+
+
+def lifetime_finish(part: DataFrame, wh: Warehouse) -> DataFrame:
     """Per buyer: units bought and lifetime value (2 decimals), with segment labels."""
-    part = _partial(wh.fact, "customer_id")
     seg = wh.dim_customers.select("customer_id", "age_group", "club_member_status")
-    return part.join(seg, "customer_id").select(
+    return _partial(part, "customer_id").join(seg, "customer_id").select(
         "customer_id",
         "age_group",
         "club_member_status",
@@ -110,9 +150,13 @@ def customer_lifetime_summary(wh: Warehouse) -> DataFrame:
     )
 
 
-def customer_segments(wh: Warehouse) -> DataFrame:
-    """Buyers, units, revenue and mean spend per (age band, club status)."""
-    per_customer = customer_lifetime_summary(wh)
+def customer_lifetime_summary(wh: Warehouse) -> DataFrame:
+    """Per buyer: units bought and lifetime value, with segment labels."""
+    return lifetime_finish(customer_partial(wh.fact), wh)
+
+
+def segments_finish(part: DataFrame, wh: Warehouse) -> DataFrame:
+    per_customer = lifetime_finish(part, wh)
     agg = per_customer.groupBy("age_group", "club_member_status").agg(
         F.count(F.lit(1)).alias("_buyers"),
         F.sum("total_purchases").alias("_n"),
@@ -128,11 +172,23 @@ def customer_segments(wh: Warehouse) -> DataFrame:
     ).orderBy(F.col("total_revenue").desc(), "age_group", "club_member_status")
 
 
-def channel_by_department(wh: Warehouse) -> DataFrame:
-    """Sales count, revenue and mean price per (department, channel), long form."""
-    part = _partial(wh.fact, "article_id", channel_label(F.col("sales_channel")).alias("channel_name"))
+def customer_segments(wh: Warehouse) -> DataFrame:
+    """Buyers, units, revenue and mean spend per (age band, club status)."""
+    return segments_finish(customer_partial(wh.fact), wh)
+
+
+def channel_partial(fact: DataFrame) -> DataFrame:
+    return _partial(fact, "article_id", channel_label(F.col("sales_channel")).alias("channel_name"))
+
+
+def channel_finish(part: DataFrame, wh: Warehouse) -> DataFrame:
     depts = wh.dim_articles.select("article_id", "department_name")
-    agg = part.join(depts, "article_id").groupBy("department_name", "channel_name").agg(*_totals())
+    agg = (
+        _partial(part, "article_id", "channel_name")
+        .join(depts, "article_id")
+        .groupBy("department_name", "channel_name")
+        .agg(*_totals())
+    )
     return agg.select(
         "department_name",
         "channel_name",
@@ -142,6 +198,11 @@ def channel_by_department(wh: Warehouse) -> DataFrame:
     ).orderBy(_unicode("department_name").asc(), F.col("total_revenue").desc(), F.col("channel_name").asc())
 
 
+def channel_by_department(wh: Warehouse) -> DataFrame:
+    """Sales count, revenue and mean price per (department, channel), long form."""
+    return channel_finish(channel_partial(wh.fact), wh)
+
+
 def loyalty_from_summary(summary: DataFrame) -> DataFrame:
     """Per segment: buyers, mean units and mean lifetime value, repeat and loyal buyers."""
     agg = summary.groupBy("age_group", "club_member_status").agg(
@@ -162,9 +223,13 @@ def loyalty_from_summary(summary: DataFrame) -> DataFrame:
     ).orderBy(F.col("avg_lifetime_value").desc(), "age_group", "club_member_status")
 
 
+def loyalty_finish(part: DataFrame, wh: Warehouse) -> DataFrame:
+    return loyalty_from_summary(lifetime_finish(part, wh))
+
+
 def customer_loyalty(wh: Warehouse) -> DataFrame:
     """The loyalty report over all stored sales."""
-    return loyalty_from_summary(customer_lifetime_summary(wh))
+    return loyalty_finish(customer_partial(wh.fact), wh)
 
 
 def customer_loyalty_for_year(wh: Warehouse, year: int = 2020) -> DataFrame:
@@ -176,6 +241,25 @@ def customer_loyalty_for_year(wh: Warehouse, year: int = 2020) -> DataFrame:
     return customer_loyalty(Warehouse(wh.dim_articles, wh.dim_customers, wh.dim_date, fact))
 
 
+def daily_partial(fact: DataFrame) -> DataFrame:
+    return _partial(fact, "transaction_date")
+
+
+def daily_finish(part: DataFrame, wh: Warehouse) -> DataFrame:
+    """Units sold and revenue per sale day."""
+    agg = _partial(part, "transaction_date")
+    return agg.select(
+        "transaction_date",
+        F.col("_n").cast("long").alias("num_transactions"),
+        revenue(F.col("_s")).alias("total_revenue"),
+    ).orderBy("transaction_date")
+
+
+def daily_revenue(wh: Warehouse) -> DataFrame:
+    """Units sold and revenue per sale day with sales."""
+    return daily_finish(daily_partial(wh.fact), wh)
+
+
 def lifetime_summary_columns(summary: DataFrame) -> DataFrame:
     """The public columns of the per-customer summary."""
     return summary.select(
@@ -183,6 +267,18 @@ def lifetime_summary_columns(summary: DataFrame) -> DataFrame:
     )
 
 
+# Report name -> (fact-side partial, finish), for jobs that combine fact parts.
+PARTS = {
+    "category_price_by_year": (category_price_partial, category_price_finish),
+    "top_articles": (top_articles_partial, top_articles_finish),
+    "monthly_trend": (monthly_trend_partial, monthly_trend_finish),
+    "customer_segments": (customer_partial, segments_finish),
+    "channel_by_department": (channel_partial, channel_finish),
+    "customer_loyalty": (customer_partial, loyalty_finish),
+    "daily_revenue": (daily_partial, daily_finish),
+}
+
+
 def all_reports(wh: Warehouse) -> dict[str, DataFrame]:
     """The six reports by name, in report order."""
     return {

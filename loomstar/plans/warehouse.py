@@ -21,7 +21,7 @@ from loomstar.operators.checks import (
     with_reject_reason,
 )
 from loomstar.operators.cleaning import CUSTOMER_CLEAN_COLUMNS
-from loomstar.operators.deliveries import added_articles, added_customers
+from loomstar.operators.deliveries import added_articles, added_customers, one_copy
 from loomstar.operators.dimensions import DATE_COLUMNS, date_rows
 from loomstar.operators.fact import FACT_COLUMNS, sale_month, stored_price
 from loomstar.operators.increments import apply_sales
@@ -174,41 +174,37 @@ def apply_deliveries(
     customer_updates: DataFrame,
     transaction_batches: DataFrame,
 ) -> str | None:
-    """Apply every delivery not yet applied to the published warehouse; commit once.
-
-    Returns the new load id, or None when nothing was pending. Safe to rerun at
-    any point: an interrupted run commits nothing, and applied deliveries are
-    recorded in the commit log and skipped next time.
+    """Apply every delivered line not yet applied to the published warehouse.
+
+    New dimension keys are added (first delivered row per key, in arrival order),
+    then every delivered sale not yet stored or quarantined is judged against the
+    keys available at its delivery's position and appended or quarantined. One
+    load is committed for the whole run. Returns its id, or None if nothing was
+    pending. Safe to rerun at any point: an interrupted run commits nothing, and
+    lines applied by a committed run are skipped.
     """
-    spark = store.spark
     state = store.state()
     if state.build is None:
         raise RuntimeError("no published warehouse to apply deliveries to")
-    ids = (
-        article_updates.select("batch_id")
-        .unionByName(customer_updates.select("batch_id"))
-        .unionByName(transaction_batches.select("batch_id"))
-        .distinct()
+    wh = store.current(state)
+    increments = list(state.increments)
+    done = (
+        store.read("fact_sales", increments).select("batch_id", "line_no")
+        .unionByName(store.read("quarantine_sales", increments).select("batch_id", "line_no"))
     )
-    # The list of deliveries is metadata: one id per delivery.
-    pending = sorted(r.batch_id for r in ids.collect() if r.batch_id not in state.applied_batches)
-    if not pending:
-        return None
-
-    def only_pending(df: DataFrame) -> DataFrame:
-        return df.where(F.col("batch_id").isin(pending))
+    sales = one_copy(transaction_batches).join(done, ["batch_id", "line_no"], "left_anti")
 
-    wh = store.current(state)
-    new_a = added_articles(wh.dim_articles, only_pending(article_updates))
-    new_c = added_customers(wh.dim_customers, only_pending(customer_updates))
     load = store.new_load_id("increment")
+    new_a = added_articles(wh.dim_articles, article_updates)
+    new_c = added_customers(wh.dim_customers, customer_updates)
     store.write("dim_articles", new_a.select(*ARTICLE_COLUMNS, "batch_id"), load)
     store.write("dim_customers", new_c.select(*CUSTOMER_CLEAN_COLUMNS, "batch_id"), load)
+
     # Read the added rows back (cutting their lineage) and give each key the
     # position of the delivery that added it.
     positions = (
-        only_pending(article_updates).select("batch_id", "arrived_at")
-        .unionByName(only_pending(customer_updates).select("batch_id", "arrived_at"))
+        article_updates.select("batch_id", "arrived_at")
+        .unionByName(customer_updates.select("batch_id", "arrived_at"))
         .distinct()
     )
     at = F.struct(F.col("arrived_at").alias("arrived_at"), F.col("batch_id").alias("batch_id"))
@@ -221,14 +217,32 @@ def apply_deliveries(
         wh.dim_date,
         added_a,
         added_c,
-        only_pending(transaction_batches),
+        sales,
         first_sale_id=state.max_sale_id + 1,
     )
     store.write("fact_sales", inc.fact_rows, load, partition_by=("sale_month",))
     store.write("quarantine_sales", inc.rejects.select("batch_id", *SALES_REJECT_COLUMNS), load)
     store.write("dim_date", inc.new_dates.select(*DATE_COLUMNS), load)
-    appended = store.read("fact_sales", [load]).agg(F.count(F.lit(1)).alias("n")).first()["n"]
-    store.commit(load, "increment", parent=state.build, batches=pending, max_sale_id=state.max_sale_id + appended)
+
+    # The deliveries this load touched: metadata, one id per delivery.
+    touched = (
+        store.read("fact_sales", [load]).select("batch_id")
+        .unionByName(store.read("quarantine_sales", [load]).select("batch_id"))
+        .unionByName(store.read("dim_articles", [load]).select("batch_id"))
+        .unionByName(store.read("dim_customers", [load]).select("batch_id"))
+        .distinct()
+        .collect()
+    )
+    if not touched:
+        return None
+    appended = store.read("fact_sales", [load]).count()
+    store.commit(
+        load,
+        "increment",
+        parent=state.build,
+        batches=sorted(r.batch_id for r in touched),
+        max_sale_id=state.max_sale_id + appended,
+    )
     return load
 
 
