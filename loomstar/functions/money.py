@@ -37,7 +37,12 @@ def rounded_price(text: Column, number: Column) -> Column:
     reduced to the double it denotes and written back in decimal form.
     """
     digits = F.length(F.regexp_replace(F.regexp_replace(text, r"[+\-.]", ""), r"^0+", ""))
-    source = F.when(digits <= F.lit(_MAX_SHORTEST_DIGITS), text).otherwise(number.cast("string"))
+    short = F.length(text) <= F.lit(_MAX_SHORTEST_DIGITS)
+    source = (
+        F.when(short, text)
+        .when(digits <= F.lit(_MAX_SHORTEST_DIGITS), text)
+        .otherwise(number.cast("string"))
+    )
     return F.round(source.try_cast("decimal(38,18)"), 4)
 
 

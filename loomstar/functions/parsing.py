@@ -44,7 +44,7 @@ _NUMBER = r"^\s*([+-]?(?:[0-9]{1,300}(?:\.[0-9]*)?|\.[0-9]+))\s*$"
 # A day written year-month-day with one- or two-digit month and day, optionally
 # followed by a space or 'T' and anything (a time of day, which is discarded).
 # Year 0000 is not a calendar year.
-_ISO_DAY = r"(?s)^((?!0000)[0-9]{4})-([0-9]{1,2})-([0-9]{1,2})(?:[ T].*)?$"
+_ISO_DAY = r"(?s)^((?!0000)[0-9]{4}-[0-9]{1,2}-[0-9]{1,2})(?:[ T].*)?$"
 
 _INT_MIN = -(2**31)
 _INT_MAX = 2**31 - 1
@@ -105,14 +105,11 @@ def parse_date(c: Column | str) -> Column:
     """Raw text to date for `yyyy-M-d` (optionally followed by a time); NULL otherwise.
 
     The date must be a real calendar day: `2020-02-30` and `2019-13-01` give NULL.
-    Other layouts such as `d/m/yyyy` are not guessed and give NULL. Text that does
-    not match yields an empty canonical form, which is not a date.
+    Other layouts such as `d/m/yyyy` are not guessed and give NULL. One regular
+    expression cuts the day part (empty when the text does not match, which is
+    not a date); the strict date parser then checks the calendar.
     """
-    c = _col(c)
-    year = F.regexp_extract(c, _ISO_DAY, 1)
-    month = F.lpad(F.regexp_extract(c, _ISO_DAY, 2), 2, "0")
-    day = F.lpad(F.regexp_extract(c, _ISO_DAY, 3), 2, "0")
-    return F.try_to_date(F.concat(year, F.lit("-"), month, F.lit("-"), day), "yyyy-MM-dd")
+    return F.try_to_date(F.regexp_extract(_col(c), _ISO_DAY, 1), "yyyy-M-d")
 
 
 def zero_pad_key(c: Column | str, width: int = 10) -> Column:
@@ -123,7 +120,8 @@ def zero_pad_key(c: Column | str, width: int = 10) -> Column:
     `c` should be a column reference: it is read several times.
     """
     c = _col(c)
-    sign = F.regexp_extract(c, r"^[+-]?", 0)
-    rest = F.regexp_replace(c, r"^[+-]", "")
-    zeros = F.repeat(F.lit("0"), F.greatest(F.lit(width) - F.length(c), F.lit(0)))
-    return F.when(c.isNotNull(), F.concat(sign, zeros, rest))
+    signed = c.startswith("+") | c.startswith("-")
+    sign = F.when(signed, F.substring(c, 1, 1)).otherwise(F.lit(""))
+    rest = F.when(signed, F.substring(c, 2, 1 << 30)).otherwise(c)
+    zeros = F.repeat(F.lit("0"), F.lit(width) - F.length(c))
+    return F.when(F.length(c) >= F.lit(width), c).otherwise(F.concat(sign, zeros, rest))
