@@ -385,3 +385,8 @@ def stream_customer_segments(spark: SparkSession, folder: str) -> DataFrame:
 def stream_top_articles(spark: SparkSession, folder: str) -> DataFrame:
     """The top articles report kept current as deliveries stream in."""
     return _streamed(spark, folder, "top_articles")
+
+
+def daily_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    """Units sold and revenue per sale day with sales."""
+    return reports.daily_revenue(star_from_folder(spark, folder).warehouse())
