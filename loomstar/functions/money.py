@@ -24,26 +24,15 @@ EXACT_SUM_TYPE = "decimal(24,4)"
 # Largest absolute value decimal(10,4) holds is 999999.9999.
 PRICE_LIMIT = 1_000_000
 
-# A double's shortest decimal form has at most 17 significant digits.
-_MAX_SHORTEST_DIGITS = 17
-
-
-def rounded_price(text: Column, number: Column) -> Column:
+def rounded_price(number: Column) -> Column:
     """The cleaned price rounded to 4 decimals, half away from zero (decimal(38,4)).
 
-    `text` is the trimmed numeric text and `number` its double (column references).
-    Text that is already a short decimal is used as it is, which avoids the binary
-    rounding of a double (0.12345 stays 0.12345 and rounds up). Longer text is first
-    reduced to the double it denotes and written back in decimal form.
+    Spark converts a double to a decimal through the double's decimal string (its
+    shortest form, not its binary expansion), so 0.12345 becomes 0.12345 and
+    rounds up to 0.1235. Prices too large for decimal(38,18) give NULL, which the
+    range check reports as out of range.
     """
-    digits = F.length(F.regexp_replace(F.regexp_replace(text, r"[+\-.]", ""), r"^0+", ""))
-    short = F.length(text) <= F.lit(_MAX_SHORTEST_DIGITS)
-    source = (
-        F.when(short, text)
-        .when(digits <= F.lit(_MAX_SHORTEST_DIGITS), text)
-        .otherwise(number.cast("string"))
-    )
-    return F.round(source.try_cast("decimal(38,18)"), 4)
+    return F.round(number.try_cast("decimal(38,18)"), 4)
 
 
 def price_out_of_range(rounded: Column, number: Column) -> Column:

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from loomstar.functions.labels import age_band
 from loomstar.functions.money import rounded_price
 from loomstar.functions.parsing import (
+    is_null_token,
     null_if_token,
     number_text,
     parse_date,
@@ -144,12 +145,27 @@ def typed_transactions(raw: DataFrame, key_width: int = 10) -> DataFrame:
         "price",
         F.col("channel_number").try_cast("int").alias("sales_channel"),
         F.lit(TRANSACTIONS_SOURCE_FILE).alias("source_file"),
-        rounded_price(F.col("_price_text"), F.col("price")).alias("price_rounded"),
+        rounded_price(F.col("price")).alias("price_rounded"),
         "channel_number",
         *[f"src_{c}" for c in TRANSACTION_COLUMNS],
     )
 
 
+def complete_raw_sale() -> Column:
+    """The raw line will have a date, customer, article and price once typed.
+
+    Stated on the raw columns so that, when Spark pushes it towards the scan, it
+    carries one date parse and one number match rather than the whole typed
+    projection.
+    """
+    return (
+        parse_date("t_dat").isNotNull()
+        & ~is_null_token("customer_id")
+        & ~is_null_token("article_id")
+        & number_text("price").isNotNull()
+    )
+
+
 def is_complete_sale() -> Column:
     """A typed sale with a date, customer, article and price."""
     return (
@@ -165,7 +181,7 @@ def clean_transactions(raw: DataFrame, key_width: int = 10, keep_rounded: bool =
 
     Repeated identical lines, zero and negative prices stay.
     """
-    typed = typed_transactions(raw, key_width).where(is_complete_sale())
+    typed = typed_transactions(raw.where(complete_raw_sale()), key_width)
     if keep_rounded:
         return typed
     return typed.select(*_lineage(raw), *TRANSACTION_CLEAN_COLUMNS)

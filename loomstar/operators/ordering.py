@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 # Rows per numbering block when blocks are cut from a dense position column.
-DEFAULT_BLOCK_ROWS = 1 << 20
+DEFAULT_BLOCK_ROWS = 1 << 16
 
 
 def position_block(position: Column | str, block_rows: int = DEFAULT_BLOCK_ROWS) -> Column:

@@ -18,7 +18,7 @@ from loomstar.functions.labels import channel_label
 from loomstar.operators.cleaning import (
     clean_articles,
     clean_customers,
-    is_complete_sale,
+    complete_raw_sale,
     typed_transactions,
 )
 from loomstar.operators.dimensions import build_dim_articles, build_dim_customers, build_dim_date
@@ -72,7 +72,7 @@ class Star:
     @cached_property
     def clean_sales(self) -> DataFrame:
         """Typed sales with date, customer, article and price present."""
-        return self.typed_sales.where(is_complete_sale())
+        return typed_transactions(self.raw_transactions.where(complete_raw_sale()))
 
     @cached_property
     def _articles(self) -> tuple[DataFrame, DataFrame]:

@@ -154,12 +154,12 @@ def _stage_counts(spark: SparkSession, store: WarehouseStore, load: str, star: S
 def write_reports(store: WarehouseStore, folder: str | None = None) -> DataFrame:
     """Write the six reports of the published warehouse, one CSV folder each.
 
-    Each run writes under a new folder named after the current load, which
-    replaces the previous output for readers without deleting it.
+    Each export writes under a new folder (named after the published load and the
+    export), which replaces the previous output for readers without deleting it.
     """
     state = store.state()
     wh = store.current(state)
-    out = folder or f"{store.root}/reports/{state.loads[-1]}"
+    out = folder or f"{store.root}/reports/{state.loads[-1]}/{store.new_load_id('export')}"
     counts = []
     for name, report in reports.all_reports(wh).items():
         seen = Observation(name)

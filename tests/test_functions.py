@@ -131,8 +131,7 @@ def test_channel_labels(spark):
 def test_price_rounds_from_decimal_text_half_away_from_zero(spark):
     values = ["0.12345", "-0.12345", "0.01695", "4.996666666666666", "7.191000000000001", "119.99200000000002", "1000000", "0.00005"]
     df = spark.createDataFrame([(v,) for v in values], "v string")
-    text = number_text(F.col("v"))
-    got = [r[0] for r in df.select(rounded_price(text, text.try_cast("double"))).collect()]
+    got = [r[0] for r in df.select(rounded_price(number_text(F.col("v")).try_cast("double"))).collect()]
     want = [Decimal(v).quantize(Decimal("0.0001"), rounding=ROUND_HALF_UP) for v in values]
     assert got == want
 
