@@ -37,6 +37,17 @@ def delivery_position() -> Column:
     return F.struct(F.col("arrived_at").alias("arrived_at"), F.col("batch_id").alias("batch_id"))
 
 
+def keys_also_in(dim: DataFrame, delivered: DataFrame, key: str) -> DataFrame:
+    """The dimension's keys that occur in `delivered`.
+
+    A delivery is small next to a dimension that grows with the history. Semi-
+    joining the dimension's keys with the delivery's distinct keys (a small side,
+    broadcast at run time) means the following join touches only those keys
+    instead of shuffling the whole dimension for every delivery.
+    """
+    return dim.select(key).join(delivered.select(key).distinct(), key, "left_semi")
+
+
 def _append_new(
     dim: DataFrame,
     delivered_clean: DataFrame,
@@ -49,7 +60,7 @@ def _append_new(
     Returns `columns` plus batch_id and `added_at` (the adding delivery's position).
     """
     valid, _ = split_valid(delivered_clean, key, limits)
-    new = valid.join(dim.select(key), key, "left_anti")
+    new = valid.join(keys_also_in(dim, valid, key), key, "left_anti")
     order = F.struct(F.col("arrived_at"), F.col("batch_id"), F.col("line_no"))
     payload = F.struct(*[F.col(c) for c in columns if c != key], F.col("batch_id"), F.col("arrived_at"))
     first = new.groupBy(key).agg(F.min_by(payload, order).alias("_first"))

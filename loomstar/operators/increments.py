@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from loomstar.operators.checks import raw_reject_rows, reject_reason
 from loomstar.operators.cleaning import typed_transactions
-from loomstar.operators.deliveries import delivery_position, one_copy
+from loomstar.operators.deliveries import delivery_position, keys_also_in, one_copy
 from loomstar.operators.dimensions import date_rows
 from loomstar.operators.fact import FACT_COLUMNS, sale_month, stored_price
 from loomstar.operators.ordering import DEFAULT_BLOCK_ROWS, number_rows, position_block
@@ -35,8 +35,11 @@ class Increment:
     new_dates: DataFrame  # dim_date rows for days not yet in the dimension
 
 
-def _availability(dim: DataFrame, added: DataFrame, key: str, prefix: str) -> DataFrame:
-    stored = dim.select(key, F.lit(True).alias(f"{prefix}_present"), F.lit(None).alias(f"{prefix}_at"))
+def _availability(dim: DataFrame, added: DataFrame, sales: DataFrame, key: str, prefix: str) -> DataFrame:
+    """Keys the delivered sales use: stored ones (no position) and added ones."""
+    stored = keys_also_in(dim, sales, key).select(
+        key, F.lit(True).alias(f"{prefix}_present"), F.lit(None).alias(f"{prefix}_at")
+    )
     stored = stored.withColumn(f"{prefix}_at", F.col(f"{prefix}_at").cast(added.schema["added_at"].dataType))
     new = added.select(key, F.lit(True).alias(f"{prefix}_present"), F.col("added_at").alias(f"{prefix}_at"))
     return stored.unionByName(new)
@@ -65,8 +68,8 @@ def apply_sales(
     `first_sale_id` on, in (arrived_at, batch_id, line_no) order.
     """
     typed = typed_transactions(one_copy(transaction_batches))
-    cust = _availability(dim_customers, new_customers, "customer_id", "_c")
-    art = _availability(dim_articles, new_articles, "article_id", "_a")
+    cust = _availability(dim_customers, new_customers, typed, "customer_id", "_c")
+    art = _availability(dim_articles, new_articles, typed, "article_id", "_a")
     flagged = typed.join(cust, "customer_id", "left").join(art, "article_id", "left")
     with_reason = flagged.withColumn("reason", reject_reason(_available("_c"), _available("_a")))
 

@@ -1,4 +1,7 @@
-"""Gapless numbering and source order, against brute-force Python orderings."""
+"""Gapless numbering and source order, against brute-force Python orderings.
+
+The sales rows here are made up for the test.
+"""
 
 from __future__ import annotations
 
