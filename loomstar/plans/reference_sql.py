@@ -341,3 +341,122 @@ TRANSACTIONS_HEAD_SAMPLE = """
 SELECT line_no, t_dat, customer_id, article_id, price, sales_channel_rcd
 FROM transactions_train ORDER BY line_no LIMIT 50000
 """
+
+PRIMARY_KEY_CHECK = STAR_CTES + """
+SELECT 'articles' AS table_name, NULL AS key_value, 'null_key' AS problem, count(*) AS row_count,
+       CAST(NULL AS BIGINT) AS kept_line_no
+FROM ca WHERE article_id IS NULL HAVING count(*) > 0
+UNION ALL
+SELECT 'articles', article_id, 'duplicate_key', count(*), min(line_no)
+FROM ca WHERE article_id IS NOT NULL GROUP BY article_id HAVING count(*) > 1
+UNION ALL
+SELECT 'customers', NULL, 'null_key', count(*), NULL
+FROM cc WHERE customer_id IS NULL HAVING count(*) > 0
+UNION ALL
+SELECT 'customers', customer_id, 'duplicate_key', count(*), min(line_no)
+FROM cc WHERE customer_id IS NOT NULL GROUP BY customer_id HAVING count(*) > 1
+"""
+
+LOAD_STAGE_COUNTS = STAR_CTES + f"""
+, valid_a AS (SELECT * FROM ca WHERE {_ARTICLE_VALID}),
+valid_c AS (
+  SELECT * FROM cc
+  WHERE customer_id IS NOT NULL AND length(customer_id) <= 80
+    AND length(club_member_status) <= 255 AND length(fashion_news_frequency) <= 255
+    AND coalesce(length(postal_code), 0) <= 255
+),
+known AS (
+  SELECT * FROM flagged
+  WHERE transaction_date IS NOT NULL AND customer_id IS NOT NULL AND article_id IS NOT NULL
+    AND price IS NOT NULL
+)
+SELECT 'articles' AS table_name, 'read' AS stage, (SELECT count(*) FROM ca) AS row_count
+UNION ALL SELECT 'articles', 'quarantined', (SELECT count(*) FROM ca) - (SELECT count(*) FROM valid_a)
+UNION ALL SELECT 'articles', 'duplicate', (SELECT count(*) FROM valid_a) - (SELECT count(*) FROM dim_a)
+UNION ALL SELECT 'articles', 'stored', (SELECT count(*) FROM dim_a)
+UNION ALL SELECT 'customers', 'read', (SELECT count(*) FROM cc)
+UNION ALL SELECT 'customers', 'quarantined', (SELECT count(*) FROM cc) - (SELECT count(*) FROM valid_c)
+UNION ALL SELECT 'customers', 'duplicate', (SELECT count(*) FROM valid_c) - (SELECT count(*) FROM dim_c)
+UNION ALL SELECT 'customers', 'stored', (SELECT count(*) FROM dim_c)
+UNION ALL SELECT 'transactions', 'read', (SELECT count(*) FROM tx)
+UNION ALL SELECT 'transactions', 'clean', (SELECT count(*) FROM known)
+UNION ALL SELECT 'transactions', 'orphan',
+  (SELECT count(*) FROM known WHERE NOT (coalesce(known_customer, false) AND coalesce(known_article, false)))
+UNION ALL SELECT 'transactions', 'quarantined',
+  (SELECT count(*) FROM known WHERE coalesce(known_customer, false) AND coalesce(known_article, false)
+     AND (price_rounded IS NULL OR abs(price_rounded) >= 1000000))
+UNION ALL SELECT 'transactions', 'stored', (SELECT count(*) FROM fact)
+UNION ALL SELECT 'dates', 'stored', (SELECT count(DISTINCT transaction_date) FROM clean)
+"""
+
+LATE_ARRIVAL_PROFILE = f"""
+WITH lines AS (
+  SELECT batch_id, any_value(arrived_at) AS arrived_at, any_value(t_dat) AS t_dat
+  FROM transaction_batches GROUP BY batch_id, line_no
+),
+d AS (SELECT batch_id, arrived_at, date_diff('day', {_date('t_dat')}, CAST(arrived_at AS DATE)) AS delay FROM lines)
+SELECT batch_id, max(arrived_at) AS arrived_at, count(*) AS sale_rows,
+       count(*) FILTER (WHERE delay IS NULL) AS undated,
+       count(*) FILTER (WHERE delay BETWEEN 0 AND 1) AS on_time,
+       count(*) FILTER (WHERE delay > 1) AS late,
+       count(*) FILTER (WHERE delay < 0) AS future,
+       CAST(max(delay) AS INTEGER) AS max_delay_days
+FROM d GROUP BY batch_id
+"""
+
+PREPEND_NEW_TRANSACTIONS = """
+WITH delivered AS (
+  SELECT batch_id, line_no, any_value(arrived_at) AS arrived_at, any_value(t_dat) AS t_dat,
+         any_value(customer_id) AS customer_id, any_value(article_id) AS article_id,
+         any_value(price) AS price, any_value(sales_channel_rcd) AS sales_channel_rcd
+  FROM transaction_batches GROUP BY batch_id, line_no
+),
+both_parts AS (
+  SELECT 0 AS part, arrived_at, batch_id, line_no, t_dat, customer_id, article_id, price, sales_channel_rcd
+  FROM delivered
+  UNION ALL
+  SELECT 1, NULL, NULL, line_no, t_dat, customer_id, article_id, price, sales_channel_rcd
+  FROM transactions_train
+)
+SELECT row_number() OVER (ORDER BY part, arrived_at DESC, batch_id DESC, line_no) AS source_rank,
+       batch_id, line_no, t_dat, customer_id, article_id, price, sales_channel_rcd
+FROM both_parts
+"""
+
+APPEND_NEW_CUSTOMERS = STAR_CTES + f"""
+, delivered AS (
+  SELECT batch_id, line_no, any_value(arrived_at) AS arrived_at, any_value(customer_id) AS customer_id,
+         any_value(FN) AS FN, any_value(Active) AS Active, any_value(club_member_status) AS club_member_status,
+         any_value(fashion_news_frequency) AS fashion_news_frequency, any_value(age) AS age,
+         any_value(postal_code) AS postal_code
+  FROM customer_updates GROUP BY batch_id, line_no
+),
+dc AS (
+  SELECT batch_id, arrived_at, line_no,
+         {_nt('customer_id')} AS customer_id,
+         {_num('FN')} AS fn, {_num('Active')} AS active,
+         {_unknown('club_member_status')} AS club_member_status,
+         {_unknown('fashion_news_frequency')} AS fashion_news_frequency,
+         {_AGE} AS age, {_nt('postal_code')} AS postal_code,
+         CASE WHEN {_AGE} IS NULL THEN 'Unknown' WHEN {_AGE} < 18 THEN 'Under 18'
+              WHEN {_AGE} < 25 THEN '18-24' WHEN {_AGE} < 35 THEN '25-34'
+              WHEN {_AGE} < 45 THEN '35-44' WHEN {_AGE} < 55 THEN '45-54' ELSE '55+' END AS age_group
+  FROM delivered
+),
+added AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY customer_id ORDER BY arrived_at, batch_id, line_no) AS rn
+    FROM dc
+    WHERE customer_id IS NOT NULL AND length(customer_id) <= 80
+      AND length(club_member_status) <= 255 AND length(fashion_news_frequency) <= 255
+      AND coalesce(length(postal_code), 0) <= 255
+      AND customer_id NOT IN (SELECT customer_id FROM dim_c)
+  ) WHERE rn = 1
+)
+SELECT customer_id, fn, active, club_member_status, fashion_news_frequency, age, postal_code, age_group,
+       CAST(NULL AS BIGINT) AS batch_id
+FROM dim_c
+UNION ALL
+SELECT customer_id, fn, active, club_member_status, fashion_news_frequency, age, postal_code, age_group, batch_id
+FROM added
+"""

@@ -12,7 +12,14 @@ from loomstar.plans import reference_sql as ref
 
 from conftest import rows_of
 
-TABLES = ("articles", "customers", "transactions_train")
+TABLES = (
+    "articles",
+    "customers",
+    "transactions_train",
+    "article_updates",
+    "customer_updates",
+    "transaction_batches",
+)
 
 CASES = {
     "clean_transactions": (q.clean_transactions, ref.CLEAN_TRANSACTIONS),
@@ -31,6 +38,11 @@ CASES = {
     "foreign_key_check": (q.foreign_key_check, ref.FOREIGN_KEY_CHECK),
     "transaction_rejects": (q.transaction_rejects, ref.TRANSACTION_REJECTS),
     "transactions_head_sample": (q.transactions_head_sample, ref.TRANSACTIONS_HEAD_SAMPLE),
+    "primary_key_check": (q.primary_key_check, ref.PRIMARY_KEY_CHECK),
+    "load_stage_counts": (q.load_stage_counts, ref.LOAD_STAGE_COUNTS),
+    "late_arrival_profile": (q.late_arrival_profile, ref.LATE_ARRIVAL_PROFILE),
+    "prepend_new_transactions": (q.prepend_new_transactions, ref.PREPEND_NEW_TRANSACTIONS),
+    "append_new_customers": (q.append_new_customers, ref.APPEND_NEW_CUSTOMERS),
 }
 
 
@@ -41,6 +53,11 @@ def duck(folder: str, sql: str):
     return con.execute(sql).fetchall()
 
 
+def test_stored_stage_counts_match_lazy_ones(spark, odd):
+    stored = rows_of(q.warehouse_build(spark, odd).collect())
+    assert stored == rows_of(q.load_stage_counts(spark, odd).collect())
+
+
 @pytest.mark.parametrize("name", sorted(CASES))
 @pytest.mark.parametrize("which", ["sf001", "odd"])
 def test_matches_reference_sql(spark, request, which, name):
