@@ -12,7 +12,6 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from loomstar.operators.checks import (
     SALES_REJECT_COLUMNS,
@@ -56,15 +55,30 @@ def head_sample(transactions: DataFrame, rows: int = HEAD_SAMPLE_ROWS) -> DataFr
     return transactions.orderBy(F.col("line_no").asc()).limit(rows)
 
 
+def _counted(df: DataFrame, name: str, *metrics) -> tuple[DataFrame, Observation]:
+    """`df` with an observation that records its row count (and `metrics`) when written."""
+    seen = Observation(name)
+    return df.observe(seen, F.count(F.lit(1)).alias("rows"), *metrics), seen
+
+
 def build_warehouse(spark: SparkSession, star: Star, root: str) -> BuildResult:
-    """Build and publish the four tables of `star` under `root`; return stage counts."""
+    """Build and publish the four tables of `star` under `root`; return stage counts.
+
+    Row counts are observed while the tables are written, so counting costs no
+    extra pass over the data.
+    """
     store = WarehouseStore(spark, root)
     load = store.new_load_id("build")
-
-    store.write("dim_articles", star.dim_articles.withColumn("batch_id", F.lit(None).cast("long")), load)
-    store.write("quarantine_articles", star.article_rejects, load)
-    store.write("dim_customers", star.dim_customers.withColumn("batch_id", F.lit(None).cast("long")), load)
-    store.write("quarantine_customers", star.customer_rejects, load)
+    no_batch = F.lit(None).cast("long").alias("batch_id")
+
+    dim_a_rows, seen_dim_a = _counted(star.dim_articles.select("*", no_batch), "dim_articles")
+    rej_a, seen_rej_a = _counted(star.article_rejects, "quarantine_articles")
+    dim_c_rows, seen_dim_c = _counted(star.dim_customers.select("*", no_batch), "dim_customers")
+    rej_c, seen_rej_c = _counted(star.customer_rejects, "quarantine_customers")
+    store.write("dim_articles", dim_a_rows, load)
+    store.write("quarantine_articles", rej_a, load)
+    store.write("dim_customers", dim_c_rows, load)
+    store.write("quarantine_customers", rej_c, load)
     dim_a = store.read("dim_articles", [load])
     dim_c = store.read("dim_customers", [load])
     for dim, key in ((dim_a, "article_id"), (dim_c, "customer_id")):
@@ -89,66 +103,53 @@ def build_warehouse(spark: SparkSession, star: Star, root: str) -> BuildResult:
         "src_price",
         "src_sales_channel_rcd",
     )
-    with_reject_reason(star.typed_sales, dim_a, dim_c).select(*staged_cols).write.parquet(staged_path)
+    reason = F.col("reason")
+    typed, seen_sales = _counted(
+        with_reject_reason(star.typed_sales, dim_a, dim_c).select(*staged_cols),
+        "sales",
+        F.count_if(reason.isin(*CLEAN_REASONS)).alias("unclean"),
+        F.count_if(reason.isin(*ORPHAN_REASONS)).alias("orphan"),
+        F.count_if(reason == F.lit("price_out_of_range")).alias("overflow"),
+        F.count_if(reason.isNull()).alias("stored"),
+    )
+    typed.write.parquet(staged_path)
     staged = spark.read.parquet(staged_path)
+    sales = seen_sales.get
 
-    kept = staged.where(F.col("reason").isNull()).withColumn("price", stored_price())
+    kept = staged.where(reason.isNull()).withColumn("price", stored_price())
     fact = number_rows(
         kept,
         order=[F.col("line_no").asc()],
         blocks=[(position_block("line_no", star.block_rows), True)],
         name="sale_id",
-    ).select(
-        *FACT_COLUMNS,
-        "line_no",
-        F.lit(None).cast("long").alias("batch_id"),
-        sale_month().alias("sale_month"),
-    )
+    ).select(*FACT_COLUMNS, "line_no", no_batch, sale_month().alias("sale_month"))
     store.write("fact_sales", fact, load, partition_by=("sale_month",))
-    rejects = raw_reject_rows(staged).select(F.lit(None).cast("long").alias("batch_id"), *SALES_REJECT_COLUMNS)
+    rejects = raw_reject_rows(staged).select(no_batch, *SALES_REJECT_COLUMNS)
     store.write("quarantine_sales", rejects, load)
 
     # Every cleaned line's day counts, including lines later rejected for keys or price.
-    days = staged.where(~F.coalesce(F.col("reason").isin(*CLEAN_REASONS), F.lit(False)))
-    store.write("dim_date", date_rows(days.select(F.col("transaction_date").alias("date_id")).distinct()), load)
-
-    stored_rows = store.read("fact_sales", [load]).count()
-    store.commit(load, "build", max_sale_id=stored_rows)
-
-    counts = _stage_counts(spark, store, load, star, staged)
-    return BuildResult(store, load, counts)
-
-
-def _stage_counts(spark: SparkSession, store: WarehouseStore, load: str, star: Star, staged: DataFrame) -> DataFrame:
-    """Stage counts from the stored tables and quarantines of one build."""
-
-    def n(df: DataFrame) -> int:
-        return df.count()
+    days = staged.where(~F.coalesce(reason.isin(*CLEAN_REASONS), F.lit(False)))
+    dates, seen_dates = _counted(date_rows(days.select(F.col("transaction_date").alias("date_id")).distinct()), "dim_date")
+    store.write("dim_date", dates, load)
 
-    def quarantined(table: str) -> int:
-        # A quarantine that received no rows has no files to read.
-        try:
-            return n(spark.read.parquet(store.path(table)).where(F.col("load_id") == load))
-        except AnalysisException:
-            return 0
+    store.commit(load, "build", max_sale_id=sales["stored"])
 
-    reasons = {r.reason: r["count"] for r in staged.groupBy("reason").count().collect()}
-    read_sales = sum(reasons.values())
     rows = []
-    for table, dim in (("articles", "dim_articles"), ("customers", "dim_customers")):
-        raw = star.raw_articles if table == "articles" else star.raw_customers
-        read, q, stored = n(raw), quarantined(f"quarantine_{table}"), n(store.read(dim, [load]))
+    for table, raw, dim, rej in (
+        ("articles", star.raw_articles, seen_dim_a, seen_rej_a),
+        ("customers", star.raw_customers, seen_dim_c, seen_rej_c),
+    ):
+        read, q, stored = raw.count(), rej.get["rows"], dim.get["rows"]
         rows += [(table, "read", read), (table, "quarantined", q), (table, "duplicate", read - q - stored), (table, "stored", stored)]
-    clean = read_sales - sum(reasons.get(r, 0) for r in CLEAN_REASONS)
     rows += [
-        ("transactions", "read", read_sales),
-        ("transactions", "clean", clean),
-        ("transactions", "orphan", sum(reasons.get(r, 0) for r in ORPHAN_REASONS)),
-        ("transactions", "quarantined", reasons.get("price_out_of_range", 0)),
-        ("transactions", "stored", reasons.get(None, 0)),
-        ("dates", "stored", n(store.read("dim_date", [load]))),
+        ("transactions", "read", sales["rows"]),
+        ("transactions", "clean", sales["rows"] - sales["unclean"]),
+        ("transactions", "orphan", sales["orphan"]),
+        ("transactions", "quarantined", sales["overflow"]),
+        ("transactions", "stored", sales["stored"]),
+        ("dates", "stored", seen_dates.get["rows"]),
     ]
-    return spark.createDataFrame(rows, STAGE_SCHEMA)
+    return BuildResult(store, load, spark.createDataFrame(rows, STAGE_SCHEMA))
 
 
 def write_reports(store: WarehouseStore, folder: str | None = None) -> DataFrame:
