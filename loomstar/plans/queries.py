@@ -347,9 +347,12 @@ def transaction_stream_ingest(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_dimension_upserts(spark: SparkSession, folder: str) -> DataFrame:
     """Keys the delivery streams added to the article and customer dimensions."""
-    from loomstar.streaming.ingest import added_keys
+    from loomstar.streaming.ingest import StreamPaths, added_keys, ingest_dimensions
 
-    return added_keys(_streamed(spark, folder))
+    star = build_star(raw_articles(spark, folder), raw_customers(spark, folder), None)
+    store = warehouse.build_dimensions(spark, star, new_run_folder(spark, "dimensions"))
+    ingest_dimensions(spark, folder, store, StreamPaths(f"{store.root}/stream"))
+    return added_keys(store)
 
 
 def stream_daily_revenue(spark: SparkSession, folder: str) -> DataFrame:

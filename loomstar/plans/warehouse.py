@@ -61,6 +61,19 @@ def _counted(df: DataFrame, name: str, *metrics) -> tuple[DataFrame, Observation
     return df.observe(seen, F.count(F.lit(1)).alias("rows"), *metrics), seen
 
 
+def build_dimensions(spark: SparkSession, star: Star, root: str) -> WarehouseStore:
+    """Build and publish only the two entity dimensions (for dimension-only streams)."""
+    store = WarehouseStore(spark, root)
+    load = store.new_load_id("build")
+    no_batch = F.lit(None).cast("long").alias("batch_id")
+    store.write("dim_articles", star.dim_articles.select("*", no_batch), load)
+    store.write("quarantine_articles", star.article_rejects, load)
+    store.write("dim_customers", star.dim_customers.select("*", no_batch), load)
+    store.write("quarantine_customers", star.customer_rejects, load)
+    store.commit(load, "build")
+    return store
+
+
 def build_warehouse(spark: SparkSession, star: Star, root: str) -> BuildResult:
     """Build and publish the four tables of `star` under `root`; return stage counts.
 
@@ -173,10 +186,12 @@ def apply_deliveries(
     store: WarehouseStore,
     article_updates: DataFrame,
     customer_updates: DataFrame,
-    transaction_batches: DataFrame,
+    transaction_batches: DataFrame | None,
 ) -> str | None:
     """Apply every delivered line not yet applied to the published warehouse.
 
+    With `transaction_batches` None only the dimension rows are applied.
+
     New dimension keys are added (first delivered row per key, in arrival order),
     then every delivered sale not yet stored or quarantined is judged against the
     keys available at its delivery's position and appended or quarantined. One
@@ -189,12 +204,6 @@ def apply_deliveries(
         raise RuntimeError("no published warehouse to apply deliveries to")
     wh = store.current(state)
     increments = list(state.increments)
-    done = (
-        store.read("fact_sales", increments).select("batch_id", "line_no")
-        .unionByName(store.read("quarantine_sales", increments).select("batch_id", "line_no"))
-    )
-    sales = one_copy(transaction_batches).join(done, ["batch_id", "line_no"], "left_anti")
-
     load = store.new_load_id("increment")
     new_a = added_articles(wh.dim_articles, article_updates)
     new_c = added_customers(wh.dim_customers, customer_updates)
@@ -211,7 +220,17 @@ def apply_deliveries(
     at = F.struct(F.col("arrived_at").alias("arrived_at"), F.col("batch_id").alias("batch_id"))
     added_a = store.read("dim_articles", [load]).join(positions, "batch_id").withColumn("added_at", at)
     added_c = store.read("dim_customers", [load]).join(positions, "batch_id").withColumn("added_at", at)
+    touched = store.read("dim_articles", [load]).select("batch_id").unionByName(
+        store.read("dim_customers", [load]).select("batch_id")
+    )
+    if transaction_batches is None:
+        return _commit_if_any(store, state, load, touched, appended=0)
 
+    done = (
+        store.read("fact_sales", increments).select("batch_id", "line_no")
+        .unionByName(store.read("quarantine_sales", increments).select("batch_id", "line_no"))
+    )
+    sales = one_copy(transaction_batches).join(done, ["batch_id", "line_no"], "left_anti")
     inc = apply_sales(
         wh.dim_articles,
         wh.dim_customers,
@@ -225,23 +244,22 @@ def apply_deliveries(
     store.write("quarantine_sales", inc.rejects.select("batch_id", *SALES_REJECT_COLUMNS), load)
     store.write("dim_date", inc.new_dates.select(*DATE_COLUMNS), load)
 
-    # The deliveries this load touched: metadata, one id per delivery.
-    touched = (
-        store.read("fact_sales", [load]).select("batch_id")
-        .unionByName(store.read("quarantine_sales", [load]).select("batch_id"))
-        .unionByName(store.read("dim_articles", [load]).select("batch_id"))
-        .unionByName(store.read("dim_customers", [load]).select("batch_id"))
-        .distinct()
-        .collect()
+    touched = touched.unionByName(store.read("fact_sales", [load]).select("batch_id")).unionByName(
+        store.read("quarantine_sales", [load]).select("batch_id")
     )
-    if not touched:
+    return _commit_if_any(store, state, load, touched, appended=store.read("fact_sales", [load]).count())
+
+
+def _commit_if_any(store: WarehouseStore, state, load: str, touched: DataFrame, appended: int) -> str | None:
+    """Commit `load` if it wrote anything; the batch list is metadata, one id per delivery."""
+    batches = sorted(r.batch_id for r in touched.distinct().collect())
+    if not batches:
         return None
-    appended = store.read("fact_sales", [load]).count()
     store.commit(
         load,
         "increment",
         parent=state.build,
-        batches=sorted(r.batch_id for r in touched),
+        batches=batches,
         max_sale_id=state.max_sale_id + appended,
     )
     return load

@@ -123,6 +123,35 @@ def ingest_deliveries(
     query.awaitTermination()
 
 
+def ingest_dimensions(spark: SparkSession, folder: str, store: WarehouseStore, paths: StreamPaths) -> None:
+    """Stream only the article and customer deliveries into the dimensions.
+
+    Both tables are landed exactly once; the customer landing is then read as a
+    stream whose micro-batches apply every landed dimension row not yet added.
+    """
+    for table in ("article_updates", "customer_updates"):
+        land(spark, folder, table, paths)
+
+    def apply_batch(batch: DataFrame, epoch_id: int) -> None:
+        apply_deliveries(
+            store,
+            landed(spark, paths, "article_updates"),
+            landed(spark, paths, "customer_updates"),
+            None,
+        )
+
+    schema = spark.read.parquet(paths.landed("customer_updates")).schema
+    query = (
+        spark.readStream.schema(schema)
+        .parquet(paths.landed("customer_updates"))
+        .writeStream.foreachBatch(apply_batch)
+        .option("checkpointLocation", paths.checkpoint("apply_dimensions"))
+        .trigger(availableNow=True)
+        .start()
+    )
+    query.awaitTermination()
+
+
 def appended_rows(store: WarehouseStore) -> DataFrame:
     """All sales appended to the published build, with their delivery lineage."""
     from loomstar.plans.warehouse import appended_sales

@@ -110,3 +110,13 @@ def test_delivery_audit_balances(spark, sf001):
 def test_late_arrival_law(spark, sf001):
     for r in q.late_arrival_profile(spark, sf001).collect():
         assert r.sale_rows == r.undated + r.on_time + r.late + r.future
+
+
+def test_dimension_stream_equals_batch_appends(spark, sf001):
+    got = {(r.table_name, r.key_value, r.batch_id) for r in q.stream_dimension_upserts(spark, sf001).collect()}
+    arts = q.append_new_articles(spark, sf001).where("batch_id IS NOT NULL").collect()
+    custs = q.append_new_customers(spark, sf001).where("batch_id IS NOT NULL").collect()
+    want = {("articles", r.article_id, r.batch_id) for r in arts} | {
+        ("customers", r.customer_id, r.batch_id) for r in custs
+    }
+    assert got == want
