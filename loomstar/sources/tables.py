@@ -7,6 +7,7 @@ absent required column stops the job before anything is written.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +15,8 @@ from pyspark.sql import functions as F
 
 from loomstar.sources.store import new_run_folder
 
+LOG = logging.getLogger(__name__)
+
 # Raw article columns, in catalogue table order.
 ARTICLE_COLUMNS = (
     "article_id",
@@ -92,6 +95,9 @@ def conform(
     missing = [c for c in required if c not in present]
     if missing:
         raise MissingColumnError(f"{source} lacks required column(s): {', '.join(missing)}")
+    absent = [c for c in columns if c not in present]
+    if absent:
+        LOG.warning("%s lacks column(s) %s; they are read as NULL", source, ", ".join(absent))
     lineage = [F.col(c) for c in LINEAGE_COLUMNS if c in present]
     values = [
         (F.col(c).cast("string") if c in present else F.lit(None).cast("string")).alias(c)
