@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from loomstar.operators import checks, deliveries
+from loomstar.operators import deliveries
 from loomstar.operators.cleaning import CUSTOMER_CLEAN_COLUMNS
 from loomstar.plans import queries as q
 from loomstar.plans import warehouse
