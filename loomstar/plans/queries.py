@@ -23,6 +23,7 @@ from loomstar.sources.tables import (
     raw_customers,
     raw_transactions,
     read_table,
+    spread,
 )
 
 
@@ -264,7 +265,7 @@ def warehouse_build_sample(spark: SparkSession, folder: str) -> DataFrame:
     star = build_star(
         raw_articles(spark, folder),
         raw_customers(spark, folder),
-        warehouse.head_sample(raw_transactions(spark, folder)),
+        spread(warehouse.head_sample(raw_transactions(spark, folder))),
     )
     built = _built(spark, folder, star)
     warehouse.write_reports(built.store)
