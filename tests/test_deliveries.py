@@ -120,3 +120,20 @@ def test_dimension_stream_equals_batch_appends(spark, sf001):
         ("customers", r.customer_id, r.batch_id) for r in custs
     }
     assert got == want
+
+
+def test_refresh_counts_agree_with_appends_and_prepend(spark, sf001):
+    counts = {(r.table_name, r.stage): r.row_count for r in q.new_data_refresh(spark, sf001).collect()}
+    assert counts[("transactions", "read")] == q.prepend_new_transactions(spark, sf001).count()
+    assert counts[("articles", "stored")] == q.append_new_articles(spark, sf001).count()
+    assert counts[("customers", "stored")] == q.append_new_customers(spark, sf001).count()
+    for t in ("articles", "customers"):
+        assert counts[(t, "read")] == counts[(t, "quarantined")] + counts[(t, "duplicate")] + counts[(t, "stored")]
+    assert counts[("transactions", "clean")] == (
+        counts[("transactions", "orphan")] + counts[("transactions", "quarantined")] + counts[("transactions", "stored")]
+    )
+    # Every delivered sale whose keys arrive in any delivery is loaded by the rebuild,
+    # so it stores at least as many sales as the build plus the incremental load.
+    built = {(r.table_name, r.stage): r.row_count for r in q.warehouse_build(spark, sf001).collect()}
+    appended = q.incremental_fact_append(spark, sf001).count()
+    assert counts[("transactions", "stored")] >= built[("transactions", "stored")] + appended
