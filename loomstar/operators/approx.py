@@ -48,17 +48,74 @@ def segment_unique_customers(wh: Warehouse, rsd: float = DISTINCT_RSD) -> DataFr
     )
 
 
-def top_articles(wh: Warehouse, k: int = TOP_K) -> DataFrame:
+SKETCH_ROWS = 5
+SKETCH_WIDTH = 1 << 16
+
+
+def _cells(key: str, rows: int, width: int):
+    """The sketch cells of a key: one (row, column) pair per hash row."""
+    return F.explode(
+        F.array(
+            *[
+                F.struct(
+                    F.lit(i).alias("_r"),
+                    F.pmod(F.xxhash64(F.col(key), F.lit(i)), F.lit(width)).alias("_c"),
+                )
+                for i in range(rows)
+            ]
+        )
+    ).alias("_cell")
+
+
+def count_min_sketch(df: DataFrame, key: str, rows: int = SKETCH_ROWS, width: int = SKETCH_WIDTH) -> DataFrame:
+    """A count-min sketch of `key` as a table of (row, column, count), at most rows x width.
+
+    Each task's partial aggregation holds at most rows x width counters, whatever
+    the number of distinct keys, and the sketch is small enough to broadcast.
+    """
+    cells = df.select(_cells(key, rows, width)).select("_cell._r", "_cell._c")
+    return cells.groupBy("_r", "_c").agg(F.count(F.lit(1)).alias("_n"))
+
+
+def sketch_estimates(keys: DataFrame, sketch: DataFrame, key: str, rows: int = SKETCH_ROWS, width: int = SKETCH_WIDTH) -> DataFrame:
+    """Estimated count per key: the smallest of its cells (never below the true count)."""
+    cells = keys.select(key, _cells(key, rows, width)).select(key, "_cell._r", "_cell._c")
+    joined = cells.join(sketch, ["_r", "_c"], "left")
+    return joined.groupBy(key).agg(F.coalesce(F.min("_n"), F.lit(0)).alias("_est"))
+
+
+def _exact_counts(fact: DataFrame, candidates: DataFrame) -> DataFrame:
+    return (
+        fact.select("article_id")
+        .join(candidates.select("article_id"), "article_id", "left_semi")
+        .groupBy("article_id")
+        .agg(F.count(F.lit(1)).alias("_n"))
+    )
+
+
+def top_articles(wh: Warehouse, k: int = TOP_K, rows: int = SKETCH_ROWS, width: int = SKETCH_WIDTH) -> DataFrame:
     """The k best-selling articles by units, ties broken by article_id.
 
-    Counting is a partial aggregation: each task holds one counter per article it
-    has seen (spilling to disk beyond memory), counters merge after the shuffle,
-    and the top k is taken with a bounded per-task heap. The counts are exact, so
-    they satisfy any relative tolerance.
+    Counting is bounded in memory: a count-min sketch of the sold article keys is
+    built first, and every catalogue article gets an estimate that can only
+    over-count. The articles with the 4k largest estimates are counted exactly,
+    which gives a threshold T (their k-th largest exact count); every article
+    whose estimate reaches T -- and so every article that can beat T -- is then
+    counted exactly, and the top k of those are returned. The counts are exact, so
+    they meet any tolerance, and no candidate is ever cut off.
     """
-    counts = wh.fact.groupBy("article_id").agg(F.count(F.lit(1)).alias("_n"))
+    fact = wh.fact
+    sketch = count_min_sketch(fact, "article_id", rows, width)
+    estimates = sketch_estimates(wh.dim_articles.select("article_id"), sketch, "article_id", rows, width)
+    first = estimates.where(F.col("_est") > 0).orderBy(F.col("_est").desc(), "article_id").limit(4 * k)
+    exact_first = _exact_counts(fact, first).orderBy(F.col("_n").desc(), "article_id").limit(k)
+    # The threshold is one number: the k-th largest exact count among the first candidates.
+    row = exact_first.agg(F.min("_n").alias("t"), F.count(F.lit(1)).alias("n")).first()
+    threshold = row.t if row.n >= k else 1
+    finalists = estimates.where(F.col("_est") >= F.lit(threshold))
+    exact = _exact_counts(fact, finalists)
     return (
-        counts.orderBy(F.col("_n").desc(), F.col("article_id").asc())
+        exact.orderBy(F.col("_n").desc(), F.col("article_id").asc())
         .limit(k)
         .select("article_id", F.col("_n").cast("double").alias("times_purchased_est"))
     )

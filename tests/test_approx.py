@@ -38,3 +38,20 @@ def test_top_articles_estimate_bounds(spark, sf001):
     for a, n in exact.items():
         if n > 1.01 * twentieth:
             assert a in got
+
+
+def test_sketch_never_undercounts_and_pruning_stays_exact(spark, odd):
+    from loomstar.operators import approx
+    from loomstar.plans import reports
+    from loomstar.plans.star import star_from_folder
+
+    wh = star_from_folder(spark, odd).warehouse()
+    exact = {r.article_id: r["count"] for r in wh.fact.groupBy("article_id").count().collect()}
+    sketch = approx.count_min_sketch(wh.fact, "article_id", rows=3, width=8)
+    est = approx.sketch_estimates(wh.dim_articles.select("article_id"), sketch, "article_id", rows=3, width=8)
+    for r in est.collect():
+        assert r._est >= exact.get(r.article_id, 0)
+    # A tiny sketch collides heavily; the exact verification still returns the exact top 20.
+    got = [(r.article_id, r.times_purchased_est) for r in approx.top_articles(wh, rows=3, width=8).collect()]
+    want = [(r.article_id, float(r.times_purchased)) for r in reports.top_articles(wh).collect()]
+    assert got == want
