@@ -149,3 +149,27 @@ def test_reports(star):
         ("Unknown", "Unknown", 1, D("1.00"), D("0.01"), 0, 0),
         ("55+", "LEFT CLUB", 1, D("1.00"), D("-0.02"), 0, 0),
     ]
+
+
+def test_key_check_sees_padding_collisions(star):
+    from loomstar.operators.checks import primary_key_check
+
+    got = {(r.table_name, r.key_value, r.problem, r.row_count, r.kept_line_no)
+           for r in primary_key_check(star.clean_articles, star.clean_customers).collect()}
+    assert got == {
+        ("articles", "0000000101", "duplicate_key", 2, 1),
+        ("customers", "c2", "duplicate_key", 2, 2),
+    }
+
+
+def test_rejects_give_the_first_failing_reason(star):
+    from loomstar.operators.checks import transaction_rejects
+
+    got = {(r.line_no, r.reason) for r in transaction_rejects(star.typed_sales, star.dim_articles, star.dim_customers).collect()}
+    assert got == {
+        (6, "bad_date"),
+        (7, "missing_customer"),
+        (8, "bad_price"),
+        (9, "unknown_customer"),
+        (10, "unknown_article"),
+    }
