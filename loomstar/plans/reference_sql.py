@@ -460,3 +460,31 @@ UNION ALL
 SELECT customer_id, fn, active, club_member_status, fashion_news_frequency, age, postal_code, age_group, batch_id
 FROM added
 """
+
+
+def _profile_sql() -> str:
+    """Per raw column: rows, values counting as null, present values that do not parse."""
+    numbers = {"price", "sales_channel_rcd", "age", "FN", "Active", *_ARTICLE_NUMBERS}
+    tables = {
+        "articles": _ARTICLE_ORDER,
+        "customers": ["customer_id", "FN", "Active", "club_member_status", "fashion_news_frequency", "age", "postal_code"],
+        "transactions_train": ["t_dat", "customer_id", "article_id", "price", "sales_channel_rcd"],
+    }
+    parts = []
+    for table, cols in tables.items():
+        for c in cols:
+            missing = f"({c} IS NULL OR {c} IN ({_TOKENS}))"
+            if c in numbers:
+                bad = f"count(*) FILTER (WHERE NOT {missing} AND {_num_text(c)} IS NULL)"
+            elif c == "t_dat":
+                bad = f"count(*) FILTER (WHERE NOT {missing} AND {_date(c)} IS NULL)"
+            else:
+                bad = "CAST(NULL AS BIGINT)"
+            parts.append(
+                f"SELECT '{table}' AS table_name, '{c}' AS column_name, count(*) AS row_count, "
+                f"count(*) FILTER (WHERE {missing}) AS null_count, {bad} AS unparsable_count FROM {table}"
+            )
+    return "\nUNION ALL\n".join(parts)
+
+
+SOURCE_QUALITY_PROFILE = _profile_sql()

@@ -43,6 +43,7 @@ CASES = {
     "late_arrival_profile": (q.late_arrival_profile, ref.LATE_ARRIVAL_PROFILE),
     "prepend_new_transactions": (q.prepend_new_transactions, ref.PREPEND_NEW_TRANSACTIONS),
     "append_new_customers": (q.append_new_customers, ref.APPEND_NEW_CUSTOMERS),
+    "source_quality_profile": (q.source_quality_profile, ref.SOURCE_QUALITY_PROFILE),
 }
 
 
