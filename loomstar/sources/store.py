@@ -1,39 +1,23 @@
 """Where jobs keep what they write: the shared workspace folder.
 
-On a cluster the workspace is the shared folder named by `spark.checkpoint.dir`
-(every executor can reach it, and it outlives a lost executor). A local session
-without that setting gets a private folder under the system temp directory, which
-is also registered as its checkpoint folder.
+The workspace is the shared folder named by `spark.checkpoint.dir`, which every executor
+can reach and which outlives a lost executor. A session without that setting uses its
+SQL warehouse folder, which executors share as well.
 """
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
 
 
-class WorkspaceError(RuntimeError):
-    """No shared folder is configured for a cluster session."""
-
-
 def workspace_root(spark: SparkSession) -> str:
     """The folder jobs write under: the session's checkpoint directory."""
     sc = spark.sparkContext
-    current = sc.getCheckpointDir()
-    if current:
-        return current.rstrip("/")
-    configured = sc.getConf().get("spark.checkpoint.dir")
-    if configured:
-        sc.setCheckpointDir(configured)
-        return sc.getCheckpointDir().rstrip("/")
-    if not sc.master.startswith("local"):
-        raise WorkspaceError(
-            "set spark.checkpoint.dir to a folder shared by all executors before running jobs"
-        )
-    local = tempfile.mkdtemp(prefix="loomstar-")
-    sc.setCheckpointDir(local)
+    if not sc.getCheckpointDir():
+        configured = sc.getConf().get("spark.checkpoint.dir")
+        sc.setCheckpointDir(configured or f"{spark.conf.get('spark.sql.warehouse.dir')}/_workspace")
     return sc.getCheckpointDir().rstrip("/")
 
 
