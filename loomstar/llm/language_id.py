@@ -104,18 +104,17 @@ def identify(documents: DataFrame, model: LanguageModel) -> DataFrame:
 
     @F.pandas_udf("lang_pred string, score double")
     def predict(texts: pd.Series) -> pd.DataFrame:
-        known, parts = shared.value, []
+        known, names, sure = shared.value, [], []
         for part in _pieces(texts.fillna("")):
-            letters = np.array([any(map(str.isalpha, t)) for t in part])
-            if not known.languages:
-                letters[:] = False
-            chosen = pd.DataFrame({"lang_pred": ["und"] * len(part), "score": 0.0})
-            if letters.any():
-                scores = known.scores([t for t, has in zip(part, letters) if has])
-                chosen.loc[letters, "lang_pred"] = np.array(known.languages, object)[scores.argmax(axis=1)]
-                chosen.loc[letters, "score"] = scores.max(axis=1)
-            parts.append(chosen)
-        return pd.concat(parts, ignore_index=True) if parts else pd.DataFrame({"lang_pred": [], "score": []})
+            scores = known.scores(part) if known.languages else np.zeros((len(part), 1))
+            for text, chances in zip(part, scores):
+                if known.languages and any(map(str.isalpha, text)):
+                    names.append(known.languages[chances.argmax()])
+                    sure.append(float(chances.max()))
+                else:
+                    names.append("und")
+                    sure.append(0.0)
+        return pd.DataFrame({"lang_pred": pd.Series(names, dtype=object), "score": pd.Series(sure, dtype=float)})
 
     found = documents.select("doc_id", predict(F.col("text")).alias("found"))
     return found.select("doc_id", "found.*")

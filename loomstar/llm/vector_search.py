@@ -71,17 +71,18 @@ def search(ids: np.ndarray, values: np.ndarray, queries: pd.DataFrame, k: int) -
     return pd.concat(found, ignore_index=True)
 
 
-def top_products(vectors: DataFrame, is_query: F.Column, k: int = 5) -> DataFrame:
+def top_products(vectors: DataFrame, is_query: F.Column, k: int = 5, shard_rows: int = SHARD) -> DataFrame:
     """The k vectors with the highest integer inner product for each query.
 
     `vectors` has vec_id and values (whole numbers, as `quantised` gives them); queries are its rows where
     `is_query` holds. Returns query_id, rank (from 1), vec_id and score; equal scores rank by
     smaller vec_id. A query does not find rows with its own vec_id. Vectors of different lengths
-    never meet. Blocks of queries meet shards, so no task holds all of either.
+    never meet. Blocks of queries meet shards, each of about `shard_rows` rows, so no task
+    holds all of either.
     """
     table = stored(vectors.select("vec_id", "values", F.size("values").alias("dims")), "vectors")
     asked = table.where(is_query)
-    shards, blocks = (max(1, -(-rows.count() // SHARD)) for rows in (table, asked))
+    shards, blocks = (max(1, -(-rows.count() // shard_rows)) for rows in (table, asked))
     shard = F.pmod(F.xxhash64("vec_id"), F.lit(shards)).cast("int")
     block = F.pmod(F.xxhash64("vec_id", F.lit(1)), F.lit(blocks)).cast("int")
     every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
@@ -94,6 +95,8 @@ def top_products(vectors: DataFrame, is_query: F.Column, k: int = 5) -> DataFram
     def met(queries: DataFrame) -> DataFrame:
         keys = ("dims", "shard", "block")
         rows = table.select("vec_id", "values", "dims", shard.alias("shard"), every(blocks).alias("block"))
+        # New names for the same columns: both sides come from one table.
+        queries = queries.select(*(F.col(c).alias(c) for c in ("vec_id", "values", "least", *keys)))
         return (
             rows.groupBy(*keys)
             .cogroup(queries.groupBy(*keys))
