@@ -73,9 +73,8 @@ def train(documents: DataFrame) -> LanguageModel:
                 for part in _pieces(texts):
                     for bins, _ in ngram_bins(part):
                         total += np.bincount(bins, minlength=BINS)
-        yield pd.DataFrame(
-            {"lang": list(counts), "n": [rows[k] for k in counts], "counts": [v.tobytes() for v in counts.values()]}
-        )
+        for lang, total in counts.items():
+            yield pd.DataFrame({"lang": [lang], "n": [rows[lang]], "counts": [total.tobytes()]})
 
     def add(batches: pd.DataFrame) -> pd.DataFrame:
         total = sum(np.frombuffer(c, np.int64) for c in batches["counts"])
