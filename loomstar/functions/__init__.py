@@ -6,7 +6,7 @@ built-in functions, so it stays inside whole-stage code generation.
 
 from loomstar.functions.calendar import calendar_columns, monday_week_of_year
 from loomstar.functions.labels import age_band, channel_label
-from loomstar.functions.money import mean_price, revenue, store_price
+from loomstar.functions.money import mean_price, revenue
 from loomstar.functions.parsing import (
     NULL_TOKENS,
     is_null_token,
@@ -31,7 +31,6 @@ __all__ = [
     "parse_number",
     "whole_or_null",
     "revenue",
-    "store_price",
     "text_or_unknown",
     "zero_pad_key",
 ]

@@ -25,14 +25,15 @@ EXACT_SUM_TYPE = "decimal(24,4)"
 PRICE_LIMIT = 1_000_000
 
 def rounded_price(number: Column) -> Column:
-    """The cleaned price rounded to 4 decimals, half away from zero (decimal(38,4)).
+    """The cleaned price rounded to 4 decimals, half away from zero.
 
     Spark converts a double to a decimal through the double's decimal string (its
     shortest form, not its binary expansion), so 0.12345 becomes 0.12345 and
-    rounds up to 0.1235. Prices too large for decimal(38,18) give NULL, which the
-    range check reports as out of range.
+    rounds up to 0.1235. All digits of a double are kept, so it is rounded only once.
+    Prices of eleven or more whole digits give NULL, which the range check reports as
+    out of range.
     """
-    return F.round(number.try_cast("decimal(38,18)"), 4)
+    return F.round(number.try_cast("decimal(38,28)"), 4)
 
 
 def price_out_of_range(rounded: Column, number: Column) -> Column:
@@ -40,11 +41,6 @@ def price_out_of_range(rounded: Column, number: Column) -> Column:
     return number.isNotNull() & (rounded.isNull() | (F.abs(rounded) >= F.lit(PRICE_LIMIT)))
 
 
-def store_price(rounded: Column) -> Column:
-    """The price as stored in the fact: decimal(10,4), NULL if missing or out of range."""
-    return F.when(F.abs(rounded) < F.lit(PRICE_LIMIT), rounded.cast(PRICE_TYPE))
-
-
 def money_sum(price: Column) -> Column:
     """Exact aggregate sum of a decimal price column (decimal(24,4))."""
     return F.sum(price.cast(SUM_INPUT_TYPE))

@@ -35,16 +35,16 @@ NULL_TOKENS = (
     "null",
 )
 
-# A plain decimal number: optional sign, digits with an optional fraction, with
-# whitespace allowed around it. Exponents, type suffixes, NaN and infinities are
-# not numbers here, and at most 300 integer digits keep every match finite. No
-# missing-value token matches, so a match never needs a separate token test.
-_NUMBER = r"^\s*([+-]?(?:[0-9]{1,300}(?:\.[0-9]*)?|\.[0-9]+))\s*$"
+# A decimal number: optional sign, digits with an optional fraction and an optional
+# exponent, with whitespace allowed around it. Type suffixes, NaN and infinities are
+# not numbers here. No missing-value token matches, so a match never needs a separate
+# token test.
+_NUMBER = r"^\s*([+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?)\s*$"
 
 # A day written year-month-day with one- or two-digit month and day, optionally
 # followed by a space or 'T' and anything (a time of day, which is discarded).
 # Year 0000 is not a calendar year.
-_ISO_DAY = r"(?s)^((?!0000)[0-9]{4}-[0-9]{1,2}-[0-9]{1,2})(?:[ T].*)?$"
+_ISO_DAY = r"(?s)^((?!0000)[0-9]{4}-[0-9]{1,2}-[0-9]{1,2})(?:[ T].*)?\z"
 
 _INT_MIN = -(2**31)
 _INT_MAX = 2**31 - 1
@@ -73,13 +73,13 @@ def text_or_unknown(c: Column | str, fill: str = "Unknown") -> Column:
 
 
 def number_text(c: Column | str) -> Column:
-    """The trimmed numeric text of a raw value, or NULL if it is not a plain decimal number."""
+    """The trimmed numeric text of a raw value, or NULL if it is not a decimal number."""
     return F.nullif(F.regexp_extract(_col(c), _NUMBER, 1), F.lit(""))
 
 
 def parse_number(c: Column | str) -> Column:
-    """Raw text to double; NULL for missing or unparseable values (never NaN or infinite)."""
-    return number_text(c).try_cast("double")
+    """Raw text to double; NULL for missing, unparseable or too large values (never NaN or infinite)."""
+    return F.nullif(F.nullif(number_text(c).try_cast("double"), F.lit(float("inf"))), F.lit(-float("inf")))
 
 
 def whole_or_null(x: Column) -> Column:

@@ -166,16 +166,6 @@ def complete_raw_sale() -> Column:
     )
 
 
-def is_complete_sale() -> Column:
-    """A typed sale with a date, customer, article and price."""
-    return (
-        F.col("transaction_date").isNotNull()
-        & F.col("customer_id").isNotNull()
-        & F.col("article_id").isNotNull()
-        & F.col("price").isNotNull()
-    )
-
-
 def clean_transactions(raw: DataFrame, key_width: int = 10, keep_rounded: bool = False) -> DataFrame:
     """Typed sales lines with a date, customer, article and price; others dropped.
 

@@ -14,7 +14,7 @@ from __future__ import annotations
 from loomstar.functions.parsing import NULL_TOKENS
 
 _TOKENS = ", ".join("'" + t.replace("'", "''") + "'" for t in NULL_TOKENS)
-_NUM_RE = r"^\s*([+-]?(?:[0-9]{1,300}(?:\.[0-9]*)?|\.[0-9]+))\s*$"
+_NUM_RE = r"^\s*([+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?)\s*$"
 
 
 def _nt(x: str) -> str:

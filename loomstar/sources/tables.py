@@ -13,8 +13,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loomstar.sources.store import new_run_folder
-
 LOG = logging.getLogger(__name__)
 
 # Raw article columns, in catalogue table order.
@@ -114,28 +112,5 @@ def raw_customers(spark: SparkSession, folder: str, name: str = "customers") ->
     return conform(read_table(spark, folder, name), CUSTOMER_COLUMNS, CUSTOMER_REQUIRED, name)
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan over the session's cores when it has fewer splits than cores.
-
-    Cleaning sales is CPU-heavy (several regular expressions per value). A large
-    source already arrives in many splits and is returned untouched. A small file
-    that Spark reads as one or two splits would be cleaned by one task while the
-    other cores idle -- and a plain repartition does not help, because filters are
-    pushed below it into that one task. So a small source is hash-distributed on
-    its unique line number and written as a Parquet table of one file per core in
-    the session's workspace, and the cleaning reads that. Its size is bounded by
-    the split size times the number of cores, so the copy stays small.
-    """
-    spark = df.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    path = new_run_folder(spark, "spread")
-    df.repartition(cores, "line_no").write.parquet(path)
-    return spark.read.parquet(path)
-
-
 def raw_transactions(spark: SparkSession, folder: str, name: str = "transactions_train") -> DataFrame:
-    return spread(
-        conform(read_table(spark, folder, name), TRANSACTION_COLUMNS, TRANSACTION_REQUIRED, name)
-    )
+    return conform(read_table(spark, folder, name), TRANSACTION_COLUMNS, TRANSACTION_REQUIRED, name)

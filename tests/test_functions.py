@@ -48,7 +48,9 @@ def test_numbers(spark):
         "free": None,
         "NaN": None,
         "inf": None,
-        "1e3": None,
+        "1e3": 1000.0,
+        "1e-2": 0.01,
+        "1e999": None,
         "1d": None,
         "": None,
         None: None,
@@ -70,6 +72,7 @@ def test_dates(spark):
         "7/3/2020": None,
         "2020": None,
         "2020-03-07x": None,
+        "2020-03-07\n": None,
         "not-a-date": None,
         "": None,
         None: None,
@@ -146,3 +149,9 @@ def test_mean_is_rounded_once(spark):
     ).first()
     assert row.mean == Decimal("0.0000")
     assert row.rev == Decimal("1.00")
+
+
+def test_prices_are_rounded_once(spark):
+    cases = {"0.0012499999999999998": "0.0012", "0.00125": "0.0013", "-0.12345": "-0.1235", "1e-2": "0.0100"}
+    got = one_col(spark, list(cases), lambda c: rounded_price(parse_number(c)).cast("string"))
+    assert got == list(cases.values())
