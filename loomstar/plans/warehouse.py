@@ -210,16 +210,18 @@ def apply_deliveries(
     store.write("dim_articles", new_a.select(*ARTICLE_COLUMNS, "batch_id"), load)
     store.write("dim_customers", new_c.select(*CUSTOMER_CLEAN_COLUMNS, "batch_id"), load)
 
-    # Read the added rows back (cutting their lineage) and give each key the
-    # position of the delivery that added it.
+    # Read the added rows back (cutting their lineage) and give each key, also those
+    # of earlier loads, the position of the delivery that added it. A key whose delivery
+    # is no longer among the updates has been available all along.
     positions = (
         article_updates.select("batch_id", "arrived_at")
         .unionByName(customer_updates.select("batch_id", "arrived_at"))
         .distinct()
     )
     at = F.struct(F.col("arrived_at").alias("arrived_at"), F.col("batch_id").alias("batch_id"))
-    added_a = store.read("dim_articles", [load]).join(positions, "batch_id").withColumn("added_at", at)
-    added_c = store.read("dim_customers", [load]).join(positions, "batch_id").withColumn("added_at", at)
+    added = [*increments, load]
+    added_a = store.read("dim_articles", added).join(positions, "batch_id", "left").withColumn("added_at", at)
+    added_c = store.read("dim_customers", added).join(positions, "batch_id", "left").withColumn("added_at", at)
     touched = store.read("dim_articles", [load]).select("batch_id").unionByName(
         store.read("dim_customers", [load]).select("batch_id")
     )
@@ -232,8 +234,8 @@ def apply_deliveries(
     )
     sales = one_copy(transaction_batches).join(done, ["batch_id", "line_no"], "left_anti")
     inc = apply_sales(
-        wh.dim_articles,
-        wh.dim_customers,
+        store.read("dim_articles", [state.build]),
+        store.read("dim_customers", [state.build]),
         wh.dim_date,
         added_a,
         added_c,

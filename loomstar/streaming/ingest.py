@@ -53,12 +53,16 @@ class StreamPaths:
 
 
 def delivery_stream(spark: SparkSession, folder: str, table: str, max_files: int | None = None) -> DataFrame:
-    """A file stream over the delivery table `<folder>/<table>.parquet`."""
+    """A stream over the delivery table `<folder>/<table>.parquet`, one file or a folder.
+
+    Files that are added to the folder later are picked up by the next run.
+    """
     schema = read_table(spark, folder, table).schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{table}.parquet")
+    reader = spark.readStream.schema(schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(folder)
+    # A pattern may match a single file, where a plain path must be a folder.
+    return reader.parquet(f"{folder.rstrip('/')}/{table}.parque[t]")
 
 
 def land(spark: SparkSession, folder: str, table: str, paths: StreamPaths) -> None:
@@ -79,6 +83,12 @@ def landed(spark: SparkSession, paths: StreamPaths, table: str) -> DataFrame:
     return conform(raw, DELIVERY_TABLES[table], source=table)
 
 
+def _apply_dimensions(spark: SparkSession, store: WarehouseStore, paths: StreamPaths) -> None:
+    """Add every landed article and customer that is new, also from deliveries without sales."""
+    articles, customers = (landed(spark, paths, t) for t in ("article_updates", "customer_updates"))
+    apply_deliveries(store, articles, customers, None)
+
+
 def ingest_deliveries(
     spark: SparkSession,
     folder: str,
@@ -121,35 +131,17 @@ def ingest_deliveries(
         .start()
     )
     query.awaitTermination()
+    _apply_dimensions(spark, store, paths)
 
 
 def ingest_dimensions(spark: SparkSession, folder: str, store: WarehouseStore, paths: StreamPaths) -> None:
     """Stream only the article and customer deliveries into the dimensions.
 
-    Both tables are landed exactly once; the customer landing is then read as a
-    stream whose micro-batches apply every landed dimension row not yet added.
+    Both tables are landed exactly once; then every landed row not yet added is applied.
     """
     for table in ("article_updates", "customer_updates"):
         land(spark, folder, table, paths)
-
-    def apply_batch(batch: DataFrame, epoch_id: int) -> None:
-        apply_deliveries(
-            store,
-            landed(spark, paths, "article_updates"),
-            landed(spark, paths, "customer_updates"),
-            None,
-        )
-
-    schema = spark.read.parquet(paths.landed("customer_updates")).schema
-    query = (
-        spark.readStream.schema(schema)
-        .parquet(paths.landed("customer_updates"))
-        .writeStream.foreachBatch(apply_batch)
-        .option("checkpointLocation", paths.checkpoint("apply_dimensions"))
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
+    _apply_dimensions(spark, store, paths)
 
 
 def appended_rows(store: WarehouseStore) -> DataFrame:
