@@ -23,7 +23,10 @@ BINS = 1 << 20
 """Hashed counters for the word pairs, and as many for the word triples."""
 SHARES = (0.2, 0.4, 0.4)
 """Part of single words, pairs and triples in a word's probability."""
+BLOCK = 1 << 15
+"""Counters that come to the driver as one row."""
 CHUNK = 200_000
+"""Words that a task looks at at once."""
 
 
 def _ngrams(words: list[np.ndarray], vocabulary: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -116,14 +119,21 @@ def train(documents: DataFrame, target: F.Column) -> PairedModels:
         used = np.flatnonzero(counts[1])
         yield pd.DataFrame({"counter": used.astype(np.int32), "target": counts[0, used], "background": counts[1, used]})
 
-    found = (
+
+    def pack(rows: pd.DataFrame) -> pd.DataFrame:
+        block, counts = int(rows["block"].iloc[0]), np.zeros((2, BLOCK), np.float32)
+        counts[:, rows["counter"] - block * BLOCK] = rows[["target", "background"]].to_numpy().T
+        return pd.DataFrame({"block": [block], "counts": [counts.tobytes()]})
+
+    added = (
         texts.mapInPandas(count, "counter int, target long, background long")
         .groupBy("counter")
-        .agg(F.sum("target").cast("double").alias("target"), F.sum("background").cast("double").alias("background"))
-        .toPandas()
+        .agg(F.sum("target").alias("target"), F.sum("background").alias("background"))
+        .withColumn("block", F.floor(F.col("counter") / BLOCK))
     )
-    counts = np.zeros((2, size), np.float32)
-    counts[:, found["counter"]] = found[["target", "background"]].to_numpy().T
+    counts = np.zeros((2, -(-size // BLOCK) * BLOCK), np.float32)
+    for row in added.groupBy("block").applyInPandas(pack, "block long, counts binary").toLocalIterator():
+        counts[:, row.block * BLOCK : (row.block + 1) * BLOCK] = np.frombuffer(row.counts, np.float32).reshape(2, -1)
     return PairedModels(vocabulary, counts)
 
 
