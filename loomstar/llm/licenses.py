@@ -88,8 +88,8 @@ def _notices(documents: DataFrame) -> DataFrame:
 def train(documents: DataFrame) -> LicenseModel:
     """Learn from the notices, whole and in spans, and from ordinary paragraphs.
 
-    Ordinary paragraphs are a bounded sample, taken by a hash of their text, of those that
-    share no word pair with a notice.
+    Ordinary paragraphs are a bounded sample, taken by a hash of their text, without those
+    that share a word pair with a notice.
     """
     notices = _grams(_notices(documents))
     words = F.split("paragraph", " ")
@@ -101,13 +101,17 @@ def train(documents: DataFrame) -> LicenseModel:
         )).alias("paragraph")
     )
     known = [x.pair for x in notices.select(F.explode("pairs").alias("pair")).distinct().collect()]
-    ordinary = (
-        _grams(paragraphs_of(documents).select("paragraph"))
-        .where(~F.arrays_overlap("pairs", F.array(*map(F.lit, known))))
-        .select(F.lit("none").alias("family"), "grams", F.xxhash64("paragraph").alias("place"))
+    sample = (
+        paragraphs_of(documents)
+        .select("paragraph", F.xxhash64("paragraph").alias("place"))
         .orderBy("place")
         .limit(ORDINARY * 3 // 2)
     )
+    ordinary = (
+        _grams(sample)
+        .where(~F.arrays_overlap("pairs", F.array(*map(F.lit, known))))
+        .select(F.lit("none").alias("family"), "grams", "place")
+    )
     licensed = _grams(spans.distinct()).select("family", "grams", F.lit(None).cast("long").alias("place"))
     label = F.array_position(F.array(*map(F.lit, FAMILIES)), F.col("family")) - 1
     terms = HashingTF(numFeatures=1 << 14, inputCol="grams", outputCol="features", binary=True)
