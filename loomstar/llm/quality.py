@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 PASSAGE = 400
 """Bytes of a passage."""
-CHUNK = 1 << 20
+CHUNK = 1 << 18
 """Bytes of text that a task describes at once."""
 EXAMPLES = 8_000
 """Labelled documents that the network learns from, at most."""

@@ -27,7 +27,7 @@ SPACE = "\u2581"
 LETTER = "[A-Za-z\u00c0-\u024f]"
 BY_SPACE = re.compile(rf"{SPACE}*[^{SPACE}\n]+|{SPACE}+|\n")
 BY_WORD = re.compile(rf"{SPACE}*{LETTER}+(?!\w)|{BY_SPACE.pattern}")
-REMEMBERED = 600_000
+REMEMBERED = 250_000
 """Words and token pairs that a worker keeps before it starts afresh."""
 
 _LOADED: dict[str, PieceCodec] = {}
