@@ -44,6 +44,7 @@ def _kinds() -> np.ndarray:
 KINDS = _kinds()
 POWERS = np.cumprod(np.full(64, 0x100000001B3, np.uint64))
 FEATURES = 64 + 3
+SIZES = {"encode": (FEATURES, 24), "attend": (24, 12), "gate": (24, 12), "focus": (12,), "out": (24,)}
 
 
 def passages(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -138,8 +139,7 @@ def _fit(bags: list[np.ndarray], labels: np.ndarray, turns: int = 40, batch: int
     """Train with Adam over shuffled batches of documents."""
     chance = np.random.default_rng(0)
     rows = np.concatenate(bags)
-    sizes = {"encode": (FEATURES, 24), "attend": (24, 12), "gate": (24, 12), "focus": (12,), "out": (24,)}
-    layers = {k: chance.normal(0, s[0] ** -0.5, s) for k, s in sizes.items()} | {"shift": np.zeros(24), "bias": np.zeros(())}
+    layers = {k: chance.normal(0, s[0] ** -0.5, s) for k, s in SIZES.items()} | {"shift": np.zeros(24), "bias": np.zeros(())}
     model = AttentionModel(rows.mean(axis=0), rows.std(axis=0) + 0.01, layers)
     first = {k: np.zeros_like(v) for k, v in layers.items()}
     second = {k: np.zeros_like(v) for k, v in layers.items()}
@@ -165,7 +165,7 @@ def train(documents: DataFrame, labels: DataFrame, examples: int = EXAMPLES) ->
 
     Takes at most `examples` labelled documents, chosen by a hash of their id; their
     passages' features, not their texts, come to the driver. Labels that are neither 0
-    nor 1 are left out. Raises ValueError if no labelled document is left.
+    nor 1 are left out. If no labelled document is left, the model scores every text 0.5.
     """
     chosen = (
         labels.where("doc_id IS NOT NULL AND quality IN (0, 1)")
@@ -187,7 +187,8 @@ def train(documents: DataFrame, labels: DataFrame, examples: int = EXAMPLES) ->
         .sort_values("doc_id")
     )
     if found.empty:
-        raise ValueError("no labelled documents to learn from")
+        layers = {k: np.zeros(s) for k, s in SIZES.items()} | {"shift": np.zeros(24), "bias": np.zeros(())}
+        return AttentionModel(np.zeros(FEATURES), np.ones(FEATURES), layers)
     bags = [np.frombuffer(b, np.float32).reshape(-1, FEATURES) for b in found["features"]]
     return _fit(bags, found["quality"].to_numpy(np.float64))
 

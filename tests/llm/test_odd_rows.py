@@ -155,8 +155,8 @@ def test_quality(odd, empty, spark):
     found = quality.score(odd, model)
     assert sorted(found.columns) == sorted(odd.columns) and all(0 <= r.score <= 1 for r in found.collect())
     assert rows(quality.score(empty, model)) == []
-    with pytest.raises(ValueError):
-        quality.train(odd, labels.where("false"))
+    untaught = quality.train(odd, labels.where("false"))
+    assert {r.score for r in quality.score(odd, untaught).collect()} == {0.5}
 
 
 def test_attention_gradients():
