@@ -18,6 +18,7 @@ import hashlib
 import re
 
 import ahocorasick
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -184,7 +185,8 @@ def encode_texts(documents: DataFrame, model: bytes, text: str = "text", ids: st
 
     @F.pandas_udf("array<int>")
     def encoded(texts: pd.Series) -> pd.Series:
-        return texts.map(lambda t: codec(shared.value).encode(t or ""))
+        # Arrays, as lists of Python numbers would take ten times the memory.
+        return texts.map(lambda t: np.array(codec(shared.value).encode(t or ""), np.int32))
 
     return documents.withColumn(ids, encoded(F.col(text)))
 
