@@ -174,7 +174,7 @@ def near_groups(documents: DataFrame, similarity: float = SIMILARITY) -> DataFra
     near = documents.select("doc_id", "text").join(
         crowds.select(F.col("text_id").alias("doc_id")), "doc_id", "left_semi"
     )
-    sets = stored(shingle_sets(near.dropDuplicates(["doc_id"])), "shingle_sets")
+    sets = stored(shingle_sets(near).dropDuplicates(["doc_id"]), "shingle_sets")
     links = similar_texts(members.drop("n").join(crowds, "text_id"), sets, similarity)
     classed = marks.join(texts.select("content", "text_id"), "content", "left")
     if links is None:
