@@ -14,7 +14,8 @@ from loomstar.operators import approx, checks, cleaning, deliveries
 from loomstar.operators.cleaning import CUSTOMER_CLEAN_COLUMNS, TRANSACTION_CLEAN_COLUMNS
 from loomstar.operators.dimensions import DATE_COLUMNS
 from loomstar.operators.fact import FACT_COLUMNS
-from loomstar.plans import reports, warehouse
+from loomstar.operators.history import customer_history
+from loomstar.plans import behaviour, reports, warehouse
 from loomstar.plans.star import build_star, star_from_folder
 from loomstar.sources.store import new_run_folder
 from loomstar.sources.tables import (
@@ -123,6 +124,37 @@ def report_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     return reports.report_reconciliation(star_from_folder(spark, folder).warehouse())
 
 
+# --- how customers buy ----------------------------------------------------------
+
+
+def segment_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """The customer segments per calendar month."""
+    return behaviour.segment_trend(star_from_folder(spark, folder).warehouse())
+
+
+def basket_size_by_channel(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean units per customer and day, per department and channel."""
+    return behaviour.basket_size_by_channel(star_from_folder(spark, folder).warehouse())
+
+
+def cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
+    """How many customers of each first month buy again in later months."""
+    return behaviour.cohort_retention(star_from_folder(spark, folder).warehouse())
+
+
+def bought_together(spark: SparkSession, folder: str) -> DataFrame:
+    """For each article, the 20 articles most often in one basket with it."""
+    return behaviour.bought_together(star_from_folder(spark, folder).warehouse())
+
+
+def customer_history_build(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the customer dimension with all its versions over time, and read it back."""
+    customers = build_star(None, raw_customers(spark, folder), None).dim_customers
+    path = new_run_folder(spark, "customer_history")
+    customer_history(customers, raw_customers(spark, folder, "customer_updates")).write.parquet(path)
+    return spark.read.parquet(path)
+
+
 # --- checks ---------------------------------------------------------------------
 
 

@@ -281,6 +281,54 @@ GROUP BY 1, 2
 ORDER BY department_name, total_revenue DESC, channel_name
 """
 
+SEGMENT_TREND = STAR_CTES + f"""
+SELECT year(f.transaction_date)::INT AS year, month(f.transaction_date)::INT AS month, c.age_group, c.club_member_status,
+       count(DISTINCT f.customer_id) AS unique_customers, count(*) AS num_purchases,
+       {_rev('sum(f.price)')} AS total_revenue,
+       {_mean('sum(f.price)', 'count(*)', 4, 'DECIMAL(10,4)')} AS avg_spend_per_purchase
+FROM fact f JOIN dim_c c USING (customer_id)
+GROUP BY ALL
+ORDER BY 1, 2, total_revenue DESC, age_group, club_member_status
+"""
+
+BASKET_SIZE_BY_CHANNEL = STAR_CTES + f"""
+SELECT a.department_name,
+       CASE f.sales_channel WHEN 1 THEN 'Online' WHEN 2 THEN 'In-Store' ELSE 'Unknown' END AS channel_name,
+       count(*) AS num_units, count(DISTINCT (f.customer_id, f.transaction_date)) AS num_customer_days,
+       {_mean('count(*)', 'count(DISTINCT (f.customer_id, f.transaction_date))', 2, 'DECIMAL(20,2)')} AS avg_units
+FROM fact f JOIN dim_a a USING (article_id)
+GROUP BY 1, 2
+"""
+
+COHORT_RETENTION = STAR_CTES + f"""
+, cohort AS (SELECT customer_id, date_trunc('month', min(transaction_date))::DATE AS cohort_month FROM fact GROUP BY 1)
+, size AS (SELECT cohort_month, count(*) AS cohort_size FROM cohort GROUP BY 1)
+SELECT cohort_month, date_diff('month', cohort_month, f.transaction_date)::INT AS months_since, cohort_size,
+       count(DISTINCT f.customer_id) AS active_customers,
+       {_mean('count(DISTINCT f.customer_id)', 'cohort_size', 4, 'DECIMAL(10,4)')} AS retention,
+       {_rev('sum(f.price)')} AS total_revenue
+FROM fact f JOIN cohort USING (customer_id) JOIN size USING (cohort_month)
+GROUP BY 1, 2, 3
+"""
+
+BOUGHT_TOGETHER = STAR_CTES + """
+, held AS (SELECT DISTINCT customer_id, transaction_date, article_id FROM fact)
+, baskets AS (SELECT article_id, count(*) AS n FROM held GROUP BY 1)
+, total AS (SELECT count(DISTINCT (customer_id, transaction_date)) AS n FROM fact)
+, pairs AS (
+  SELECT a.article_id, b.article_id AS partner_id, count(*) AS baskets_together
+  FROM held a JOIN held b USING (customer_id, transaction_date)
+  WHERE a.article_id != b.article_id GROUP BY 1, 2
+)
+, ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY article_id ORDER BY baskets_together DESC, partner_id) AS rank FROM pairs
+)
+SELECT article_id, rank, partner_id, baskets_together,
+       (baskets_together * (SELECT n FROM total))::DOUBLE / (a.n::DOUBLE * b.n::DOUBLE) AS lift
+FROM ranked JOIN baskets a USING (article_id) JOIN baskets b ON b.article_id = partner_id
+WHERE rank <= 20
+"""
+
 CUSTOMER_LIFETIME_SUMMARY = STAR_CTES + f"""
 SELECT customer_id, age_group, club_member_status, total_purchases,
        {_rev('value_exact')} AS lifetime_value

@@ -33,6 +33,10 @@ CASES = {
     "customer_segments": (q.customer_segments, ref.CUSTOMER_SEGMENTS),
     "channel_by_department": (q.channel_by_department, ref.CHANNEL_BY_DEPARTMENT),
     "customer_lifetime_summary": (q.customer_lifetime_summary, ref.CUSTOMER_LIFETIME_SUMMARY),
+    "segment_trend": (q.segment_trend, ref.SEGMENT_TREND),
+    "basket_size_by_channel": (q.basket_size_by_channel, ref.BASKET_SIZE_BY_CHANNEL),
+    "cohort_retention": (q.cohort_retention, ref.COHORT_RETENTION),
+    "bought_together": (q.bought_together, ref.BOUGHT_TOGETHER),
     "customer_loyalty": (q.customer_loyalty, ref.CUSTOMER_LOYALTY),
     "customer_loyalty_for_year": (q.customer_loyalty_for_year, ref.CUSTOMER_LOYALTY_2020),
     "foreign_key_check": (q.foreign_key_check, ref.FOREIGN_KEY_CHECK),
