@@ -50,17 +50,17 @@ def clean_customers(spark: SparkSession, folder: str) -> DataFrame:
 
 def dim_articles_load(spark: SparkSession, folder: str) -> DataFrame:
     """The article dimension: first valid line per padded key."""
-    return star_from_folder(spark, folder).dim_articles
+    return build_star(raw_articles(spark, folder), None, None).dim_articles
 
 
 def dim_customers_load(spark: SparkSession, folder: str) -> DataFrame:
     """The customer dimension: first valid line per key."""
-    return star_from_folder(spark, folder).dim_customers
+    return build_star(None, raw_customers(spark, folder), None).dim_customers
 
 
 def dim_date_build(spark: SparkSession, folder: str) -> DataFrame:
     """The date dimension over every distinct cleaned sale day."""
-    return star_from_folder(spark, folder).dim_date.select(*DATE_COLUMNS)
+    return build_star(None, None, raw_transactions(spark, folder)).dim_date.select(*DATE_COLUMNS)
 
 
 def fact_sales_load(spark: SparkSession, folder: str) -> DataFrame:
@@ -160,7 +160,7 @@ def customer_history_build(spark: SparkSession, folder: str) -> DataFrame:
 
 def primary_key_check(spark: SparkSession, folder: str) -> DataFrame:
     """Null and repeated keys among cleaned catalogue and customer lines."""
-    star = star_from_folder(spark, folder)
+    star = build_star(raw_articles(spark, folder), raw_customers(spark, folder), None)
     return checks.primary_key_check(star.clean_articles, star.clean_customers)
 
 
@@ -238,23 +238,21 @@ def _deliveries(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame,
 
 def append_new_articles(spark: SparkSession, folder: str) -> DataFrame:
     """The article dimension plus delivered articles with new keys."""
-    star = star_from_folder(spark, folder)
-    arts, _, _ = _deliveries(spark, folder)
-    added = deliveries.added_articles(star.dim_articles, arts)
-    return deliveries.appended_dimension(star.dim_articles, added, ARTICLE_COLUMNS)
+    known = dim_articles_load(spark, folder)
+    added = deliveries.added_articles(known, raw_articles(spark, folder, "article_updates"))
+    return deliveries.appended_dimension(known, added, ARTICLE_COLUMNS)
 
 
 def append_new_customers(spark: SparkSession, folder: str) -> DataFrame:
     """The customer dimension plus delivered customers with new keys."""
-    star = star_from_folder(spark, folder)
-    _, custs, _ = _deliveries(spark, folder)
-    added = deliveries.added_customers(star.dim_customers, custs)
-    return deliveries.appended_dimension(star.dim_customers, added, CUSTOMER_CLEAN_COLUMNS)
+    known = dim_customers_load(spark, folder)
+    added = deliveries.added_customers(known, raw_customers(spark, folder, "customer_updates"))
+    return deliveries.appended_dimension(known, added, CUSTOMER_CLEAN_COLUMNS)
 
 
 def prepend_new_transactions(spark: SparkSession, folder: str) -> DataFrame:
     """Delivered sales in front of the history, newest delivery first."""
-    _, _, sales = _deliveries(spark, folder)
+    sales = raw_transactions(spark, folder, "transaction_batches")
     return deliveries.prepend_transactions(raw_transactions(spark, folder), sales)
 
 
@@ -272,8 +270,7 @@ def orphan_resolution(spark: SparkSession, folder: str) -> DataFrame:
 
 def late_arrival_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Per delivery: on-time, late, future-dated and undated sales."""
-    _, _, sales = _deliveries(spark, folder)
-    return deliveries.late_arrival_profile(sales)
+    return deliveries.late_arrival_profile(raw_transactions(spark, folder, "transaction_batches"))
 
 
 # --- whole jobs over a stored warehouse -----------------------------------------
