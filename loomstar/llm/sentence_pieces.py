@@ -16,10 +16,14 @@ from __future__ import annotations
 
 import hashlib
 import re
+from array import array
+from collections.abc import Callable
+from typing import Any
 
 import ahocorasick
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import sentencepiece_model_pb2
@@ -35,15 +39,14 @@ _LOADED: dict[str, PieceCodec] = {}
 
 
 class _Words(dict):
-    """Encodes a word when it is first looked up and remembers words of usual length."""
+    """What `make` makes of a word's ids; words of usual length are remembered."""
 
-    def __init__(self, codec: PieceCodec):
+    def __init__(self, encode: Callable[[str], list[int]], make: Callable[[list[int]], Any]):
         super().__init__()
-        self.codec = codec
+        self.encode, self.make = encode, make
 
-    def __missing__(self, word: str) -> tuple[str, bytes]:
-        ids = self.codec.encode_word(word)
-        part = (",".join(map(str, ids)), self.codec._joined(ids))
+    def __missing__(self, word: str) -> Any:
+        part = self.make(self.encode(word))
         if len(word) <= 64:
             self[word] = part
         return part
@@ -91,7 +94,8 @@ class PieceCodec:
                 self.matches.add_word(piece, piece)
         self.matches.make_automaton()
         self.pairs: dict[tuple[str, str], bool] = {}
-        self.words = _Words(self)
+        self.packed = _Words(self.encode_word, lambda ids: array("i", ids).tobytes())
+        self.written = _Words(self.encode_word, lambda ids: (",".join(map(str, ids)), self._joined(ids)))
 
     def merged(self, text: str) -> list[str]:
         """Pieces of a short text by merging the best pair again and again, leftmost first."""
@@ -138,20 +142,20 @@ class PieceCodec:
             ids.extend([self.bytes[b] for b in piece.encode()] if number is None else [number])
         return ids
 
-    def _parts(self, text: str) -> list[tuple[str, bytes]]:
-        """Ids, joined by commas, and decoded bytes of each word of a text."""
+    def _parts(self, text: str, words: _Words) -> list:
+        """What `words` holds for each word of a text."""
         if not text:
             return []
-        if len(self.words) >= REMEMBERED:
-            self.words.clear()
-        return list(map(self.words.__getitem__, self.cuts.findall(SPACE + text.replace(" ", SPACE))))
+        if len(words) >= REMEMBERED:
+            words.clear()
+        return list(map(words.__getitem__, self.cuts.findall(SPACE + text.replace(" ", SPACE))))
 
     def _joined(self, ids: list[int]) -> bytes:
         return b"".join([self.texts[i] for i in ids])
 
-    def encode(self, text: str) -> list[int]:
+    def encode(self, text: str) -> np.ndarray:
         """Ids of a text, without begin and end ids."""
-        return [int(i) for ids, _ in self._parts(text) for i in ids.split(",")]
+        return np.frombuffer(b"".join(self._parts(text, self.packed)), np.int32)
 
     def decode(self, ids: list[int]) -> str:
         """Text of ids; the space put before the first word is taken off again."""
@@ -159,7 +163,7 @@ class PieceCodec:
 
     def digest(self, text: str | None) -> tuple[int, str, str]:
         """Token count and SHA-256 of the ids and of the text decoded from them."""
-        parts = self._parts(text or "")
+        parts = self._parts(text or "", self.written)
         ids = ",".join([ids for ids, _ in parts])
         return (
             ids.count(",") + 1 if ids else 0,
@@ -183,10 +187,12 @@ def encode_texts(documents: DataFrame, model: bytes, text: str = "text", ids: st
     """
     shared = documents.sparkSession.sparkContext.broadcast(model)
 
-    @F.pandas_udf("array<int>")
-    def encoded(texts: pd.Series) -> pd.Series:
-        # Arrays, as lists of Python numbers would take ten times the memory.
-        return texts.map(lambda t: np.array(codec(shared.value).encode(t or ""), np.int32))
+    @F.arrow_udf("array<int>")
+    def encoded(texts: pa.Array) -> pa.Array:
+        # One text at a time leaves Arrow's memory, and its ids go back there packed.
+        found = [codec(shared.value).encode(t.as_py() or "") for t in texts]
+        ends = np.cumsum([0, *map(len, found)], dtype=np.int32)
+        return pa.ListArray.from_arrays(ends, np.concatenate([np.empty(0, np.int32), *found]))
 
     return documents.withColumn(ids, encoded(F.col(text)))
 

@@ -8,6 +8,7 @@ from __future__ import annotations
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from sentencepiece import SentencePieceProcessor
 
 from loomstar.llm import (
     exact_dedup,
@@ -190,6 +191,8 @@ def test_tokens(odd, empty):
     model = queries.piece_model()
     encoded = sentence_pieces.encode_texts(odd, model)
     assert encoded.columns == [*odd.columns, "token_ids"]
+    library = SentencePieceProcessor(model_proto=model)
+    assert all(r.token_ids == library.encode(r.text or "") for r in encoded.collect())
     decoded = sentence_pieces.decode_ids(encoded.withColumnRenamed("text", "was"), model)
     assert all(r.text == (r.was or "") for r in decoded.collect())
     assert rows(sentence_pieces.token_digests(empty, model)) == []
