@@ -7,8 +7,8 @@ similarity of their weighted shingles. A shingle stops as soon as its next arriv
 later than the latest first arrival, so long texts cost little more than one arrival each.
 
 Texts that agree in a whole band of registers share a bucket. In each bucket all texts
-are compared with one leader, those unlike it elect another, and so on while links are
-found, which keeps the work linear for groups of any size.
+are compared with one leader, those unlike it with two others, then with four, and so on
+while links are found. Copies leave with their leader, so groups of any size take few turns.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ import hashlib
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from loomstar.llm.components import connected
@@ -136,19 +136,26 @@ def similar_texts(members: DataFrame, sets: DataFrame, similarity: float) -> Dat
     """Verified links (a, b) among the texts that share a bucket; None if there are none.
 
     `members` has bucket, text_id and crowd: how many texts share buckets with it. The
-    most crowded text leads, as the original of many edited copies is close to them all.
+    most crowded texts lead, as the original of many edited copies is close to them all.
+    Each turn has twice the leaders of the last, for the fewer texts that are left.
     """
-    found = None
+    found, leading = None, 1
+    members = members.select("bucket", F.struct("crowd", F.negate("text_id").alias("back")).alias("place"))
     while True:
-        best = F.max(F.struct("crowd", F.negate("text_id").alias("back"))).alias("best")
-        leaders = members.groupBy("bucket").agg(best).select("bucket", F.negate("best.back").alias("leader"))
-        led = stored(members.join(leaders, "bucket").where("text_id != leader"), "led_texts")
+        turn = F.row_number().over(Window.partitionBy("bucket").orderBy(F.desc("place")))
+        leaders = members.withColumn("turn", turn).where(F.col("turn") <= leading)
+        pairs = members.join(leaders.select("bucket", F.col("place").alias("lead")), "bucket").where("place < lead")
+        names = {"text_id": F.negate("place.back"), "leader": F.negate("lead.back")}
+        led = stored(pairs.withColumns(names), "led_texts")
         links = stored(_verified(led.select("text_id", "leader").distinct(), sets, similarity), "text_links")
         if links.isEmpty():
             return found
         new = links.select(F.col("text_id").alias("a"), F.col("leader").alias("b"))
         found = new if found is None else found.union(new)
-        members = led.join(links, ["text_id", "leader"], "left_anti").select("bucket", "text_id", "crowd")
+        linked = led.join(links, ["text_id", "leader"], "left_semi").select("bucket", "place")
+        done = linked.union(led.select("bucket", "lead"))
+        members = led.select("bucket", "place").distinct().join(done, ["bucket", "place"], "left_anti")
+        leading *= 2
 
 
 def near_groups(documents: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
