@@ -1,121 +1,70 @@
 """Approximate reports for dashboards, with bounded memory per group.
 
-Distinct buyers are estimated with Spark's HyperLogLog++ sketches
-(`approx_count_distinct`): each task keeps one fixed-size sketch per group and
-sketches merge map-side, so no (group, customer) pairs are shuffled. With a
-relative standard deviation of 1% the 5% tolerance is five standard deviations,
-and small groups are counted exactly by the sketch's sparse mode.
+They use Spark's own sketches. Each task keeps one sketch of bounded size per group and
+sketches merge, so no (group, customer) pairs are shuffled. Distinct buyers have a relative
+standard error below 1%, and groups of a few buyers are counted all but exactly.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loomstar.plans.star import Warehouse
 
-DISTINCT_RSD = 0.01
+SKETCH_BITS = 14
+"""Binary logarithm of the cells in a sketch of distinct buyers."""
 TOP_K = 20
+SHARDS = 64
+TRACKED = 10_000
+"""Articles that the sketch of one shard can tell apart."""
 
 
-def monthly_unique_customers(wh: Warehouse, rsd: float = DISTINCT_RSD) -> DataFrame:
+def _buyers() -> Column:
+    sketch = F.hll_sketch_agg("customer_id", F.lit(SKETCH_BITS))
+    return F.hll_sketch_estimate(sketch).cast("double").alias("unique_customers_est")
+
+
+def monthly_unique_customers(wh: Warehouse) -> DataFrame:
     """Per month with sales: exact sales count and estimated distinct buyers."""
     d = F.col("transaction_date")
     agg = wh.fact.groupBy(F.year(d).alias("year"), F.month(d).alias("month")).agg(
         F.count(F.lit(1)).alias("num_transactions"),
-        F.approx_count_distinct("customer_id", rsd).alias("_est"),
+        _buyers(),
     )
     return agg.select(
         "year",
         "month",
         F.col("num_transactions").cast("long").alias("num_transactions"),
-        F.col("_est").cast("double").alias("unique_customers_est"),
+        "unique_customers_est",
     ).orderBy("year", "month")
 
 
-def segment_unique_customers(wh: Warehouse, rsd: float = DISTINCT_RSD) -> DataFrame:
+def segment_unique_customers(wh: Warehouse) -> DataFrame:
     """Per (age band, club status): exact purchases and estimated distinct buyers."""
     seg = wh.dim_customers.select("customer_id", "age_group", "club_member_status")
     agg = wh.fact.select("customer_id").join(seg, "customer_id").groupBy("age_group", "club_member_status").agg(
         F.count(F.lit(1)).alias("num_purchases"),
-        F.approx_count_distinct("customer_id", rsd).alias("_est"),
+        _buyers(),
     )
     return agg.select(
         "age_group",
         "club_member_status",
         F.col("num_purchases").cast("long").alias("num_purchases"),
-        F.col("_est").cast("double").alias("unique_customers_est"),
-    )
-
-
-SKETCH_ROWS = 5
-SKETCH_WIDTH = 1 << 16
-
-
-def _cells(key: str, rows: int, width: int):
-    """The sketch cells of a key: one (row, column) pair per hash row."""
-    return F.explode(
-        F.array(
-            *[
-                F.struct(
-                    F.lit(i).alias("_r"),
-                    F.pmod(F.xxhash64(F.col(key), F.lit(i)), F.lit(width)).alias("_c"),
-                )
-                for i in range(rows)
-            ]
-        )
-    ).alias("_cell")
-
-
-def count_min_sketch(df: DataFrame, key: str, rows: int = SKETCH_ROWS, width: int = SKETCH_WIDTH) -> DataFrame:
-    """A count-min sketch of `key` as a table of (row, column, count), at most rows x width.
-
-    Each task's partial aggregation holds at most rows x width counters, whatever
-    the number of distinct keys, and the sketch is small enough to broadcast.
-    """
-    cells = df.select(_cells(key, rows, width)).select("_cell._r", "_cell._c")
-    return cells.groupBy("_r", "_c").agg(F.count(F.lit(1)).alias("_n"))
-
-
-def sketch_estimates(keys: DataFrame, sketch: DataFrame, key: str, rows: int = SKETCH_ROWS, width: int = SKETCH_WIDTH) -> DataFrame:
-    """Estimated count per key: the smallest of its cells (never below the true count)."""
-    cells = keys.select(key, _cells(key, rows, width)).select(key, "_cell._r", "_cell._c")
-    joined = cells.join(sketch, ["_r", "_c"], "left")
-    return joined.groupBy(key).agg(F.coalesce(F.min("_n"), F.lit(0)).alias("_est"))
-
-
-def _exact_counts(fact: DataFrame, candidates: DataFrame) -> DataFrame:
-    return (
-        fact.select("article_id")
-        .join(candidates.select("article_id"), "article_id", "left_semi")
-        .groupBy("article_id")
-        .agg(F.count(F.lit(1)).alias("_n"))
+        "unique_customers_est",
     )
 
 
-def top_articles(wh: Warehouse, k: int = TOP_K, rows: int = SKETCH_ROWS, width: int = SKETCH_WIDTH) -> DataFrame:
-    """The k best-selling articles by units, ties broken by article_id.
+def top_articles(wh: Warehouse, k: int = TOP_K) -> DataFrame:
+    """The k best-selling articles by estimated units, ties broken by article_id.
 
-    Counting is bounded in memory: a count-min sketch of the sold article keys is
-    built first, and every catalogue article gets an estimate that can only
-    over-count. The articles with the 4k largest estimates are counted exactly,
-    which gives a threshold T (their k-th largest exact count); every article
-    whose estimate reaches T -- and so every article that can beat T -- is then
-    counted exactly, and the top k of those are returned. The counts are exact, so
-    they meet any tolerance, and no candidate is ever cut off.
+    Articles are spread over SHARDS groups by hash, and each group keeps a sketch of its
+    frequent articles. A group with at most TRACKED articles is counted exactly; beyond
+    that an estimate errs by no more than about one in 5,000 of the group's sales.
     """
-    fact = wh.fact
-    sketch = count_min_sketch(fact, "article_id", rows, width)
-    estimates = sketch_estimates(wh.dim_articles.select("article_id"), sketch, "article_id", rows, width)
-    first = estimates.where(F.col("_est") > 0).orderBy(F.col("_est").desc(), "article_id").limit(4 * k)
-    exact_first = _exact_counts(fact, first).orderBy(F.col("_n").desc(), "article_id").limit(k)
-    # The threshold is one number: the k-th largest exact count among the first candidates.
-    row = exact_first.agg(F.min("_n").alias("t"), F.count(F.lit(1)).alias("n")).first()
-    threshold = row.t if row.n >= k else 1
-    finalists = estimates.where(F.col("_est") >= F.lit(threshold))
-    exact = _exact_counts(fact, finalists)
-    return (
-        exact.orderBy(F.col("_n").desc(), F.col("article_id").asc())
-        .limit(k)
-        .select("article_id", F.col("_n").cast("double").alias("times_purchased_est"))
+    shard = F.pmod(F.xxhash64("article_id"), F.lit(SHARDS)).alias("shard")
+    tops = wh.fact.groupBy(shard).agg(F.expr(f"approx_top_k(article_id, {k}, {TRACKED})").alias("tops"))
+    counted = tops.select(F.explode("tops").alias("top")).select(
+        F.col("top.item").alias("article_id"), F.col("top.count").cast("double").alias("times_purchased_est")
     )
+    return counted.orderBy(F.desc("times_purchased_est"), "article_id").limit(k)

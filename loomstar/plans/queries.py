@@ -211,7 +211,7 @@ def transactions_head_sample(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def monthly_unique_customers_approx(spark: SparkSession, folder: str) -> DataFrame:
-    """Estimated distinct buyers per month (HyperLogLog++ sketches)."""
+    """Estimated distinct buyers per month (HyperLogLog sketches)."""
     return approx.monthly_unique_customers(star_from_folder(spark, folder).warehouse())
 
 
@@ -221,7 +221,7 @@ def segment_unique_customers_approx(spark: SparkSession, folder: str) -> DataFra
 
 
 def top_articles_approx(spark: SparkSession, folder: str) -> DataFrame:
-    """Estimated 20 best-selling articles from bounded per-task counters."""
+    """Estimated 20 best-selling articles from sketches of frequent articles."""
     return approx.top_articles(star_from_folder(spark, folder).warehouse())
 
 

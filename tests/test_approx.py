@@ -2,7 +2,13 @@
 
 from __future__ import annotations
 
+from datetime import date
+from types import SimpleNamespace
+
+from loomstar.operators import approx
 from loomstar.plans import queries as q
+from loomstar.plans import reports
+from loomstar.plans.star import star_from_folder
 
 
 def test_monthly_estimates_within_five_percent(spark, sf001):
@@ -40,18 +46,18 @@ def test_top_articles_estimate_bounds(spark, sf001):
             assert a in got
 
 
-def test_sketch_never_undercounts_and_pruning_stays_exact(spark, odd):
-    from loomstar.operators import approx
-    from loomstar.plans import reports
-    from loomstar.plans.star import star_from_folder
+def test_small_groups_are_exact(spark):
+    """Groups of 1 to 20 buyers, one purchase by each and a second one by the first (made up)."""
+    rows = [(n, f"c{n}-{i % n}", date(2020, n % 12 + 1, 1)) for n in range(1, 21) for i in range(n + 1)]
+    fact = spark.createDataFrame(
+        [(c, d.replace(year=2000 + n)) for n, c, d in rows], "customer_id string, transaction_date date"
+    )
+    found = approx.monthly_unique_customers(SimpleNamespace(fact=fact)).collect()
+    assert [(r.year - 2000, r.num_transactions) for r in found] == [(n, n + 1) for n in range(1, 21)]
+    assert all(r.unique_customers_est == r.year - 2000 for r in found)
+
 
+def test_top_articles_equal_the_exact_report(spark, odd):
     wh = star_from_folder(spark, odd).warehouse()
-    exact = {r.article_id: r["count"] for r in wh.fact.groupBy("article_id").count().collect()}
-    sketch = approx.count_min_sketch(wh.fact, "article_id", rows=3, width=8)
-    est = approx.sketch_estimates(wh.dim_articles.select("article_id"), sketch, "article_id", rows=3, width=8)
-    for r in est.collect():
-        assert r._est >= exact.get(r.article_id, 0)
-    # A tiny sketch collides heavily; the exact verification still returns the exact top 20.
-    got = [(r.article_id, r.times_purchased_est) for r in approx.top_articles(wh, rows=3, width=8).collect()]
-    want = [(r.article_id, float(r.times_purchased)) for r in reports.top_articles(wh).collect()]
-    assert got == want
+    got = [(r.article_id, r.times_purchased_est) for r in approx.top_articles(wh).collect()]
+    assert got == [(r.article_id, float(r.times_purchased)) for r in reports.top_articles(wh).collect()]
