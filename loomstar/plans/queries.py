@@ -48,19 +48,31 @@ def clean_customers(spark: SparkSession, folder: str) -> DataFrame:
 # --- star tables ----------------------------------------------------------------
 
 
+def _written(spark: SparkSession, **tables: DataFrame) -> DataFrame:
+    """Write tables to one new folder of the workspace, each under its name; read back the first."""
+    root = new_run_folder(spark, next(iter(tables)))
+    for name, rows in tables.items():
+        rows.write.parquet(f"{root}/{name}")
+    name, rows = next(iter(tables.items()))
+    return spark.read.schema(rows.schema).parquet(f"{root}/{name}")
+
+
 def dim_articles_load(spark: SparkSession, folder: str) -> DataFrame:
-    """The article dimension: first valid line per padded key."""
-    return build_star(raw_articles(spark, folder), None, None).dim_articles
+    """Write the article dimension (first valid line per padded key) and its quarantine."""
+    star = build_star(raw_articles(spark, folder), None, None)
+    return _written(spark, dim_articles=star.dim_articles, quarantine_articles=star.article_rejects)
 
 
 def dim_customers_load(spark: SparkSession, folder: str) -> DataFrame:
-    """The customer dimension: first valid line per key."""
-    return build_star(None, raw_customers(spark, folder), None).dim_customers
+    """Write the customer dimension (first valid line per key) and its quarantine."""
+    star = build_star(None, raw_customers(spark, folder), None)
+    return _written(spark, dim_customers=star.dim_customers, quarantine_customers=star.customer_rejects)
 
 
 def dim_date_build(spark: SparkSession, folder: str) -> DataFrame:
-    """The date dimension over every distinct cleaned sale day."""
-    return build_star(None, None, raw_transactions(spark, folder)).dim_date.select(*DATE_COLUMNS)
+    """Write the date dimension over every distinct cleaned sale day."""
+    star = build_star(None, None, raw_transactions(spark, folder))
+    return _written(spark, dim_date=star.dim_date.select(*DATE_COLUMNS))
 
 
 def fact_sales_load(spark: SparkSession, folder: str) -> DataFrame:
@@ -177,9 +189,10 @@ def length_range_check(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def transaction_rejects(spark: SparkSession, folder: str) -> DataFrame:
-    """Every raw sales line that does not reach the fact, with its first reason."""
+    """Write every raw sales line that does not reach the fact to quarantine, with its first reason."""
     star = star_from_folder(spark, folder)
-    return checks.transaction_rejects(star.typed_sales, star.dim_articles, star.dim_customers)
+    rejects = checks.transaction_rejects(star.typed_sales, star.dim_articles, star.dim_customers)
+    return _written(spark, quarantine_sales=rejects)
 
 
 def source_quality_profile(spark: SparkSession, folder: str) -> DataFrame:

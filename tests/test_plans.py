@@ -4,7 +4,16 @@ from __future__ import annotations
 
 import pytest
 
+from loomstar.operators import checks
 from loomstar.plans import queries as q
+from loomstar.plans.star import star_from_folder
+
+
+def sales_rejects(spark, folder):
+    """The plan that transaction_rejects writes."""
+    star = star_from_folder(spark, folder)
+    return checks.transaction_rejects(star.typed_sales, star.dim_articles, star.dim_customers)
+
 
 LAZY_JOBS = [
     q.clean_transactions,
@@ -16,7 +25,7 @@ LAZY_JOBS = [
     q.customer_segments,
     q.channel_by_department,
     q.customer_loyalty,
-    q.transaction_rejects,
+    sales_rejects,
     q.load_stage_counts,
     q.prepend_new_transactions,
 ]
