@@ -7,13 +7,14 @@ similarity of their weighted shingles. A shingle stops as soon as its next arriv
 later than the latest first arrival, so long texts cost little more than one arrival each.
 
 Texts that agree in a whole band of registers share a bucket. In each bucket all texts
-are compared with one leader, those unlike it with two others, then with four, and so on
-while links are found. Copies leave with their leader, so groups of any size take few turns.
+are compared with a few leaders, whose class most copies join. Then all pairs that are not
+in one class are compared.
 """
 
 from __future__ import annotations
 
 import hashlib
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -27,6 +28,10 @@ WORDS = 5
 SIMILARITY = 0.8
 BANDS = 25
 ROWS = 5
+LEADERS = (1, 3)
+"""Texts of each bucket that all its others are compared with, turn by turn."""
+BLOCK = 1_500
+"""Texts of a block, of which two meet in a task; bounds its memory."""
 CHUNK = 400_000
 """Words whose signatures are made at once in a task; bounds its memory."""
 
@@ -120,7 +125,7 @@ def shingle_sets(documents: DataFrame) -> DataFrame:
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
-    """Pairs (text_id, leader) whose sets of shingles are similar enough."""
+    """Pairs of text_id and leader whose sets of shingles are similar enough."""
     own = sets.select(F.col("doc_id").alias("text_id"), F.col("shingles").alias("own"))
     led = sets.select(F.col("doc_id").alias("leader"), F.col("shingles").alias("led"))
     common = F.size(F.array_intersect("own", "led"))
@@ -128,34 +133,78 @@ def _verified(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame
         pairs.join(own, "text_id")
         .join(led, "leader")
         .where(common >= similarity * (F.size("own") + F.size("led") - common))
-        .select("text_id", "leader")
+        .drop("own", "led")
     )
 
 
+def _block_links(members: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
+    """Links (a, b) that join all similar texts of each bucket which are not in one class.
+
+    Blocks of a bucket meet in pairs. Comparisons stay inside a task, which returns no more
+    links than it has texts.
+    """
+    ends = members.groupBy("bucket").agg(F.floor((F.max("place") - 1) / BLOCK).alias("end"))
+    block = F.floor((F.col("place") - 1) / BLOCK)
+    met = members.join(ends, "bucket").select(
+        "bucket", "text_id", "class", block.alias("block"), F.explode(F.sequence(F.lit(0), "end")).alias("other")
+    )
+    met = met.select("bucket", "text_id", "class", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"))
+
+    def compare(rows: pd.DataFrame) -> pd.DataFrame:
+        ids, classes = rows["text_id"].to_numpy(), np.unique(rows["class"], return_inverse=True)[1]
+        size = rows["shingles"].map(len).to_numpy()
+        begins = np.cumsum(size) - size
+        known, shingle = np.unique(np.concatenate(rows["shingles"].to_list()), return_inverse=True)
+        links = []
+        for i in np.flatnonzero(classes != np.bincount(classes).argmax()):
+            held = np.zeros(len(known), np.int32)
+            held[shingle[begins[i] : begins[i] + size[i]]] = 1
+            common = np.add.reduceat(held[shingle], begins)
+            near = np.flatnonzero((common >= similarity * (size[i] + size - common)) & (classes != classes[i]))
+            reached, one = np.unique(classes[near], return_index=True)
+            links += [(ids[i], ids[j]) for j in near[one]]
+            classes[np.isin(classes, reached)] = classes[i]
+        return pd.DataFrame(links, columns=["a", "b"])
+
+    held = met.join(sets.select(F.col("doc_id").alias("text_id"), "shingles"), "text_id")
+    return held.groupBy("bucket", "i", "j").applyInPandas(compare, "a long, b long")
+
+
 def similar_texts(members: DataFrame, sets: DataFrame, similarity: float) -> DataFrame | None:
-    """Verified links (a, b) among the texts that share a bucket; None if there are none.
+    """Verified links (a, b) that connect all similar texts sharing a bucket; None if there are none.
 
     `members` has bucket, text_id and crowd: how many texts share buckets with it. The
-    most crowded texts lead, as the original of many edited copies is close to them all.
-    Each turn has twice the leaders of the last, for the fewer texts that are left.
+    most crowded texts lead, as the original of many edited copies is close to them all. A
+    leader is compared with the later texts of its bucket that are not in its class yet. What
+    is left of larger buckets is compared in blocks, until each pair of a bucket has been
+    compared or is in one class.
     """
-    found, leading = None, 1
-    members = members.select("bucket", F.struct("crowd", F.negate("text_id").alias("back")).alias("place"))
-    while True:
-        turn = F.row_number().over(Window.partitionBy("bucket").orderBy(F.desc("place")))
-        leaders = members.withColumn("turn", turn).where(F.col("turn") <= leading)
-        pairs = members.join(leaders.select("bucket", F.col("place").alias("lead")), "bucket").where("place < lead")
-        names = {"text_id": F.negate("place.back"), "leader": F.negate("lead.back")}
-        led = stored(pairs.withColumns(names), "led_texts")
-        links = stored(_verified(led.select("text_id", "leader").distinct(), sets, similarity), "text_links")
-        if links.isEmpty():
-            return found
-        new = links.select(F.col("text_id").alias("a"), F.col("leader").alias("b"))
-        found = new if found is None else found.union(new)
-        linked = led.join(links, ["text_id", "leader"], "left_semi").select("bucket", "place")
-        done = linked.union(led.select("bucket", "lead"))
-        members = led.select("bucket", "place").distinct().join(done, ["bucket", "place"], "left_anti")
-        leading *= 2
+    place = F.row_number().over(Window.partitionBy("bucket").orderBy(F.desc("crowd"), "text_id"))
+    members = stored(members.select("bucket", "text_id", F.col("text_id").alias("class"), place.alias("place")), "places")
+    found, first = [], 1
+    for leading in LEADERS:
+        leaders = members.where(F.col("place").between(first, first + leading - 1)).select(
+            "bucket", F.col("text_id").alias("leader"), F.col("class").alias("led_class"), F.col("place").alias("led_place")
+        )
+        pairs = members.join(leaders, "bucket").where("place > led_place AND class != led_class")
+        pairs = pairs.select("text_id", "leader", "class", "led_class").distinct()
+        links = stored(_verified(pairs, sets, similarity), "text_links")
+        first += leading
+        if not links.isEmpty():
+            found.append(links.select(F.col("text_id").alias("a"), F.col("leader").alias("b")))
+            joined = connected(links.select(F.col("class").alias("a"), F.col("led_class").alias("b")))
+            members = members.join(joined.withColumnRenamed("id", "class"), "class", "left").select(
+                "bucket", "text_id", F.coalesce("class_id", "class").alias("class"), "place"
+            )
+        open_buckets = (
+            members.groupBy("bucket")
+            .agg(F.min("class").alias("low"), F.max("class").alias("high"), F.max("place").alias("last"))
+            .where((F.col("low") != F.col("high")) & (F.col("last") > first))
+        )
+        members = stored(members.join(open_buckets.select("bucket"), "bucket", "left_semi"), "places")
+    found.append(stored(_block_links(members, sets, similarity), "block_links"))
+    links = reduce(DataFrame.union, found)
+    return None if links.isEmpty() else links
 
 
 def near_groups(documents: DataFrame, similarity: float = SIMILARITY) -> DataFrame:

@@ -110,6 +110,19 @@ def test_near_groups_of_many_edited_copies(spark):
     assert found.groupBy("class_id").count().where("count > 1").collect() == [(0, 600)]
 
 
+def test_near_groups_of_copies_of_edited_copies(spark):
+    chance, texts = np.random.default_rng(5), []
+    for i in range(400):
+        words, places = [f"w{k}" for k in range(300)], chance.permutation(60) * 5
+        for part in (places[:4], places[4:10])[: 1 + (i % 8 == 0)]:  # the second copy is unlike the original
+            for k in part:
+                words[k] = f"new{i}_{k}"
+            texts.append((len(texts), " ".join(words)))
+    texts.append((900, " ".join(f"w{k}" for k in range(300))))
+    found = near_dedup.near_groups(spark.createDataFrame(texts, "doc_id long, text string"))
+    assert rows(found.groupBy("class_id").count()) == [(0, 451)]
+
+
 def test_signatures_estimate_weighted_similarity():
     shared, own, other = (np.arange(a, b, dtype=np.uint64) * np.uint64(7919) for a, b in ((1, 61), (100, 120), (200, 220)))
     sets = [np.r_[shared, own], np.r_[shared, other], np.empty(0, np.uint64)]
