@@ -95,8 +95,8 @@ def _bands(signature: np.ndarray, bands: int) -> np.ndarray:
 def sketches(documents: DataFrame, bands: int = BANDS, rows: int = ROWS) -> DataFrame:
     """Per row: doc_id, a digest of its words and a bucket for each band.
 
-    Shingles weigh 1 plus the logarithm of how often they occur. A text without words
-    has no buckets.
+    All shingles weigh the same, however often they occur, as texts are compared by their
+    sets of shingles. A text without words has no buckets.
     """
 
     @F.pandas_udf("content binary, buckets array<long>")
@@ -105,8 +105,8 @@ def sketches(documents: DataFrame, bands: int = BANDS, rows: int = ROWS) -> Data
         buckets: list = []
         sizes = np.cumsum([len(w) for w in texts]) // CHUNK
         for _, part in texts.groupby(sizes):
-            counted = [np.unique(shingles(w), return_counts=True) for w in part]
-            made = signatures([s for s, _ in counted], [1 + np.log(n) for _, n in counted], bands * rows)
+            sets = [np.unique(shingles(w)) for w in part]
+            made = signatures(sets, [np.ones(len(s)) for s in sets], bands * rows)
             buckets += [b if len(w) else [] for b, w in zip(_bands(made, bands), part)]
         return pd.DataFrame({"content": digests, "buckets": buckets})
 

@@ -123,6 +123,15 @@ def test_near_groups_of_copies_of_edited_copies(spark):
     assert rows(found.groupBy("class_id").count()) == [(0, 451)]
 
 
+def test_near_groups_of_texts_that_repeat_a_passage(spark):
+    texts = []
+    for i in range(0, 60, 2):
+        words = [f"w{i}_{k}" for k in range(300)]
+        texts += [(i, " ".join(words)), (i + 1, " ".join(words + words[:60] * 1_000))]
+    found = near_dedup.near_groups(spark.createDataFrame(texts, "doc_id long, text string"))
+    assert rows(found.select("doc_id", "class_id")) == rows(spark.range(60).selectExpr("id", "id - id % 2"))
+
+
 def test_signatures_estimate_weighted_similarity():
     shared, own, other = (np.arange(a, b, dtype=np.uint64) * np.uint64(7919) for a, b in ((1, 61), (100, 120), (200, 220)))
     sets = [np.r_[shared, own], np.r_[shared, other], np.empty(0, np.uint64)]
