@@ -1,156 +1,194 @@
 """Documents scored by the difference of two language models.
 
 A target model learns from chosen texts, a background model from all texts. Both count
-the same n-grams over one vocabulary and smooth them alike, so the difference between
+all single words, pairs and triples and smooth them alike, so the difference between
 their losses per word says how much more a text resembles the target than the corpus.
+
+The counts are exact and never in one place. Texts are taken in parts; each part sends its
+distinct n-grams to the shards they belong to, which add them up and answer with the
+counts in the whole corpus. A frequent n-gram is one entry per part.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loomstar.llm.near_dedup import word_hashes
+from loomstar.llm.near_dedup import _mix, word_hashes
+from loomstar.llm.tables import partitions, stored
 
-VOCABULARY = 1 << 16
-"""Most frequent words that both models know; all others are one unknown word."""
-BINS = 1 << 20
-"""Hashed counters for the word pairs, and as many for the word triples."""
 SHARES = (0.2, 0.4, 0.4)
 """Part of single words, pairs and triples in a word's probability."""
-BLOCK = 1 << 15
-"""Counters that come to the driver as one row."""
-CHUNK = 200_000
-"""Words that a task looks at at once."""
+PART = 300_000
+"""Words of a part, unless a single text has more."""
+SHARD = 1_000_000
+"""Words of the corpus for each shard of the n-grams."""
+START = np.int64(0x5BD1E995)
+"""Stands twice before each text."""
 
 
-def _ngrams(words: list[np.ndarray], vocabulary: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Counters of single words, pairs and triples ending at each word, and each word's text.
+def _ngrams(words: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes of the n-grams that end at each place, the text of each place, and which are words.
 
-    Columns 0 to 2 are the counters in one table: words, then pairs, then triples. Two
-    words that stand for the start come before each text.
+    Columns are single words, pairs and triples. Each text has two more places, for its start;
+    n-grams that would begin before it are 0.
     """
-    start, unknown = len(vocabulary) + 1, len(vocabulary)
-    owner = np.repeat(np.arange(len(words)), [len(w) + 2 for w in words])
-    hashes = np.concatenate([np.r_[np.zeros(2, np.int64), w] for w in words])
-    ids = np.minimum(np.searchsorted(vocabulary, hashes), max(0, unknown - 1))
-    ids = np.where(vocabulary[ids] == hashes, ids, unknown) if unknown else np.zeros_like(ids)
-    begins = np.flatnonzero(np.r_[True, owner[1:] != owner[:-1]])
-    ids[begins] = ids[begins + 1] = start
-    code = ids.astype(np.uint64) + np.uint64(1)
-    pair = code.copy()
-    pair[1:] += code[:-1] * np.uint64(0x9E3779B97F4A7C15)
-    triple = pair.copy()
-    triple[2:] += code[:-2] * np.uint64(0xC2B2AE3D27D4EB4F)
-    spread = lambda x: ((x * np.uint64(0xD6E8FEB86659FD93)) >> np.uint64(44)).astype(np.int64)
-    base = VOCABULARY + 2
-    return np.stack([ids, base + spread(pair), base + BINS + spread(triple)], axis=1), owner
-
-
-@dataclass(frozen=True)
-class PairedModels:
-    """One vocabulary and the counters of the target and the background model."""
-
-    vocabulary: np.ndarray
-    counts: np.ndarray
-
-    def losses(self, words: list[np.ndarray], chosen: np.ndarray) -> np.ndarray:
-        """Mean loss per word in nats under both models, for each text; 0 without words.
-
-        What a text itself added to the counters is taken off again: always from the
-        background model, and from the target model if the text was `chosen` for it.
-        """
-        found = np.zeros((len(words), 2))
-        grams, owner = _ngrams(words, self.vocabulary)
-        real = np.flatnonzero(np.r_[False, False, owner[2:] == owner[:-2]])
-        size = np.bincount(owner[real], minlength=len(words))
-        _, which, times = np.unique(grams + owner[:, None] * self.counts.shape[1], return_inverse=True, return_counts=True)
-        own = times[which].reshape(grams.shape)
-        for model, learned in ((0, chosen[owner]), (1, np.ones(len(owner), bool))):
-            counts = np.maximum(self.counts[model][grams] - own * learned[:, None], 0)
-            total = self.counts[model][: VOCABULARY + 2].sum(dtype=np.float64)
-            single = (counts[real, 0] + 1) / (total + len(self.vocabulary) + 2)
-            pair = counts[real, 1] / np.maximum(counts[real - 1, 0], 1)
-            triple = counts[real, 2] / np.maximum(counts[real - 1, 1], 1)
-            chance = SHARES[0] * single + SHARES[1] * np.minimum(pair, 1) + SHARES[2] * np.minimum(triple, 1)
-            found[:, model] = np.bincount(owner[real], weights=-np.log(chance), minlength=len(words))
-        return found / np.maximum(size, 1)[:, None]
-
-
-def _parts(words: pd.Series) -> Iterator[pd.Series]:
-    for _, part in words.groupby(np.cumsum(words.map(len).to_numpy(np.int64)) // CHUNK):
-        yield part
-
-
-def train(documents: DataFrame, target: F.Column) -> PairedModels:
-    """Count n-grams of all documents, and of those where `target` is true.
-
-    Every text is read. The vocabulary and the counters have fixed sizes; each task
-    sends the counters it has used, and Spark adds them up.
+    owner = np.repeat(np.arange(len(sizes)), sizes + 2)
+    begins = np.cumsum(sizes + 2) - sizes - 2
+    real = np.ones(len(owner), bool)
+    real[begins] = real[begins + 1] = False
+    code = np.full(len(owner), START, np.int64)
+    code[real] = words
+    grams = np.zeros((len(owner), 3), np.uint64)
+    grams[:, 0] = _mix(code.view(np.uint64) + np.uint64(1))
+    for n in (1, 2):
+        grams[1:, n] = _mix(grams[:-1, n - 1] * np.uint64(31) + grams[1:, 0] + np.uint64(n))
+    grams[begins] = 0
+    grams[begins + 1, 2] = 0
+    return grams, owner, real
+
+
+def _losses(grams: np.ndarray, owner: np.ndarray, real: np.ndarray, chosen: np.ndarray, counts: np.ndarray, totals: list, distinct: int) -> np.ndarray:
+    """Mean loss per word in nats under both models, for each text; 0 without words.
+
+    What a text itself added to the counts is taken off again: always from the background
+    model, and from the target model if the text was `chosen` for it.
     """
-    texts = documents.select(word_hashes().alias("words"), F.coalesce(target, F.lit(False)).alias("chosen"))
-    common = (
-        texts.select(F.explode("words").alias("word"))
-        .groupBy("word")
-        .count()
-        .orderBy(F.desc("count"), "word")
-        .limit(VOCABULARY)
-        .toPandas()
-    )
-    vocabulary = np.sort(common["word"].to_numpy(np.int64))
-    shared = documents.sparkSession.sparkContext.broadcast(vocabulary)
-    size = VOCABULARY + 2 + 2 * BINS
-
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts = np.zeros((2, size), np.int64)
+    size = np.bincount(owner[real], minlength=len(chosen))
+    own = np.zeros(grams.shape, np.int64)
+    for n in range(3):
+        order = np.lexsort((grams[:, n], owner))
+        gram, text = grams[order, n], owner[order]
+        runs = np.flatnonzero(np.r_[True, (gram[1:] != gram[:-1]) | (text[1:] != text[:-1])])
+        times = np.diff(np.r_[runs, len(order)])
+        own[order, n] = np.repeat(times, times)
+    at, found = np.flatnonzero(real), np.zeros((len(chosen), 2))
+    for model, learned in ((0, chosen), (1, np.ones(len(chosen), bool))):
+        left = counts[model] - own * learned[owner][:, None]
+        total = totals[model] - (size * learned)[owner[at]]
+        single = (left[at, 0] + 1) / (total + distinct + 1)
+        pair = left[at, 1] / np.maximum(left[at - 1, 0], 1)
+        triple = left[at, 2] / np.maximum(left[at - 1, 1], 1)
+        chance = SHARES[0] * single + SHARES[1] * pair + SHARES[2] * triple
+        found[:, model] = np.bincount(owner[at], weights=-np.log(chance), minlength=len(chosen))
+    return found / np.maximum(size, 1)[:, None]
+
+
+def _parts(texts: DataFrame) -> DataFrame:
+    """Texts packed into parts: doc_ids, chosen, sizes and words, the latter as bytes."""
+    id_type = texts.schema["doc_id"].dataType.simpleString()
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        made = TaskContext.get().partitionId() << 32
         for batch in batches:
-            for chosen, words in batch.groupby("chosen")["words"]:
-                for part in _parts(words):
-                    grams, _ = _ngrams(part.to_list(), shared.value)
-                    found = np.bincount(grams.ravel(), minlength=size)
-                    counts[1] += found
-                    if chosen:
-                        counts[0] += found
-        used = np.flatnonzero(counts[1])
-        yield pd.DataFrame({"counter": used.astype(np.int32), "target": counts[0, used], "background": counts[1, used]})
-
-
-    def pack(rows: pd.DataFrame) -> pd.DataFrame:
-        block, counts = int(rows["block"].iloc[0]), np.zeros((2, BLOCK), np.float32)
-        counts[:, rows["counter"] - block * BLOCK] = rows[["target", "background"]].to_numpy().T
-        return pd.DataFrame({"block": [block], "counts": [counts.tobytes()]})
-
-    added = (
-        texts.mapInPandas(count, "counter int, target long, background long")
-        .groupBy("counter")
-        .agg(F.sum("target").alias("target"), F.sum("background").alias("background"))
-        .withColumn("block", F.floor(F.col("counter") / BLOCK))
-    )
-    counts = np.zeros((2, -(-size // BLOCK) * BLOCK), np.float32)
-    for row in added.groupBy("block").applyInPandas(pack, "block long, counts binary").toLocalIterator():
-        counts[:, row.block * BLOCK : (row.block + 1) * BLOCK] = np.frombuffer(row.counts, np.float32).reshape(2, -1)
-    return PairedModels(vocabulary, counts)
-
-
-def score(documents: DataFrame, models: PairedModels, target: F.Column) -> DataFrame:
+            sizes = np.diff(batch["words"].offsets.to_numpy())
+            group = (np.cumsum(sizes) - sizes) // PART
+            cuts = np.r_[np.flatnonzero(np.r_[True, group[1:] != group[:-1]]), len(sizes)] if len(sizes) else [0]
+            for a, b in zip(cuts[:-1], cuts[1:]):
+                rows = batch.slice(a, b - a)
+                ids, chosen = rows["doc_id"], rows["chosen"]
+                known, word = np.unique(rows["words"].flatten().to_numpy(zero_copy_only=False), return_inverse=True)
+                yield pa.RecordBatch.from_pydict({
+                    "part": pa.array([made], pa.int64()),
+                    "doc_ids": pa.ListArray.from_arrays(pa.array([0, len(ids)], pa.int32()), ids),
+                    "chosen": pa.array([chosen.to_numpy(zero_copy_only=False).astype(np.uint8).tobytes()]),
+                    "sizes": pa.array([sizes[a:b].astype(np.int64).tobytes()]),
+                    "known": pa.array([known.astype(np.int64).tobytes()]),
+                    "words": pa.array([word.astype(np.int32).tobytes()]),
+                    "n_words": pa.array([int(sizes[a:b].sum())], pa.int64()),
+                    "n_chosen": pa.array([int(sizes[a:b][chosen.to_numpy(zero_copy_only=False)].sum())], pa.int64()),
+                })
+                made += 1
+
+    schema = f"part long, doc_ids array<{id_type}>, chosen binary, sizes binary, known binary, words binary, n_words long, n_chosen long"
+    return texts.mapInArrow(pack, schema)
+
+
+def _unpacked(row) -> tuple:
+    """n-grams, texts and words of a part, and which texts were chosen."""
+    sizes = np.frombuffer(row["sizes"], np.int64)
+    words = np.frombuffer(row["known"], np.int64)[np.frombuffer(row["words"], np.int32)]
+    return *_ngrams(words, sizes), np.frombuffer(row["chosen"], np.uint8).astype(bool)
+
+
+def _known_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for known in batch["known"].to_pylist():
+            yield pa.RecordBatch.from_pydict({"word": np.frombuffer(known, np.int64)})
+
+
+def _sharded(grams: np.ndarray, shards: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct n-grams ordered by shard, where each shard begins, and the place of each n-gram."""
+    known, place = np.unique(grams, return_inverse=True)
+    shard = (known % np.uint64(shards)).astype(np.int64)
+    order = np.argsort(shard, kind="stable")
+    back = np.empty(len(order), np.int64)
+    back[order] = np.arange(len(order))
+    return known[order], np.searchsorted(shard[order], np.arange(shards + 1)), back[place.reshape(grams.shape)]
+
+
+def score(documents: DataFrame, target: F.Column) -> DataFrame:
     """Per row: doc_id, n_words, target_loss, background_loss and their difference, score.
 
-    A low score marks a text that is closer to the target than to the corpus. Texts
-    without words have losses and score 0. `documents` and `target` are those that the models
-    were trained with: no text is held against what was learned from itself.
+    The target model learns from the documents where `target` is true. A low score marks a text
+    that is closer to the target than to the corpus. Texts without words have losses and score 0.
+    No text is held against what was learned from itself.
     """
-    shared = documents.sparkSession.sparkContext.broadcast(models)
+    texts = documents.select("doc_id", F.coalesce(target, F.lit(False)).alias("chosen"), word_hashes().alias("words"))
+    parts = stored(_parts(texts), "text_parts")
+    n_chosen, n_words = parts.agg(F.sum("n_chosen"), F.sum("n_words")).first()
+    totals = [n_chosen or 0, n_words or 0]
+    shards = max(partitions(documents.sparkSession), -(-totals[1] // SHARD))
 
-    @F.pandas_udf("n_words long, target_loss double, background_loss double")
-    def losses(words: pd.Series, chosen: pd.Series) -> pd.DataFrame:
-        found = [shared.value.losses(part.to_list(), chosen[part.index].to_numpy(bool)) for part in _parts(words)]
-        found = np.concatenate(found) if found else np.zeros((0, 2))
-        return pd.DataFrame({"n_words": words.map(len), "target_loss": found[:, 0], "background_loss": found[:, 1]})
-
-    found = documents.select("doc_id", losses(word_hashes(), F.coalesce(target, F.lit(False))).alias("found"))
-    return found.select("doc_id", "found.*").withColumn("score", F.col("target_loss") - F.col("background_loss"))
+    def send(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for _, row in batch.iterrows():
+                grams, owner, _, chosen = _unpacked(row)
+                known, begins, place = _sharded(grams, shards)
+                times = np.bincount(place.ravel(), minlength=len(known)).astype(np.int32)
+                learned = np.bincount(place[chosen[owner]].ravel(), minlength=len(known)).astype(np.int32)
+                cut = lambda x: [x[a:b].tobytes() for a, b in zip(begins[:-1], begins[1:])]
+                yield pd.DataFrame({"shard": np.arange(shards), "part": row["part"], "grams": cut(known), "target": cut(learned), "background": cut(times)})
+
+    def add(rows: pd.DataFrame) -> pd.DataFrame:
+        joined = lambda name, kind: np.frombuffer(b"".join(rows[name]), kind)
+        known, place = np.unique(joined("grams", np.uint64), return_inverse=True)
+        ends = np.cumsum(rows["grams"].map(len).to_numpy() // 8)[:-1]
+        found = {"shard": rows["shard"], "part": rows["part"]}
+        for name in ("target", "background"):
+            counts = np.zeros(len(known), np.int64)
+            np.add.at(counts, place, joined(name, np.int32))
+            found[name] = [x.tobytes() for x in np.split(counts[place], ends)]
+        return pd.DataFrame(found)
+
+    sent = parts.select("part", "chosen", "sizes", "known", "words").mapInPandas(
+        send, "shard int, part long, grams binary, target binary, background binary"
+    )
+    answers = stored(
+        sent.groupBy("shard").applyInPandas(add, "shard int, part long, target binary, background binary"), "ngram_counts"
+    )
+    vocabulary = parts.select("known").mapInArrow(_known_words, "word long").distinct().count()
+
+    def judge(own: pa.Table, counted: pa.Table) -> pa.Table:
+        row = {name: own[name][0].as_py() for name in ("chosen", "sizes", "known", "words")}
+        grams, owner, real, chosen = _unpacked(row)
+        _, _, place = _sharded(grams, shards)
+        counted = counted.sort_by("shard")
+        counts = [np.frombuffer(b"".join(counted[name].to_pylist()), np.int64)[place] for name in ("target", "background")]
+        found = _losses(grams, owner, real, chosen, np.stack(counts), totals, vocabulary)
+        ids = own["doc_ids"].combine_chunks().flatten()
+        return pa.table({
+            "doc_id": ids, "n_words": np.frombuffer(row["sizes"], np.int64), "target_loss": found[:, 0], "background_loss": found[:, 1]
+        })
+
+    id_type = documents.schema["doc_id"].dataType.simpleString()
+    judged = parts.groupBy("part").cogroup(answers.groupBy("part")).applyInArrow(
+        judge, f"doc_id {id_type}, n_words long, target_loss double, background_loss double"
+    )
+    return judged.withColumn("score", F.col("target_loss") - F.col("background_loss"))

@@ -60,7 +60,7 @@ def corpus_likeness(spark: SparkSession, folder: str) -> DataFrame:
     documents = read_table(spark, folder, "documents").select("doc_id", "text")
     good = read_table(spark, folder, "labels").where("quality = 1").select("doc_id").distinct()
     marked = documents.join(good.withColumn("good", F.lit(True)), "doc_id", "left")
-    return lm_scoring.score(marked, lm_scoring.train(marked, F.col("good")), F.col("good"))
+    return lm_scoring.score(marked, F.col("good"))
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:

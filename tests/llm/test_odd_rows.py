@@ -5,6 +5,8 @@ All texts and vectors are made up for the tests.
 
 from __future__ import annotations
 
+from collections import Counter
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -204,9 +206,35 @@ def test_attention_gradients():
 
 def test_likeness(odd, empty):
     target = F.col("doc_id") == 1
-    found = lm_scoring.score(odd, lm_scoring.train(odd, target), target).collect()
+    found = lm_scoring.score(odd, target).collect()
     assert {(r.n_words, r.score) for r in found if r.doc_id in (3, 4, 5)} == {(0, 0.0)} and len(found) == 9
-    assert rows(lm_scoring.score(empty, lm_scoring.train(empty, target), target)) == []
+    assert rows(lm_scoring.score(empty, target)) == []
+
+
+def test_likeness_counts_every_ngram(spark):
+    chance = np.random.default_rng(3)
+    texts = [[f"w{int(k)}" for k in chance.integers(0, 90_000, 300) ** 2 // 90_000] for _ in range(1_500)]
+    texts = [t + texts[i // 2][:40] for i, t in enumerate(texts)]
+    grams = lambda t: Counter(tuple((["", ""] + t)[i - n : i]) for i in range(2, len(t) + 3) for n in (1, 2, 3) if i >= n)
+    own = [grams(t) for t in texts]
+    models = [Counter(), Counter()]
+    for i, found in enumerate(own):
+        models[1].update(found)
+        if i % 3 == 0:
+            models[0].update(found)
+    distinct = len({w for t in texts for w in t})
+    frame = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    found = {r.doc_id: r for r in lm_scoring.score(frame, F.col("doc_id") % 3 == 0).collect()}
+    assert len(found) == len(texts) and distinct > 1 << 16
+    for i in range(0, 1_500, 50):
+        for model, loss, learned in ((0, found[i].target_loss, i % 3 == 0), (1, found[i].background_loss, True)):
+            count = lambda *gram: models[model][gram] - learned * own[i][gram]
+            total = sum(len(t) for k, t in enumerate(texts) if k != i and (model or k % 3 == 0))
+            expected = 0.0
+            for a, b, c in zip(["", "", *texts[i]], ["", *texts[i]], texts[i]):
+                triple, pair = count(a, b, c) / max(count(a, b), 1), count(b, c) / max(count(b), 1)
+                expected -= np.log(0.2 * (count(c) + 1) / (total + distinct + 1) + 0.4 * pair + 0.4 * triple)
+            assert abs(loss - expected / len(texts[i])) < 1e-9
 
 
 def test_tokens(odd, empty):
