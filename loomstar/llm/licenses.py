@@ -1,15 +1,17 @@
 """Licence notices in texts, found paragraph by paragraph.
 
-A multinomial logistic regression over hashed words and word pairs names the licence
-family of a paragraph or none. It learns from spans of well-known notices and from
-paragraphs of the corpus. A family counts only above the probability that ordinary
-paragraphs of a held-out part reach, and if the paragraph holds most word pairs of one of
-the family's notices.
+A passage is a candidate if it holds most word pairs of a well-known notice in their order,
+on one line or wrapped over lines of a paragraph. A multinomial logistic regression over
+hashed words and word pairs then names the licence family of the passage or none. It learns
+from spans of the notices and from lines of the corpus. A family counts only above the
+probability that ordinary lines of a held-out part reach.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import HashingTF
@@ -47,7 +49,7 @@ FAMILIES = ("none", *NOTICES)
 ORDINARY = 4_000
 """Paragraphs of the corpus that the model learns from, at most; half as many calibrate it."""
 MATCH = 0.6
-"""Part of a notice's word pairs that a paragraph must hold."""
+"""Part of a notice's word pairs that a passage must hold."""
 
 
 def _words(text: F.Column) -> F.Column:
@@ -65,10 +67,75 @@ def _grams(paragraphs: DataFrame) -> DataFrame:
     return worded.withColumn("grams", F.concat(F.array_distinct("words"), "pairs")).drop("words")
 
 
+def lines_of(documents: DataFrame) -> DataFrame:
+    """Every line with text, as `paragraph`."""
+    return documents.select(F.explode(F.split("text", "\n")).alias("paragraph")).where("trim(paragraph) != ''")
+
+
 def paragraphs_of(documents: DataFrame) -> DataFrame:
-    """doc_id, line_no (from 0) and paragraph for every line with text."""
-    lines = documents.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "paragraph"))
-    return lines.where("trim(paragraph) != ''")
+    """doc_id, first line_no (from 0) and paragraph: lines up to the next blank one."""
+    pieces = documents.select("doc_id", F.split("text", r"\n(?=[^\S\n]*(?:\n|$))").alias("pieces"))
+    lines = F.transform("pieces", lambda p: F.length(p) - F.length(F.replace(p, F.lit("\n"), F.lit(""))) + 1)
+    found = pieces.select("doc_id", lines.alias("lines"), F.posexplode("pieces").alias("piece", "paragraph"))
+    before = F.aggregate(F.slice("lines", F.lit(1), F.col("piece")), F.lit(0), lambda a, b: a + b)
+    return found.select("doc_id", before.alias("line_no"), "paragraph")
+
+
+def _telling_words(pairs: list[str]) -> set[str]:
+    """Long words of a notice, of which every passage with enough of its pairs holds one."""
+    found: set[str] = set()
+    for word in sorted({w for p in pairs for w in p.split(" ")}, key=lambda w: (-len(w), w)):
+        if sum(found.isdisjoint(p.split(" ")) for p in pairs) < MATCH * len(pairs):
+            break
+        found.add(word)
+    return found
+
+
+def _passages(documents: DataFrame) -> DataFrame:
+    """doc_id, line_no, family, match and words (as `paragraph`) of passages that follow a notice."""
+    notices = _grams(_notices(documents)).select("family", F.col("pairs").alias("notice"))
+    telling = set().union(*(_telling_words(x.notice) for x in notices.collect()))
+    lower = F.lower("paragraph")
+    likely = paragraphs_of(documents).where(reduce(or_, [F.contains(lower, F.lit(w)) for w in sorted(telling)]))
+    placed = F.flatten(F.transform(
+        F.split("paragraph", "\n"), lambda x, i: F.transform(_words(x), lambda w: F.struct(i.alias("line"), w.alias("word")))
+    ))
+    worded = likely.select("doc_id", "line_no", placed.alias("words")).where(F.size("words") > 1)
+    pairs = F.zip_with(
+        F.slice("words", F.lit(1), F.size("words") - 1),
+        F.slice("words", F.lit(2), F.size("words") - 1),
+        lambda a, b: F.struct(a["line"].alias("line"), F.concat_ws(" ", a["word"], b["word"]).alias("pair")),
+    )
+    hits = F.filter(
+        F.transform("pairs", lambda x, at: F.struct(
+            x["line"].alias("line"), at.alias("at"), F.array_position("notice", x["pair"]).cast("int").alias("nth")
+        )),
+        lambda h: h["nth"] > 0,
+    )
+    run = lambda line, begin, end, nth, held: F.array(F.struct(
+        line.alias("line"), begin.alias("begin"), end.alias("end"), nth.alias("nth"), held.alias("held")
+    ))
+
+    def follow(runs: F.Column, h: F.Column) -> F.Column:
+        last = F.try_element_at(runs, F.lit(-1))
+        follows = (h["nth"] > last["nth"]) & (h["at"] - last["end"] <= F.size("notice"))
+        longer = run(last["line"], last["begin"], h["at"], h["nth"], last["held"] + 1)
+        return F.when(
+            F.coalesce(follows, F.lit(False)), F.concat(F.slice(runs, F.lit(1), F.size(runs) - 1), longer)
+        ).otherwise(F.concat(runs, run(h["line"], h["at"], h["at"], h["nth"], F.lit(1))))
+
+    none = F.from_json(F.lit("[]"), "array<struct<line:int,begin:int,end:int,nth:int,held:int>>")
+    runs = F.aggregate("hits", none, follow)
+    found = worded.withColumn("pairs", pairs).crossJoin(F.broadcast(notices)).withColumn("hits", hits)
+    found = found.where(F.size("hits") >= MATCH * F.size("notice")).withColumn("run", F.explode(runs))
+    passage = F.slice("words", F.col("run.begin") + 1, F.col("run.end") - F.col("run.begin") + 2)
+    return found.select(
+        "doc_id",
+        (F.col("line_no") + F.col("run.line")).alias("line_no"),
+        "family",
+        (F.col("run.held") / F.size("notice")).alias("match"),
+        F.array_join(F.transform(passage, lambda w: w["word"]), " ").alias("paragraph"),
+    ).where(F.col("match") >= MATCH)
 
 
 @dataclass(frozen=True)
@@ -102,7 +169,7 @@ def train(documents: DataFrame) -> LicenseModel:
     )
     known = [x.pair for x in notices.select(F.explode("pairs").alias("pair")).distinct().collect()]
     sample = (
-        paragraphs_of(documents)
+        lines_of(documents)
         .select("paragraph", F.xxhash64("paragraph").alias("place"))
         .orderBy("place")
         .limit(ORDINARY * 3 // 2)
@@ -130,18 +197,14 @@ def _chances() -> F.Column:
 def find_licenses(documents: DataFrame, model: LicenseModel) -> DataFrame:
     """Licence notices in documents: doc_id, line_no (from 0), family, probability and match.
 
-    `match` is the part of the best notice's word pairs that the paragraph holds. Null and
-    empty texts have no paragraphs; repeated rows are reported each. Other columns are not read.
+    A notice is reported on the line where it begins. `match` is the part of its word pairs
+    that the passage holds. Null and empty texts have no paragraphs; repeated rows are reported
+    each. Other columns are not read.
     """
-    notices = _grams(_notices(documents)).groupBy("family").agg(F.collect_list("pairs").alias("notices"))
-    scored = model.regression.transform(model.terms.transform(_grams(paragraphs_of(documents))))
-    likely = scored.withColumn("family", F.element_at(F.array(*map(F.lit, FAMILIES)), F.col("prediction").cast("int") + 1))
-    held = F.transform("notices", lambda n: F.size(F.array_intersect(n, F.col("pairs"))) / F.size(n))
+    scored = model.regression.transform(model.terms.transform(_grams(_passages(documents))))
+    named = F.element_at(F.array(*map(F.lit, FAMILIES)), F.col("prediction").cast("int") + 1)
     return (
-        likely.withColumn("probability", F.array_max(_chances()))
-        .where((F.col("family") != "none") & (F.col("probability") >= model.least))
-        .join(F.broadcast(notices), "family")
-        .withColumn("match", F.array_max(held))
-        .where(F.col("match") >= MATCH)
+        scored.withColumn("probability", F.array_max(_chances()))
+        .where((F.col("family") == named) & (F.col("probability") >= model.least))
         .select("doc_id", "line_no", "family", "probability", "match")
     )

@@ -5,6 +5,7 @@ All texts and vectors are made up for the tests.
 
 from __future__ import annotations
 
+import os
 from collections import Counter
 
 import numpy as np
@@ -256,6 +257,20 @@ def test_licenses(spark, odd):
     assert rows(licenses.find_licenses(texts.where("false"), model)) == []
 
 
+def test_wrapped_licenses(spark):
+    texts = [
+        "tool\n\n# This program is free software: you can redistribute it and/or modify\n# it under the terms of the GNU General Public License as published by\n# the Free Software Foundation.",
+        "Distributed under the\nMIT License.\nReleased under the MIT License.",
+        " * Licensed under the Apache\n * License, Version 2.0 (the License);",
+        "Released under the\n \nMIT License.",
+        "we walked under the bridge and used the mit of the license office",
+    ]
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    ordinary = spark.read.parquet(f"{os.environ['TEST_DATA_DIR']}/sf0.001/documents.parquet")
+    found = licenses.find_licenses(frame, licenses.train(ordinary))
+    assert rows(found.select("doc_id", "line_no", "family")) == [(0, 2, "GPL"), (1, 0, "MIT"), (1, 2, "MIT"), (2, 0, "Apache")]
+
+
 def test_top_products(spark):
     chance = np.random.default_rng(8)
     vectors = {i: [float(x) for x in chance.integers(-3, 4, 6) / 256] for i in range(400)}
