@@ -152,6 +152,13 @@ def _notices(documents: DataFrame) -> DataFrame:
     return documents.sparkSession.createDataFrame(rows, "family string, paragraph string")
 
 
+def sampled_lines(documents: DataFrame, most: int) -> DataFrame:
+    """Different lines with the lowest hashes (place), at most so many; copies count once."""
+    lines = lines_of(documents).select("paragraph", F.xxhash64("paragraph").alias("place"))
+    last = lines.select("place").distinct().orderBy("place").limit(most).agg(F.max("place")).first()[0]
+    return lines.where(F.col("place") <= F.lit(last).cast("long")).distinct()
+
+
 def train(documents: DataFrame) -> LicenseModel:
     """Learn from the notices, whole and in spans, and from ordinary paragraphs.
 
@@ -168,14 +175,8 @@ def train(documents: DataFrame) -> LicenseModel:
         )).alias("paragraph")
     )
     known = [x.pair for x in notices.select(F.explode("pairs").alias("pair")).distinct().collect()]
-    sample = (
-        lines_of(documents)
-        .select("paragraph", F.xxhash64("paragraph").alias("place"))
-        .orderBy("place")
-        .limit(ORDINARY * 3 // 2)
-    )
     ordinary = (
-        _grams(sample)
+        _grams(sampled_lines(documents, ORDINARY * 3 // 2))
         .where(~F.arrays_overlap("pairs", F.array(*map(F.lit, known))))
         .select(F.lit("none").alias("family"), "grams", "place")
     )
@@ -184,7 +185,7 @@ def train(documents: DataFrame) -> LicenseModel:
     terms = HashingTF(numFeatures=1 << 14, inputCol="grams", outputCol="features", binary=True)
     examples = stored(ordinary.unionByName(licensed).withColumn("label", label.cast("double")), "license_examples")
     examples = terms.transform(examples)
-    held_out = F.coalesce(F.pmod("place", F.lit(3)) == 0, F.lit(False))
+    held_out = F.coalesce(F.pmod(F.xxhash64(F.lit("held out"), "place"), F.lit(3)) == 0, F.lit(False))
     regression = LogisticRegression(maxIter=40, regParam=1e-3, family="multinomial").fit(examples.where(~held_out))
     reached = regression.transform(examples.where(held_out)).agg(F.max(1 - _chances()[0])).first()[0]
     return LicenseModel(regression, terms, max(0.5, reached or 0.0))

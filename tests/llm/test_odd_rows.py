@@ -271,6 +271,13 @@ def test_wrapped_licenses(spark):
     assert rows(found.select("doc_id", "line_no", "family")) == [(0, 2, "GPL"), (1, 0, "MIT"), (1, 2, "MIT"), (2, 0, "Apache")]
 
 
+def test_sampled_lines_are_different(spark):
+    lines = spark.range(40).selectExpr("concat('line ', id) AS text").orderBy(F.xxhash64("text"))
+    first, *others = [r.text for r in lines.collect()]
+    texts = spark.createDataFrame([("\n".join([first] * 500 + others),)], "text string")
+    assert {r.paragraph for r in licenses.sampled_lines(texts, 10).collect()} == {first, *others[:9]}
+
+
 def test_top_products(spark):
     chance = np.random.default_rng(8)
     vectors = {i: [float(x) for x in chance.integers(-3, 4, 6) / 256] for i in range(400)}
