@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loomstar.llm import (
+    centroids,
+    collocations,
     exact_dedup,
     language_id,
     licenses,
@@ -20,6 +22,7 @@ from loomstar.llm import (
     lm_scoring,
     mixing,
     near_dedup,
+    personal_data,
     quality,
     sentence_pieces,
     vector_search,
@@ -113,3 +116,26 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Per document: the class of near duplicates it belongs to, and whether it stays."""
     return near_dedup.near_groups(read_table(spark, folder, "documents"))
+
+
+def phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The phrases of each language whose words occur together rather than apart."""
+    return collocations.collocations(read_table(spark, folder, "documents"))
+
+
+def personal_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: personal data that patterns find, by kind, and all spans with those a tagger adds."""
+    documents = read_table(spark, folder, "documents").select("doc_id", "text")
+    found = personal_data.find_personal_data(documents, personal_data.train(documents))
+    count = lambda kind: F.size(F.filter("base", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    line = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    return found.select(
+        "doc_id", *map(count, personal_data.KINDS), F.sha2(line("base"), 256).alias("base_sha256"), line("spans").alias("spans")
+    )
+
+
+def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Per vector: its cluster of eight, the distance to its centroid, and how tight the clusters are."""
+    found = centroids.clusters(centroids.whole_vectors(read_table(spark, folder, "embeddings")))
+    digest = F.sha2(F.array_join(F.transform("centroid", lambda x: x.cast("string")), ","), 256)
+    return found.select("vec_id", "cluster", "distance", "cluster_inertia", "inertia", digest.alias("centroid_sha256"))
