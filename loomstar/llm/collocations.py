@@ -4,10 +4,10 @@ Each word starts one window: itself and the words after it in its piece of text,
 columns, padded to the longest phrase. Only these windows are counted. ROLLUP then sums the
 counts over ever shorter prefixes, which gives the count of every shorter phrase as well.
 
-Most windows occur once, and would fill the shuffle. A first pass counts neighbouring pairs by
-a hash, and marks the frequent ones in a table of bits. A window ends before its first pair
-that is certainly rare, since no frequent phrase holds one. This loses no frequent phrase,
-whatever hashes meet; it only shortens what is counted.
+Most windows occur once, and would fill the shuffle. A first pass counts words and neighbouring
+pairs by a hash, and marks the frequent ones in a table of bits. A window ends before its first
+word or pair that is certainly rare, since no frequent phrase holds one. This loses no frequent
+phrase, whatever hashes meet; it only shortens what is counted.
 """
 
 from __future__ import annotations
@@ -22,9 +22,9 @@ from loomstar.llm.tables import stored
 LONGEST = 4
 """Words of the longest phrase, and of each window."""
 WORDS = [f"w{i}" for i in range(1, LONGEST + 1)]
-PAIR_HASHES = 2**40
+HASHES = 2**40
 MAX_BITS = 2**28
-"""Bits of the largest table of frequent pairs: 32 MB. With more pairs it lets more windows through."""
+"""Bits of the largest table of frequent words and pairs: 32 MB. With more of them it lets more windows through."""
 
 
 def pieces(documents: DataFrame) -> DataFrame:
@@ -43,41 +43,44 @@ def windows(cut: DataFrame) -> DataFrame:
     return cut.select("lang", F.inline(zipped).alias(*WORDS))
 
 
-def pair_hash(first: str, second: str) -> F.Column:
-    return F.pmod(F.xxhash64("lang", first, second), F.lit(PAIR_HASHES))
+def hashed(*words: str) -> F.Column:
+    """A number for a word or a pair of words in its language."""
+    return F.pmod(F.xxhash64("lang", *words), F.lit(HASHES))
 
 
-def frequent_pairs(rows: DataFrame, least: int) -> DataFrame:
-    """One row with `bits`, an array of longs: a set bit for every pair that may occur `least` times."""
-    pairs = stored(
-        rows.where("w2 IS NOT NULL")
-        .groupBy(pair_hash("w1", "w2").alias("pair"))
+def frequent(rows: DataFrame, least: int) -> DataFrame:
+    """One row with `bits`, an array of longs: a set bit for each word and pair that may occur `least` times."""
+    both = F.array_compact(F.array(hashed("w1"), F.when(F.col("w2").isNotNull(), hashed("w1", "w2"))))
+    found = stored(
+        rows.select(F.explode(both).alias("hash"))
+        .groupBy("hash")
         .agg(F.count(F.lit(1)).alias("n"))
         .where(F.col("n") >= least)
-        .select("pair"),
-        "frequent_pairs",
+        .select("hash"),
+        "frequent_hashes",
     )
-    size = min(MAX_BITS, 1 << max(10, (16 * pairs.count()).bit_length())) // 64
-    marked = pairs.groupBy(F.pmod(F.shiftright("pair", 6), F.lit(size)).alias("id")).agg(
-        F.expr("bit_or(shiftleft(1L, int(pair & 63)))").alias("bits")
+    size = min(MAX_BITS, 1 << max(10, (16 * found.count()).bit_length())) // 64
+    marked = found.groupBy(F.pmod(F.shiftright("hash", 6), F.lit(size)).alias("id")).agg(
+        F.expr("bit_or(shiftleft(1L, int(hash & 63)))").alias("bits")
     )
     every = rows.sparkSession.range(size).join(marked, "id", "left")
     row = F.struct("id", F.coalesce("bits", F.lit(0).cast("long")).alias("bits"))
     return every.agg(F.sort_array(F.collect_list(row))["bits"].alias("bits"))
 
 
-def shortened(rows: DataFrame, pairs: DataFrame) -> DataFrame:
-    """Windows that end before their first pair outside `pairs`, padded with empty words."""
-    bits = pairs.scalar()
+def shortened(rows: DataFrame, marks: DataFrame) -> DataFrame:
+    """Windows that end before their first word or pair outside `marks`, padded with empty words."""
+    bits = marks.scalar()
 
-    def kept(i: int) -> F.Column:
-        pair = pair_hash(WORDS[i - 1], WORDS[i])
-        word = F.get(bits, F.pmod(F.shiftright(pair, 6), F.size(bits)).cast("int"))
-        both = (F.col(WORDS[i - 1]) != "") & F.col(WORDS[i]).isNotNull()
-        return F.when(both, F.when(F.getbit(word, F.pmod(pair, F.lit(64)).cast("int")) == 1, F.col(WORDS[i]))).otherwise("")
+    def marked(*words: str) -> F.Column:
+        number = hashed(*words)
+        part = F.get(bits, F.pmod(F.shiftright(number, 6), F.size(bits)).cast("int"))
+        return F.getbit(part, F.pmod(number, F.lit(64)).cast("int")) == 1
 
-    for i in range(1, LONGEST):
-        rows = rows.withColumn(WORDS[i], F.coalesce(kept(i), F.lit("")))
+    rows = rows.withColumn("w1", F.when(marked("w1"), F.col("w1")).otherwise(""))
+    for before, word in zip(WORDS, WORDS[1:]):
+        goes_on = (F.col(before) != "") & F.col(word).isNotNull()
+        rows = rows.withColumn(word, F.when(goes_on, F.when(marked(before, word), F.col(word)).otherwise("")).otherwise(""))
     return rows
 
 
@@ -87,7 +90,7 @@ def phrase_counts(documents: DataFrame, least: int) -> DataFrame:
     A row with no words has the number of all words of its language.
     """
     rows = windows(pieces(documents))
-    counted = shortened(rows, stored(frequent_pairs(rows, least), "pair_bits")).groupBy("lang", *WORDS).agg(
+    counted = shortened(rows, stored(frequent(rows, least), "frequent_bits")).groupBy("lang", *WORDS).agg(
         F.count(F.lit(1)).alias("n")
     )
     sums = counted.rollup("lang", *WORDS).agg(F.sum("n").alias("n"))
