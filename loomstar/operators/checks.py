@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 
 from loomstar.functions.parsing import (
     is_null_token,
-    number_text,
     parse_date,
+    parse_number,
     truncated_out_of_range,
     whole_out_of_range,
 )
@@ -30,11 +30,14 @@ from loomstar.operators.fact import price_fits, with_key_flags
 
 
 def number_as_text(x: Column) -> Column:
-    """A double written as decimal text, without exponent for whole values below 10^18."""
-    whole_big = (F.abs(x) >= F.lit(1e7)) & (F.abs(x) < F.lit(1e18)) & (x == F.floor(x))
-    return F.when(whole_big, F.concat(x.cast("long").cast("string"), F.lit(".0"))).otherwise(
-        x.cast("string")
-    )
+    """A double of size 1 or more as its shortest decimal text: no exponent, no zeros after the point."""
+    text = x.cast("string")
+    fraction = F.regexp_extract(text, r"\.([0-9]+)", 1)
+    power = F.coalesce(F.regexp_extract(text, "E([0-9]+)", 1).try_cast("int"), F.lit(0))
+    digits = F.rpad(fraction, F.greatest(F.length(fraction), power), "0")
+    whole = F.concat(F.regexp_extract(text, "^-?[0-9]+", 0), F.substring(digits, F.lit(1), power))
+    rest = F.rtrim(F.substring(digits, power + 1, F.length(digits)), F.lit("0"))
+    return F.when(rest == "", whole).otherwise(F.concat(whole, F.lit("."), rest))
 
 
 # --- keys -----------------------------------------------------------------------
@@ -147,7 +150,7 @@ def length_range_check(
         & F.col("article_id").isNotNull()
         & F.col("price").isNotNull()
     )
-    sale_checks = [
+    sale_checks = _too_long({"customer_id": CUSTOMER_TEXT_LIMITS["customer_id"], "article_id": ARTICLE_TEXT_LIMITS["article_id"]}) + [
         _problem(
             truncated_out_of_range(F.col("channel_number")),
             "sales_channel",
@@ -237,7 +240,7 @@ def profile_table(raw: DataFrame, table: str, skip: tuple[str, ...] = ("line_no"
         present = ~is_null_token(F.col(c))
         aggs.append(F.count_if(~present).alias(f"_null_{i}"))
         if norm in NUMBER_SOURCE_COLUMNS:
-            bad = present & number_text(F.col(c)).isNull()
+            bad = present & parse_number(F.col(c)).isNull()
             aggs.append(F.count_if(bad).alias(f"_bad_{i}"))
         elif norm in DATE_SOURCE_COLUMNS:
             bad = present & parse_date(F.col(c)).isNull()

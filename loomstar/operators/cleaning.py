@@ -17,8 +17,8 @@ from loomstar.functions.money import rounded_price
 from loomstar.functions.parsing import (
     is_null_token,
     null_if_token,
-    number_text,
     parse_date,
+    parse_number,
     text_or_unknown,
     whole_or_null,
     zero_pad_key,
@@ -63,13 +63,9 @@ def _lineage(df: DataFrame) -> list[str]:
     return [c for c in LINEAGE_COLUMNS if c in df.columns and c != "line_no"]
 
 
-def _number(c: str) -> Column:
-    return number_text(c).try_cast("double")
-
-
 def article_numbers(raw: DataFrame) -> DataFrame:
     """Raw catalogue lines plus `_num_<code>`: each code column parsed as a double."""
-    return raw.withColumns({f"_num_{c}": _number(c) for c in ARTICLE_NUMBER_COLUMNS}).withColumn(
+    return raw.withColumns({f"_num_{c}": parse_number(c) for c in ARTICLE_NUMBER_COLUMNS}).withColumn(
         "_key", null_if_token("article_id")
     )
 
@@ -101,7 +97,7 @@ def clean_customers(raw: DataFrame) -> DataFrame:
     Ages and the two flags become numbers, ages are banded, and missing status or
     news frequency becomes 'Unknown' (the literal 'NONE' is a real value and stays).
     """
-    staged = raw.withColumns({"_age": _number("age"), "_fn": _number("fn"), "_active": _number("active")})
+    staged = raw.withColumns({"_age": parse_number("age"), "_fn": parse_number("fn"), "_active": parse_number("active")})
     return staged.select(
         *_lineage(raw),
         null_if_token("customer_id").alias("customer_id"),
@@ -132,11 +128,10 @@ def typed_transactions(raw: DataFrame, key_width: int = 10) -> DataFrame:
         parse_date("t_dat").alias("transaction_date"),
         null_if_token("customer_id").alias("customer_id"),
         null_if_token("article_id").alias("_article"),
-        number_text("price").alias("_price_text"),
-        _number("sales_channel_rcd").alias("channel_number"),
+        parse_number("price").alias("price"),
+        parse_number("sales_channel_rcd").alias("channel_number"),
     )
-    stage2 = stage1.withColumn("price", F.col("_price_text").try_cast("double"))
-    return stage2.select(
+    return stage1.select(
         *_lineage(raw),
         "line_no",
         "transaction_date",
@@ -162,7 +157,7 @@ def complete_raw_sale() -> Column:
         parse_date("t_dat").isNotNull()
         & ~is_null_token("customer_id")
         & ~is_null_token("article_id")
-        & number_text("price").isNotNull()
+        & parse_number("price").isNotNull()
     )
 
 

@@ -13,7 +13,7 @@ one join and a comparison, whatever the number of deliveries.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -85,6 +85,16 @@ def added_customers(dim_customers: DataFrame, customer_updates: DataFrame) -> Da
     )
 
 
+def rejected_articles(article_updates: DataFrame) -> DataFrame:
+    """Delivered articles that cannot be stored, each line once, with a reason."""
+    return split_valid(clean_articles(one_copy(article_updates)), "article_id", ARTICLE_TEXT_LIMITS)[1]
+
+
+def rejected_customers(customer_updates: DataFrame) -> DataFrame:
+    """Delivered customers that cannot be stored, each line once, with a reason."""
+    return split_valid(clean_customers(one_copy(customer_updates)), "customer_id", CUSTOMER_TEXT_LIMITS)[1]
+
+
 def appended_dimension(dim: DataFrame, added: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The dimension unchanged (batch_id NULL) plus the added rows with their batch_id."""
     base = dim.select(*columns, F.lit(None).cast("long").alias("batch_id"))
@@ -95,6 +105,7 @@ def prepend_transactions(
     history: DataFrame,
     delivered: DataFrame,
     block_rows: int = DEFAULT_BLOCK_ROWS,
+    keep: Callable[[DataFrame], DataFrame] = lambda rows: rows,
 ) -> DataFrame:
     """History and delivered sales as one source, newest delivery first.
 
@@ -128,6 +139,7 @@ def prepend_transactions(
             (position_block("line_no", block_rows), True),
         ],
         name="source_rank",
+        keep=keep,
     )
     return ranked.select("source_rank", "batch_id", "line_no", *TRANSACTION_COLUMNS)
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from loomstar.functions.money import PRICE_LIMIT, PRICE_TYPE
 from loomstar.operators.ordering import DEFAULT_BLOCK_ROWS, number_rows, position_block
+from loomstar.operators.skew import frequent_keys, join_by_key
 
 FACT_COLUMNS = (
     "sale_id",
@@ -29,13 +30,13 @@ def with_key_flags(sales: DataFrame, dim_articles: DataFrame, dim_customers: Dat
     """Add `known_customer` and `known_article`: is the key stored in its dimension?
 
     Keys compare exactly. The dimension sides are key-only projections, so a
-    broadcast (chosen at run time when they are small) ships only keys.
+    broadcast (chosen at run time when they are small) ships only keys. The lines of a
+    best-selling article are dealt to several tasks.
     """
     customers = dim_customers.select("customer_id", F.lit(True).alias("known_customer"))
     articles = dim_articles.select("article_id", F.lit(True).alias("known_article"))
     return (
-        sales.join(customers, "customer_id", "left")
-        .join(articles, "article_id", "left")
+        join_by_key(sales.join(customers, "customer_id", "left"), articles, "article_id", "left", frequent_keys(sales, "article_id"))
         .withColumn("known_customer", F.coalesce("known_customer", F.lit(False)))
         .withColumn("known_article", F.coalesce("known_article", F.lit(False)))
     )
@@ -43,9 +44,8 @@ def with_key_flags(sales: DataFrame, dim_articles: DataFrame, dim_customers: Dat
 
 def keep_known(sales: DataFrame, dim_articles: DataFrame, dim_customers: DataFrame) -> DataFrame:
     """Sales whose customer and article are both stored keys (two semi-joins)."""
-    return sales.join(dim_customers.select("customer_id"), "customer_id", "left_semi").join(
-        dim_articles.select("article_id"), "article_id", "left_semi"
-    )
+    by_customers = sales.join(dim_customers.select("customer_id"), "customer_id", "left_semi")
+    return join_by_key(by_customers, dim_articles.select("article_id"), "article_id", "left_semi", frequent_keys(sales, "article_id"))
 
 
 def price_fits() -> Column:

@@ -12,7 +12,7 @@ it is.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -33,17 +33,20 @@ def number_rows(
     blocks: Sequence[tuple[Column, bool]],
     name: str = "row_number",
     start: int = 1,
+    keep: Callable[[DataFrame], DataFrame] = lambda rows: rows,
 ) -> DataFrame:
     """Add `name` = start, start+1, ... following the total order `order`.
 
     `blocks` are (expression, ascending) pairs forming a coarse prefix of the order:
     sorting by the block keys and then by `order` must give the same total order.
-    Every block must be small enough for one task to sort.
+    Block keys may not be null. Every block must be small enough for one task to sort. The rows are needed twice, for
+    their numbers and for the sizes of the blocks: `keep` may write them and read them back,
+    so that their source is read only once.
     """
     block_names = [f"_block_{i}" for i in range(len(blocks))]
     keyed = df.withColumns({n: e for n, (e, _) in zip(block_names, blocks)})
     within = Window.partitionBy(*block_names).orderBy(*order)
-    numbered = keyed.withColumn("_in_block", F.row_number().over(within))
+    numbered = keep(keyed.withColumn("_in_block", F.row_number().over(within)))
 
     sizes = numbered.groupBy(*block_names).agg(F.max("_in_block").alias("_size"))
     block_order = [

@@ -16,7 +16,9 @@ from loomstar.operators.dimensions import DATE_COLUMNS
 from loomstar.operators.fact import FACT_COLUMNS
 from loomstar.operators.history import customer_history
 from loomstar.plans import behaviour, reports, warehouse
+from loomstar.plans.recommendations import recommend
 from loomstar.plans.star import build_star, star_from_folder
+from loomstar.sources.sinks import CSV_OPTIONS, write_report_csv
 from loomstar.sources.store import new_run_folder
 from loomstar.sources.tables import (
     ARTICLE_COLUMNS,
@@ -76,8 +78,12 @@ def dim_date_build(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def fact_sales_load(spark: SparkSession, folder: str) -> DataFrame:
-    """The sales fact with gapless sale_id in line order."""
-    return star_from_folder(spark, folder).fact.select(*FACT_COLUMNS)
+    """Write the sales fact, by month with gapless sale_id in line order, and the sales quarantine."""
+    star = star_from_folder(spark, folder)
+    store = warehouse.WarehouseStore(spark, new_run_folder(spark, "fact_sales"))
+    load = store.new_load_id("build")
+    warehouse.store_sales(store, load, star.typed_sales, star.dim_articles, star.dim_customers)
+    return store.read("fact_sales", [load]).select(*FACT_COLUMNS)
 
 
 def sales_enriched(spark: SparkSession, folder: str) -> DataFrame:
@@ -90,29 +96,37 @@ def sales_enriched(spark: SparkSession, folder: str) -> DataFrame:
 # --- reports --------------------------------------------------------------------
 
 
+def _report_file(report: DataFrame) -> DataFrame:
+    """Write a report as one delimited file with a header, in its order, and read it back."""
+    spark = report.sparkSession
+    path = new_run_folder(spark, "report")
+    write_report_csv(report, path)
+    return spark.read.schema(report.schema).options(**CSV_OPTIONS).csv(path)
+
+
 def category_price_by_year(spark: SparkSession, folder: str) -> DataFrame:
     """Mean unit price, sales count and revenue per index group per year."""
-    return reports.category_price_by_year(star_from_folder(spark, folder).warehouse())
+    return _report_file(reports.category_price_by_year(star_from_folder(spark, folder).article_reports()))
 
 
 def top_articles(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 best-selling articles by units."""
-    return reports.top_articles(star_from_folder(spark, folder).warehouse())
+    return _report_file(reports.top_articles(star_from_folder(spark, folder).article_reports()))
 
 
 def monthly_trend(spark: SparkSession, folder: str) -> DataFrame:
     """Sales, buyers, revenue and mean price per month with sales."""
-    return reports.monthly_trend(star_from_folder(spark, folder).warehouse())
+    return _report_file(reports.monthly_trend(star_from_folder(spark, folder).warehouse()))
 
 
 def customer_segments(spark: SparkSession, folder: str) -> DataFrame:
     """Buyers, units, revenue and mean spend per age band and club status."""
-    return reports.customer_segments(star_from_folder(spark, folder).warehouse())
+    return _report_file(reports.customer_segments(star_from_folder(spark, folder).warehouse()))
 
 
 def channel_by_department(spark: SparkSession, folder: str) -> DataFrame:
     """Sales, revenue and mean price per department and channel."""
-    return reports.channel_by_department(star_from_folder(spark, folder).warehouse())
+    return _report_file(reports.channel_by_department(star_from_folder(spark, folder).article_reports()))
 
 
 def customer_lifetime_summary(spark: SparkSession, folder: str) -> DataFrame:
@@ -123,7 +137,7 @@ def customer_lifetime_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 def customer_loyalty(spark: SparkSession, folder: str) -> DataFrame:
     """Per segment: buyers, mean units and value, repeat and loyal buyers."""
-    return reports.customer_loyalty(star_from_folder(spark, folder).warehouse())
+    return _report_file(reports.customer_loyalty(star_from_folder(spark, folder).warehouse()))
 
 
 def customer_loyalty_for_year(spark: SparkSession, folder: str, year: int = 2020) -> DataFrame:
@@ -159,6 +173,14 @@ def bought_together(spark: SparkSession, folder: str) -> DataFrame:
     return behaviour.bought_together(star_from_folder(spark, folder).warehouse())
 
 
+def customer_recommendations(spark: SparkSession, folder: str) -> DataFrame:
+    """For every buyer, the twelve articles they are most likely to buy next."""
+    sales = star_from_folder(spark, folder).report_fact.select("customer_id", "article_id", "transaction_date")
+    path = new_run_folder(spark, "purchases")
+    sales.write.parquet(path)
+    return recommend(spark.read.parquet(path))
+
+
 def customer_history_build(spark: SparkSession, folder: str) -> DataFrame:
     """Write the customer dimension with all its versions over time, and read it back."""
     customers = build_star(None, raw_customers(spark, folder), None).dim_customers
@@ -249,24 +271,35 @@ def _deliveries(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame,
     )
 
 
+def _appended(spark: SparkSession, table: str, dimension: DataFrame, delivered: DataFrame, add, columns) -> DataFrame:
+    """Store a dimension, append the delivered rows with new keys to the stored table, and read it."""
+    path = f"{new_run_folder(spark, table)}/{table}"
+    stored = dimension.select(*columns, F.lit(None).cast("long").alias("batch_id"))
+    stored.write.parquet(path)
+    table = spark.read.schema(stored.schema).parquet(path)
+    add(table, delivered).select(*columns, "batch_id").write.mode("append").parquet(path)
+    return spark.read.schema(stored.schema).parquet(path)
+
+
 def append_new_articles(spark: SparkSession, folder: str) -> DataFrame:
-    """The article dimension plus delivered articles with new keys."""
-    known = dim_articles_load(spark, folder)
-    added = deliveries.added_articles(known, raw_articles(spark, folder, "article_updates"))
-    return deliveries.appended_dimension(known, added, ARTICLE_COLUMNS)
+    """The stored article dimension with delivered articles of new keys appended to it."""
+    known = build_star(raw_articles(spark, folder), None, None).dim_articles
+    updates = raw_articles(spark, folder, "article_updates")
+    return _appended(spark, "dim_articles", known, updates, deliveries.added_articles, ARTICLE_COLUMNS)
 
 
 def append_new_customers(spark: SparkSession, folder: str) -> DataFrame:
-    """The customer dimension plus delivered customers with new keys."""
-    known = dim_customers_load(spark, folder)
-    added = deliveries.added_customers(known, raw_customers(spark, folder, "customer_updates"))
-    return deliveries.appended_dimension(known, added, CUSTOMER_CLEAN_COLUMNS)
+    """The stored customer dimension with delivered customers of new keys appended to it."""
+    known = build_star(None, raw_customers(spark, folder), None).dim_customers
+    updates = raw_customers(spark, folder, "customer_updates")
+    return _appended(spark, "dim_customers", known, updates, deliveries.added_customers, CUSTOMER_CLEAN_COLUMNS)
 
 
 def prepend_new_transactions(spark: SparkSession, folder: str) -> DataFrame:
     """Delivered sales in front of the history, newest delivery first."""
     sales = raw_transactions(spark, folder, "transaction_batches")
-    return deliveries.prepend_transactions(raw_transactions(spark, folder), sales)
+    keep = lambda rows: _written(spark, numbered_sales=rows)
+    return deliveries.prepend_transactions(raw_transactions(spark, folder), sales, keep=keep)
 
 
 def orphan_resolution(spark: SparkSession, folder: str) -> DataFrame:
@@ -336,10 +369,34 @@ def reports_export(spark: SparkSession, folder: str) -> DataFrame:
 
 def _incremental(spark: SparkSession, folder: str) -> warehouse.WarehouseStore:
     built = _built(spark, folder)
-    warehouse.apply_deliveries(built.store, *_deliveries(spark, folder))
+    warehouse.apply_pending(built.store, *_deliveries(spark, folder))
     return built.store
 
 
+def warehouse_scheduled_run(
+    spark: SparkSession, folder: str, location: str | None = None, report_location: str | None = None
+) -> DataFrame:
+    """Bring the warehouse kept at `location` and its reports up to date; rows before and after.
+
+    Without a location the run is a first one, in a new folder of the workspace.
+    """
+    location = location or new_run_folder(spark, "warehouse")
+    store = warehouse.WarehouseStore(spark, location)
+    return warehouse.scheduled_run(
+        store, star_from_folder(spark, folder), _deliveries(spark, folder), report_location or f"{location}/reports"
+    )
+
+
+def quarantine_retry(spark: SparkSession, folder: str) -> DataFrame:
+    """Quarantined sales loaded once deliveries have brought the customer or article they lacked."""
+    return warehouse.retry_quarantine(_incremental(spark, folder))
+
+
+def quarantine_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Per build or delivery and source table: lines set aside, by reason."""
+    return warehouse.quarantine_summary(_incremental(spark, folder))
+
+
 def incremental_fact_append(spark: SparkSession, folder: str) -> DataFrame:
     """Deliveries applied once, in arrival order, to the stored warehouse; appended sales."""
     return warehouse.appended_sales(_incremental(spark, folder))

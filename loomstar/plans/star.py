@@ -24,6 +24,7 @@ from loomstar.operators.cleaning import (
 from loomstar.operators.dimensions import build_dim_articles, build_dim_customers, build_dim_date
 from loomstar.operators.fact import build_fact, keep_known
 from loomstar.operators.ordering import DEFAULT_BLOCK_ROWS
+from loomstar.operators.skew import frequent_keys, join_by_key
 from loomstar.sources.tables import raw_articles, raw_customers, raw_transactions
 
 
@@ -125,6 +126,14 @@ class Star:
         """Fact rows without the sale_id pass, for plans that never read it."""
         return build_fact(self.known_sales, number=False)[0]
 
+    def article_reports(self) -> Warehouse:
+        """The tables for reports that join sales to articles after adding them up by article.
+
+        That join drops the sales of unknown articles, so only customers are looked up for each sale.
+        """
+        sales = self.clean_sales.join(self.dim_customers.select("customer_id"), "customer_id", "left_semi")
+        return Warehouse(self.dim_articles, self.dim_customers, self.dim_date, build_fact(sales, number=False)[0])
+
     def warehouse(self, numbered: bool = False) -> Warehouse:
         """The four tables; with numbered=False the fact skips the sale_id pass."""
         fact = self.fact if numbered else self.report_fact
@@ -157,7 +166,7 @@ def sales_enriched(wh: Warehouse) -> DataFrame:
     The day's attributes are the date dimension's (a pure function of the day, and
     every fact day is in the dimension), so they are computed in place rather than
     joined. The two entity joins are equi-joins on unique dimension keys; adaptive
-    execution broadcasts a small dimension and splits a skewed article key.
+    execution broadcasts a small dimension, and a best-selling article is dealt to several tasks.
     """
     fact = wh.fact
     if "sale_id" not in fact.columns:
@@ -178,7 +187,8 @@ def sales_enriched(wh: Warehouse) -> DataFrame:
     customers = wh.dim_customers.select(
         "customer_id", "age", "age_group", "club_member_status", "fashion_news_frequency"
     )
-    joined = fact.join(articles, "article_id", "inner").join(customers, "customer_id", "inner")
+    by_article = join_by_key(fact, articles, "article_id", "inner", frequent_keys(fact, "article_id"))
+    joined = by_article.join(customers, "customer_id", "inner")
     return joined.select(
         "sale_id",
         "transaction_date",

@@ -8,6 +8,7 @@ quarantine all read that table instead of re-running cleaning and key lookups.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -19,22 +20,55 @@ from loomstar.operators.checks import (
     stored_key_violations,
     with_reject_reason,
 )
-from loomstar.operators.cleaning import CUSTOMER_CLEAN_COLUMNS
-from loomstar.operators.deliveries import added_articles, added_customers, one_copy
+from loomstar.operators.cleaning import CUSTOMER_CLEAN_COLUMNS, typed_transactions
+from loomstar.operators.deliveries import (
+    added_articles,
+    added_customers,
+    one_copy,
+    rejected_articles,
+    rejected_customers,
+)
 from loomstar.operators.dimensions import DATE_COLUMNS, date_rows
-from loomstar.operators.fact import FACT_COLUMNS, sale_month, stored_price
+from loomstar.operators.fact import FACT_COLUMNS, price_fits, sale_month, stored_price, with_key_flags
 from loomstar.operators.increments import apply_sales
-from loomstar.operators.ordering import number_rows, position_block
+from loomstar.operators.ordering import DEFAULT_BLOCK_ROWS, number_rows, position_block
 from loomstar.plans import reports
-from loomstar.plans.star import Star
-from loomstar.sources.sinks import write_report_csv
-from loomstar.sources.tables import ARTICLE_COLUMNS
+from loomstar.plans.star import Star, build_star, sales_enriched
+from loomstar.sources.csv_files import read_csv_source
+from loomstar.sources.sinks import ReportFolder
+from loomstar.sources.tables import (
+    ARTICLE_COLUMNS,
+    ARTICLE_REQUIRED,
+    CUSTOMER_COLUMNS,
+    CUSTOMER_REQUIRED,
+    TRANSACTION_COLUMNS,
+    TRANSACTION_REQUIRED,
+    conform,
+)
 from loomstar.sources.warehouse_store import WarehouseStore
 
 HEAD_SAMPLE_ROWS = 50_000
 STAGE_SCHEMA = "table_name string, stage string, row_count bigint"
+FILE_LINES = 1 << 22
+"""Source lines whose sales of one month share a file; about 100 MB."""
 EXPORT_SCHEMA = "report_name string, row_count bigint"
 
+STAGED_COLUMNS = (
+    "line_no",
+    "transaction_date",
+    "customer_id",
+    "article_id",
+    "price",
+    "sales_channel",
+    "source_file",
+    "price_rounded",
+    "reason",
+    "src_t_dat",
+    "src_customer_id",
+    "src_article_id",
+    "src_price",
+    "src_sales_channel_rcd",
+)
 CLEAN_REASONS = ("bad_date", "missing_customer", "missing_article", "bad_price")
 ORPHAN_REASONS = ("unknown_customer", "unknown_article")
 
@@ -67,13 +101,62 @@ def build_dimensions(spark: SparkSession, star: Star, root: str) -> WarehouseSto
     load = store.new_load_id("build")
     no_batch = F.lit(None).cast("long").alias("batch_id")
     store.write("dim_articles", star.dim_articles.select("*", no_batch), load)
-    store.write("quarantine_articles", star.article_rejects, load)
+    store.write("quarantine_articles", star.article_rejects.select(*ARTICLE_COLUMNS, no_batch, "line_no", "reason"), load)
     store.write("dim_customers", star.dim_customers.select("*", no_batch), load)
-    store.write("quarantine_customers", star.customer_rejects, load)
+    store.write("quarantine_customers", star.customer_rejects.select(*CUSTOMER_CLEAN_COLUMNS, no_batch, "line_no", "reason"), load)
     store.commit(load, "build")
     return store
 
 
+def in_files(fact: DataFrame) -> DataFrame:
+    """Sales dealt so that each month has one file for every FILE_LINES source lines, whatever the number of tasks."""
+    return fact.repartition("sale_month", F.floor(F.col("line_no") / FILE_LINES))
+
+
+def store_sales(
+    store: WarehouseStore,
+    load: str,
+    typed_sales: DataFrame,
+    dim_articles: DataFrame,
+    dim_customers: DataFrame,
+    block_rows: int = DEFAULT_BLOCK_ROWS,
+) -> tuple[DataFrame, dict[str, int]]:
+    """Write the fact and the sales quarantine of one build; return the staged lines and their counts.
+
+    The typed lines, their reject reasons and their places among the stored lines of a block are
+    staged in one pass over the source; everything else reads the staged table.
+    """
+    reason = F.col("reason")
+    seen = Observation("sales")
+
+    def stage(lines: DataFrame) -> DataFrame:
+        path = f"{store.root}/_staging/{load}/sales"
+        lines.observe(
+            seen,
+            F.count(F.lit(1)).alias("rows"),
+            F.count_if(reason.isin(*CLEAN_REASONS)).alias("unclean"),
+            F.count_if(reason.isin(*ORPHAN_REASONS)).alias("orphan"),
+            F.count_if(reason == F.lit("price_out_of_range")).alias("overflow"),
+            F.count_if(reason.isNull()).alias("stored"),
+        ).write.parquet(path)
+        return store.spark.read.parquet(path)
+
+    # Stored lines come first and rejected ones last, so the numbers of the stored lines have no gaps.
+    staged = number_rows(
+        with_reject_reason(typed_sales, dim_articles, dim_customers).select(*STAGED_COLUMNS),
+        order=[F.col("line_no").asc()],
+        blocks=[(reason.isNotNull(), True), (position_block("line_no", block_rows), True)],
+        name="sale_id",
+        keep=stage,
+    )
+    fact = staged.where(reason.isNull()).withColumn("price", stored_price())
+    no_batch, no_arrival = F.lit(None).cast("long").alias("batch_id"), F.lit(None).cast("timestamp").alias("arrived_at")
+    fact = fact.select(*FACT_COLUMNS, "line_no", no_batch, sale_month().alias("sale_month"))
+    store.write("fact_sales", in_files(fact), load, partition_by=("sale_month",))
+    store.write("quarantine_sales", raw_reject_rows(staged).select(no_batch, no_arrival, *SALES_REJECT_COLUMNS), load)
+    return staged, seen.get
+
+
 def build_warehouse(spark: SparkSession, star: Star, root: str) -> BuildResult:
     """Build and publish the four tables of `star` under `root`; return stage counts.
 
@@ -85,9 +168,9 @@ def build_warehouse(spark: SparkSession, star: Star, root: str) -> BuildResult:
     no_batch = F.lit(None).cast("long").alias("batch_id")
 
     dim_a_rows, seen_dim_a = _counted(star.dim_articles.select("*", no_batch), "dim_articles")
-    rej_a, seen_rej_a = _counted(star.article_rejects, "quarantine_articles")
+    rej_a, seen_rej_a = _counted(star.article_rejects.select(*ARTICLE_COLUMNS, no_batch, "line_no", "reason"), "quarantine_articles")
     dim_c_rows, seen_dim_c = _counted(star.dim_customers.select("*", no_batch), "dim_customers")
-    rej_c, seen_rej_c = _counted(star.customer_rejects, "quarantine_customers")
+    rej_c, seen_rej_c = _counted(star.customer_rejects.select(*CUSTOMER_CLEAN_COLUMNS, no_batch, "line_no", "reason"), "quarantine_customers")
     store.write("dim_articles", dim_a_rows, load)
     store.write("quarantine_articles", rej_a, load)
     store.write("dim_customers", dim_c_rows, load)
@@ -98,47 +181,8 @@ def build_warehouse(spark: SparkSession, star: Star, root: str) -> BuildResult:
         if stored_key_violations(dim, key).limit(1).count():
             raise ConstraintViolation(f"{key} would not be a key of its dimension")
 
-    # Typed sales with their reject reason against the stored dimensions, once.
-    staged_path = f"{root}/_staging/{load}/sales"
-    staged_cols = (
-        "line_no",
-        "transaction_date",
-        "customer_id",
-        "article_id",
-        "price",
-        "sales_channel",
-        "source_file",
-        "price_rounded",
-        "reason",
-        "src_t_dat",
-        "src_customer_id",
-        "src_article_id",
-        "src_price",
-        "src_sales_channel_rcd",
-    )
+    staged, sales = store_sales(store, load, star.typed_sales, dim_a, dim_c, star.block_rows)
     reason = F.col("reason")
-    typed, seen_sales = _counted(
-        with_reject_reason(star.typed_sales, dim_a, dim_c).select(*staged_cols),
-        "sales",
-        F.count_if(reason.isin(*CLEAN_REASONS)).alias("unclean"),
-        F.count_if(reason.isin(*ORPHAN_REASONS)).alias("orphan"),
-        F.count_if(reason == F.lit("price_out_of_range")).alias("overflow"),
-        F.count_if(reason.isNull()).alias("stored"),
-    )
-    typed.write.parquet(staged_path)
-    staged = spark.read.parquet(staged_path)
-    sales = seen_sales.get
-
-    kept = staged.where(reason.isNull()).withColumn("price", stored_price())
-    fact = number_rows(
-        kept,
-        order=[F.col("line_no").asc()],
-        blocks=[(position_block("line_no", star.block_rows), True)],
-        name="sale_id",
-    ).select(*FACT_COLUMNS, "line_no", no_batch, sale_month().alias("sale_month"))
-    store.write("fact_sales", fact, load, partition_by=("sale_month",))
-    rejects = raw_reject_rows(staged).select(no_batch, *SALES_REJECT_COLUMNS)
-    store.write("quarantine_sales", rejects, load)
 
     # Every cleaned line's day counts, including lines later rejected for keys or price.
     days = staged.where(~F.coalesce(reason.isin(*CLEAN_REASONS), F.lit(False)))
@@ -165,21 +209,93 @@ def build_warehouse(spark: SparkSession, star: Star, root: str) -> BuildResult:
     return BuildResult(store, load, spark.createDataFrame(rows, STAGE_SCHEMA))
 
 
-def write_reports(store: WarehouseStore, folder: str | None = None) -> DataFrame:
-    """Write the six reports of the published warehouse, one CSV folder each.
+def write_reports(store: WarehouseStore, location: str | None = None) -> DataFrame:
+    """Write the six reports of the published warehouse, in place of the former ones at `location`."""
+    counts = _replace_reports(store, ReportFolder(store.spark, location or f"{store.root}/reports"))
+    return store.spark.createDataFrame(list(counts.items()), EXPORT_SCHEMA)
 
-    Each export writes under a new folder (named after the published load and the
-    export), which replaces the previous output for readers without deleting it.
-    """
+
+def _replace_reports(store: WarehouseStore, folder: ReportFolder) -> dict[str, int]:
     state = store.state()
-    wh = store.current(state)
-    out = folder or f"{store.root}/reports/{state.loads[-1]}/{store.new_load_id('export')}"
-    counts = []
-    for name, report in reports.all_reports(wh).items():
-        seen = Observation(name)
-        write_report_csv(report.observe(seen, F.count(F.lit(1)).alias("rows")), f"{out}/{name}")
-        counts.append((name, seen.get["rows"]))
-    return store.spark.createDataFrame(counts, EXPORT_SCHEMA)
+    return folder.replace(reports.all_reports(store.current(state)), state.loads[-1])
+
+
+def build_from_files(
+    spark: SparkSession,
+    articles: str,
+    customers: str,
+    sales: str,
+    root: str,
+    channel_column: str = "sales_channel_rcd",
+    multi_line: bool = True,
+) -> WarehouseStore:
+    """Build and store the warehouse and its reports from delimited text files.
+
+    Each source is a file or a folder of files, read in name order; they may lie in different
+    places. `channel_column` names the sales column with the channel. With `multi_line` values
+    may hold line breaks, and each file is read by one task; without it large files are split.
+    Stops before anything is stored if a required column is absent.
+    """
+    sold = read_csv_source(spark, sales, multi_line)
+    channel = channel_column.strip().lower()
+    if channel in sold.columns and channel != "sales_channel_rcd":
+        sold = sold.drop("sales_channel_rcd").withColumnRenamed(channel, "sales_channel_rcd")
+    star = build_star(
+        conform(read_csv_source(spark, articles, multi_line), ARTICLE_COLUMNS, ARTICLE_REQUIRED, "articles"),
+        conform(read_csv_source(spark, customers, multi_line), CUSTOMER_COLUMNS, CUSTOMER_REQUIRED, "customers"),
+        conform(sold, TRANSACTION_COLUMNS, TRANSACTION_REQUIRED, "sales"),
+    )
+    store = build_warehouse(spark, star, root).store
+    write_reports(store)
+    return store
+
+
+def scheduled_run(
+    store: WarehouseStore, star: Star, deliveries: Sequence[DataFrame], report_location: str, view: str = "sales_enriched"
+) -> DataFrame:
+    """Bring a lasting warehouse and its reports up to date.
+
+    Builds the warehouse of `star` only if none is stored, applies the deliveries (articles,
+    customers, sales) not yet applied, and replaces the reports if they are older than the
+    tables. The enriched sales can then be queried as `view`. Returns the rows of each table and
+    report before and after, where a first run counts from its build. A run that dies can be
+    repeated; without new deliveries a run changes nothing.
+    """
+    folder = ReportFolder(store.spark, report_location)
+    if store.state().build is None:
+        build_warehouse(store.spark, star, store.root)
+        _replace_reports(store, folder)
+
+    def sizes() -> dict[str, int]:
+        loads = store.state().loads
+        tables = {t: store.read(t, loads).count() for t in ("dim_articles", "dim_customers", "dim_date", "fact_sales")}
+        return tables | folder.exported()[2]
+
+    before = sizes()
+    apply_pending(store, *deliveries)
+    if folder.exported()[1] != store.state().loads[-1]:
+        _replace_reports(store, folder)
+    after = sizes()
+    sales_enriched(store.current()).createOrReplaceTempView(view)
+    rows = [(name, before.get(name), n) for name, n in after.items()]
+    return store.spark.createDataFrame(rows, "object_name string, rows_before bigint, rows_after bigint")
+
+
+def apply_pending(
+    store: WarehouseStore, article_updates: DataFrame, customer_updates: DataFrame, transaction_batches: DataFrame
+) -> str | None:
+    """Apply the deliveries that the warehouse has not recorded as applied; reads no earlier sales.
+
+    Returns the id of the load, or None if nothing is pending. Every delivery must be complete:
+    lines that come later under the same batch_id are taken for copies.
+    """
+    applied = store.spark.createDataFrame([(b,) for b in store.state().applied_batches], "batch_id bigint")
+    tables = [t.join(applied, "batch_id", "left_anti") for t in (article_updates, customer_updates, transaction_batches)]
+    ids = tables[0].select("batch_id")
+    for table in tables[1:]:
+        ids = ids.union(table.select("batch_id"))
+    pending = [r.batch_id for r in ids.distinct().collect()]
+    return apply_deliveries(store, *tables, whole=pending) if pending else None
 
 
 def apply_deliveries(
@@ -187,10 +303,12 @@ def apply_deliveries(
     article_updates: DataFrame,
     customer_updates: DataFrame,
     transaction_batches: DataFrame | None,
+    whole: Sequence[int] = (),
 ) -> str | None:
     """Apply every delivered line not yet applied to the published warehouse.
 
-    With `transaction_batches` None only the dimension rows are applied.
+    With `transaction_batches` None only the dimension rows are applied. `whole` lists the
+    deliveries if all of them are new and complete; no earlier lines are then looked up.
 
     New dimension keys are added (first delivered row per key, in arrival order),
     then every delivered sale not yet stored or quarantined is judged against the
@@ -209,6 +327,13 @@ def apply_deliveries(
     new_c = added_customers(wh.dim_customers, customer_updates)
     store.write("dim_articles", new_a.select(*ARTICLE_COLUMNS, "batch_id"), load)
     store.write("dim_customers", new_c.select(*CUSTOMER_CLEAN_COLUMNS, "batch_id"), load)
+    for table, columns, rejects in (
+        ("quarantine_articles", ARTICLE_COLUMNS, rejected_articles(article_updates)),
+        ("quarantine_customers", CUSTOMER_CLEAN_COLUMNS, rejected_customers(customer_updates)),
+    ):
+        known = store.read(table, increments).select("batch_id", "line_no")
+        new = rejects.select(*columns, "batch_id", "line_no", "reason")
+        store.write(table, new if whole else new.join(known, ["batch_id", "line_no"], "left_anti"), load)
 
     # Read the added rows back (cutting their lineage) and give each key, also those
     # of earlier loads, the position of the delivery that added it. A key whose delivery
@@ -222,9 +347,9 @@ def apply_deliveries(
     added = [*increments, load]
     added_a = store.read("dim_articles", added).join(positions, "batch_id", "left").withColumn("added_at", at)
     added_c = store.read("dim_customers", added).join(positions, "batch_id", "left").withColumn("added_at", at)
-    touched = store.read("dim_articles", [load]).select("batch_id").unionByName(
-        store.read("dim_customers", [load]).select("batch_id")
-    )
+    touched = store.read("dim_articles", [load]).select("batch_id")
+    for table in ("dim_customers", "quarantine_articles", "quarantine_customers"):
+        touched = touched.union(store.read(table, [load]).select("batch_id"))
     if transaction_batches is None:
         return _commit_if_any(store, state, load, touched, appended=0)
 
@@ -232,7 +357,9 @@ def apply_deliveries(
         store.read("fact_sales", increments).select("batch_id", "line_no")
         .unionByName(store.read("quarantine_sales", increments).select("batch_id", "line_no"))
     )
-    sales = one_copy(transaction_batches).join(done, ["batch_id", "line_no"], "left_anti")
+    sales = one_copy(transaction_batches)
+    if not whole:
+        sales = sales.join(done, ["batch_id", "line_no"], "left_anti")
     inc = apply_sales(
         store.read("dim_articles", [state.build]),
         store.read("dim_customers", [state.build]),
@@ -242,13 +369,15 @@ def apply_deliveries(
         sales,
         first_sale_id=state.max_sale_id + 1,
     )
-    store.write("fact_sales", inc.fact_rows, load, partition_by=("sale_month",))
-    store.write("quarantine_sales", inc.rejects.select("batch_id", *SALES_REJECT_COLUMNS), load)
+    store.write("fact_sales", in_files(inc.fact_rows), load, partition_by=("sale_month",))
+    store.write("quarantine_sales", inc.rejects.select("batch_id", "arrived_at", *SALES_REJECT_COLUMNS), load)
     store.write("dim_date", inc.new_dates.select(*DATE_COLUMNS), load)
 
-    touched = touched.unionByName(store.read("fact_sales", [load]).select("batch_id")).unionByName(
-        store.read("quarantine_sales", [load]).select("batch_id")
-    )
+    if whole:
+        touched = store.spark.createDataFrame([(b,) for b in whole], "batch_id bigint")
+    else:
+        for table in ("fact_sales", "quarantine_sales"):
+            touched = touched.union(store.read(table, [load]).select("batch_id"))
     return _commit_if_any(store, state, load, touched, appended=store.read("fact_sales", [load]).count())
 
 
@@ -267,6 +396,56 @@ def _commit_if_any(store: WarehouseStore, state, load: str, touched: DataFrame,
     return load
 
 
+def retry_quarantine(store: WarehouseStore) -> DataFrame:
+    """Load quarantined sales whose missing customer or article has been stored since.
+
+    They are appended to the fact with the next sale_ids, history first, then deliveries in
+    arrival order, and leave the quarantine in the same step. Returns them with batch_id and
+    line_no. All other lines stay set aside.
+    """
+    state = store.state()
+    wh = store.current(state)
+    orphans = store.quarantined_sales(state).where(F.col("reason").isin(*ORPHAN_REASONS)).drop("reason")
+    flagged = with_key_flags(typed_transactions(orphans), wh.dim_articles, wh.dim_customers)
+    ready = flagged.where(F.col("known_customer") & F.col("known_article") & price_fits())
+    numbered = number_rows(
+        ready.withColumn("price", stored_price()),
+        order=[F.col("line_no").asc()],
+        blocks=[
+            (F.col("batch_id").isNotNull(), True),
+            (F.coalesce(F.unix_micros("arrived_at"), F.lit(0)), True),
+            (F.coalesce("batch_id", F.lit(0)), True),
+            (position_block("line_no"), True),
+        ],
+        name="sale_id",
+        start=state.max_sale_id + 1,
+    )
+    load = store.new_load_id("retry")
+    fact = numbered.select(*FACT_COLUMNS, "batch_id", "line_no", sale_month().alias("sale_month"))
+    store.write("fact_sales", in_files(fact), load, partition_by=("sale_month",))
+    loaded = store.read("fact_sales", [load])
+    count = loaded.count()
+    if count:
+        store.commit(load, "retry", parent=state.build, max_sale_id=state.max_sale_id + count)
+    return loaded.select(*FACT_COLUMNS, "batch_id", "line_no")
+
+
+def quarantine_summary(store: WarehouseStore) -> DataFrame:
+    """Lines set aside by the build (batch_id null) and each delivery, by source table and reason."""
+    state = store.state()
+    parts = [
+        store.read(f"quarantine_{table}", state.loads).select(
+            "batch_id",
+            F.lit(table).alias("table_name"),
+            F.when(F.col("reason") == "null_key", "missing_key").otherwise("too_long").alias("reason"),
+        )
+        for table in ("articles", "customers")
+    ]
+    sales = store.quarantined_sales(state).select("batch_id", F.lit("transactions").alias("table_name"), "reason")
+    every = parts[0].unionByName(parts[1]).unionByName(sales)
+    return every.groupBy("batch_id", "table_name", "reason").agg(F.count(F.lit(1)).alias("line_count"))
+
+
 def appended_sales(store: WarehouseStore) -> DataFrame:
     """Every sale appended by deliveries to the published build."""
     state = store.state()

@@ -9,15 +9,17 @@ head-sample jobs see the file's own order even when Spark reads it in parallel.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from loomstar.operators.ordering import number_rows
+from loomstar.sources.store import new_run_folder
 
 
 def read_csv_source(spark: SparkSession, path: str, multi_line: bool = False, sep: str = ",") -> DataFrame:
     """Read CSV text files under `path` as string columns plus `line_no`.
 
+    Column names are lower-cased and trimmed. All files need the same header.
+
     Use multi_line for files with quoted line breaks (such as free-text product
     descriptions); it makes each file one split, so leave it off for large
     single-line files, which then split and read in parallel.
@@ -34,16 +36,16 @@ def read_csv_source(spark: SparkSession, path: str, multi_line: bool = False, se
         .option("mode", "PERMISSIVE")
         .csv(path)
     )
-    positioned = df.select(
-        "*",
-        F.col("_metadata.file_path").alias("_file"),
-        F.col("_metadata.file_block_start").alias("_block"),
-        F.monotonically_increasing_id().alias("_pos"),
-    )
-    numbered = number_rows(
-        positioned,
-        order=[F.col("_pos").asc()],
-        blocks=[(F.col("_file"), True), (F.col("_block"), True)],
-        name="line_no",
-    )
-    return numbered.drop("_file", "_block", "_pos")
+    # The text is parsed once: lines land in the workspace with the split they come from and a
+    # number that rises by one within it. The sizes of the splits before it give the rest.
+    names = [c.strip().lower() for c in df.columns]
+    place = [F.col("_metadata.file_path"), F.col("_metadata.file_block_start"), F.monotonically_increasing_id()]
+    landed = df.select("*", *place).toDF(*names, "_file", "_block", "_place")
+    path = new_run_folder(spark, "csv_lines")
+    landed.write.parquet(path)
+    lines = spark.read.schema(landed.schema).parquet(path)
+    splits = lines.groupBy("_file", "_block").agg(F.count(F.lit(1)).alias("_lines"), F.min("_place").alias("_first"))
+    before = Window.orderBy("_file", "_block").rowsBetween(Window.unboundedPreceding, -1)
+    starts = splits.withColumn("_before", F.coalesce(F.sum("_lines").over(before), F.lit(0)))
+    line_no = F.col("_place") - F.col("_first") + F.col("_before") + 1
+    return lines.join(starts, ["_file", "_block"]).select(*names, line_no.alias("line_no"))

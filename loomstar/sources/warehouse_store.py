@@ -59,11 +59,17 @@ TABLE_SCHEMAS = {
         "batch_id bigint, sale_month string, load_id string"
     ),
     "quarantine_sales": (
-        "batch_id bigint, line_no bigint, t_dat string, customer_id string, article_id string, "
+        "batch_id bigint, arrived_at timestamp, line_no bigint, t_dat string, customer_id string, article_id string, "
         "price string, sales_channel_rcd string, reason string, load_id string"
     ),
 }
 
+# Dimension lines set aside keep their columns, with their place and the reason.
+for _name in ("articles", "customers"):
+    TABLE_SCHEMAS[f"quarantine_{_name}"] = TABLE_SCHEMAS[f"dim_{_name}"].replace(
+        "load_id string", "line_no bigint, reason string, load_id string"
+    )
+
 
 @dataclass(frozen=True)
 class LoadState:
@@ -73,6 +79,8 @@ class LoadState:
     increments: tuple[str, ...]
     applied_batches: frozenset[int]
     max_sale_id: int
+    retries: tuple[str, ...] = ()
+    """Those of the increments that loaded sales out of the quarantine."""
 
     @property
     def loads(self) -> list[str]:
@@ -132,11 +140,12 @@ class WarehouseStore:
         if not builds:
             return LoadState(None, (), frozenset(), 0)
         build = builds[-1]
-        on_top = [r for r in rows if r.kind == "increment" and r.parent == build]
+        on_top = [r for r in rows if r.kind in ("increment", "retry") and r.parent == build]
         increments = tuple(sorted({r.load_id for r in on_top}))
         batches = frozenset(r.batch_id for r in on_top if r.batch_id is not None)
         current = [r.max_sale_id for r in rows if r.load_id == build or r.load_id in increments]
-        return LoadState(build, increments, batches, max(current or [0]))
+        retries = tuple(sorted({r.load_id for r in on_top if r.kind == "retry"}))
+        return LoadState(build, increments, batches, max(current or [0]), retries)
 
     def read(self, table: str, loads: Sequence[str]) -> DataFrame:
         """The committed rows of `table` for `loads` (partition-pruned)."""
@@ -149,6 +158,16 @@ class WarehouseStore:
             df = self.spark.createDataFrame([], TABLE_SCHEMAS[table])
         return df.where(F.col("load_id").isin(list(loads))).drop("load_id")
 
+    def quarantined_sales(self, state: LoadState | None = None) -> DataFrame:
+        """The sales lines that are set aside now: all that were, less those loaded since."""
+        state = state or self.state()
+        aside = self.read("quarantine_sales", state.loads)
+        if not state.retries:
+            return aside
+        loaded = self.read("fact_sales", state.retries).select(F.col("batch_id").alias("_batch"), F.col("line_no").alias("_line"))
+        same = F.col("batch_id").eqNullSafe(F.col("_batch")) & (F.col("line_no") == F.col("_line"))
+        return aside.join(loaded, same, "left_anti")
+
     def current(self, state: LoadState | None = None) -> Warehouse:
         """The four published tables (dimensions keep batch_id; fact keeps lineage)."""
         state = state or self.state()

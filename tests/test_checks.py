@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from loomstar.operators import checks
-from loomstar.operators.cleaning import clean_customers, typed_transactions
+from loomstar.operators.cleaning import clean_customers, clean_transactions, typed_transactions
 from loomstar.plans import queries as q
 from loomstar.sources.tables import (
     ARTICLE_COLUMNS,
@@ -37,6 +37,8 @@ def test_length_and_range_violations_are_found(spark):
             {"t_dat": "2020-01-01", "customer_id": "c", "article_id": "1", "price": "1000000", "sales_channel_rcd": "9999999999"},
             {"t_dat": "2020-01-01", "customer_id": "c", "article_id": "1", "price": "999999.99995"},
             {"t_dat": "2020-01-01", "customer_id": "c", "article_id": "1", "price": "999999.99994"},
+            {"t_dat": "2020-01-01", "customer_id": "k" * 90, "article_id": "7" * 21, "price": "-12345678.25", "sales_channel_rcd": "1e20"},
+            {"t_dat": "2020-01-01", "customer_id": "c", "article_id": "1", "price": "1e999"},
         ],
     )
     got = {
@@ -45,15 +47,31 @@ def test_length_and_range_violations_are_found(spark):
     }
     assert got == {
         ("articles", 1, "prod_name", "too_long", "x" * 256),
-        ("articles", 1, "department_no", "out_of_range", "3000000000.0"),
+        ("articles", 1, "department_no", "out_of_range", "3000000000"),
         ("articles", 2, "colour_group_code", "too_long", "c" * 11),
         ("customers", 1, "customer_id", "too_long", "k" * 81),
-        ("transactions", 1, "price", "out_of_range", "1000000.0"),
-        ("transactions", 1, "sales_channel", "out_of_range", "9999999999.0"),
+        ("transactions", 1, "price", "out_of_range", "1000000"),
+        ("transactions", 1, "sales_channel", "out_of_range", "9999999999"),
         ("transactions", 2, "price", "out_of_range", "999999.99995"),
+        ("transactions", 4, "customer_id", "too_long", "k" * 90),
+        ("transactions", 4, "article_id", "too_long", "7" * 21),
+        ("transactions", 4, "price", "out_of_range", "-12345678.25"),
+        ("transactions", 4, "sales_channel", "out_of_range", "1" + "0" * 20),
     }
 
 
+def test_infinite_numbers_count_as_missing(spark):
+    # Made-up rows with numbers too large for a double.
+    custs = clean_customers(_frame(spark, CUSTOMER_COLUMNS, [{"customer_id": "c", "age": "1e999", "fn": "-1e999"}])).first()
+    assert (custs.age, custs.fn, custs.age_group) == (None, None, "Unknown")
+    sale = {"t_dat": "2020-01-01", "customer_id": "c", "article_id": "1"}
+    sales = _frame(spark, TRANSACTION_COLUMNS, [{**sale, "price": "1e400"}, {**sale, "price": "1", "sales_channel_rcd": "1e400"}])
+    assert [(r.line_no, r.sales_channel) for r in clean_transactions(sales).collect()] == [(2, None)]
+    no_keys = spark.createDataFrame([], "article_id string, customer_id string")
+    rejects = checks.transaction_rejects(typed_transactions(sales), no_keys, no_keys)
+    assert {r.line_no: r.reason for r in rejects.collect()} == {1: "bad_price", 2: "unknown_customer"}
+
+
 def test_primary_key_problems(spark, odd):
     rows = q.primary_key_check(spark, odd).collect()
     for r in rows:

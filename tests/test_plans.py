@@ -6,6 +6,7 @@ import pytest
 
 from loomstar.operators import checks
 from loomstar.plans import queries as q
+from loomstar.plans import reports
 from loomstar.plans.star import star_from_folder
 
 
@@ -15,16 +16,24 @@ def sales_rejects(spark, folder):
     return checks.transaction_rejects(star.typed_sales, star.dim_articles, star.dim_customers)
 
 
+def fact_ids(spark, folder):
+    return star_from_folder(spark, folder).fact
+
+
+def every_report(name):
+    def job(spark, folder):
+        star = star_from_folder(spark, folder)
+        return getattr(reports, name)(star.warehouse())
+
+    job.__name__ = name
+    return job
+
+
 LAZY_JOBS = [
     q.clean_transactions,
-    q.fact_sales_load,
+    fact_ids,
+    *map(every_report, reports.REPORT_NAMES),
     q.sales_enriched,
-    q.category_price_by_year,
-    q.top_articles,
-    q.monthly_trend,
-    q.customer_segments,
-    q.channel_by_department,
-    q.customer_loyalty,
     sales_rejects,
     q.load_stage_counts,
     q.prepend_new_transactions,
@@ -42,7 +51,7 @@ def test_no_python_evaluation(spark, sf0001, job):
 
 
 def test_sale_id_window_is_partitioned(spark, sf0001):
-    plan = _plan(q.fact_sales_load(spark, sf0001))
+    plan = _plan(fact_ids(spark, sf0001))
     for line in plan.splitlines():
         if "Window [row_number()" in line:
             assert "_block_0" in line

@@ -8,7 +8,7 @@ import re
 
 from loomstar.plans import reports, warehouse
 from loomstar.plans.star import star_from_folder
-from loomstar.sources.sinks import write_report_csv
+from loomstar.sources.sinks import ReportFolder, write_report_csv
 
 
 def _lines(folder: str) -> list[str]:
@@ -26,7 +26,7 @@ def test_reports_written_with_header_order_and_plain_decimals(spark, sf0001, tmp
     wh = built.store.current()
     money = re.compile(r"^-?[0-9]+\.[0-9]{2}$")
     for name, report in reports.all_reports(wh).items():
-        lines = _lines(os.path.join(out, name))
+        lines = _lines(ReportFolder(spark, out).path(name))
         assert lines[0] == ",".join(report.columns)
         assert len(lines) - 1 == counts[name] == report.count()
         rows = report.collect()

@@ -7,6 +7,7 @@ import os
 import pytest
 
 from loomstar.plans import queries as q
+from loomstar.plans import reports
 from loomstar.plans.star import star_from_folder
 
 
@@ -26,3 +27,17 @@ def test_dimension_and_quarantine_are_written(spark, odd, kind):
 def test_rejected_sales_are_written(spark, odd):
     files = q.transaction_rejects(spark, odd).inputFiles()
     assert files and all("/quarantine_sales/" in f for f in files)
+
+
+def test_reports_are_files_with_a_header(spark, odd):
+    report = q.monthly_trend(spark, odd)
+    (file,) = report.inputFiles()
+    assert spark.read.text(file).first()[0] == ",".join(report.columns)
+    assert report.collect() == reports.monthly_trend(star_from_folder(spark, odd).warehouse()).collect()
+
+
+def test_new_keys_are_appended_to_the_stored_dimension(spark, odd):
+    table = q.append_new_customers(spark, odd)
+    assert len({os.path.dirname(f) for f in table.inputFiles()}) == 1
+    added = table.where("batch_id IS NOT NULL").count()
+    assert added > 0 and table.count() == star_from_folder(spark, odd).dim_customers.count() + added
