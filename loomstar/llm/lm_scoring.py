@@ -6,7 +6,8 @@ their losses per word says how much more a text resembles the target than the co
 
 The counts are exact and never in one place. Texts are taken in parts; each part sends its
 distinct n-grams to the shards they belong to, which add them up and answer with the
-counts in the whole corpus. A frequent n-gram is one entry per part.
+counts in the whole corpus. A frequent n-gram is one entry per part. N-grams travel as hashes
+that are just long enough for the corpus, sorted, as packed differences.
 """
 
 from __future__ import annotations
@@ -29,10 +30,25 @@ PART = 300_000
 """Words of a part, unless a single text has more."""
 SHARD = 1_000_000
 """Words of the corpus for each shard of the n-grams."""
+SPARE_BITS = 24
+"""Bits of a hash beyond those that number all n-grams: one in 16 million shares its hash with another."""
 START = np.int64(0x5BD1E995)
 """Stands twice before each text."""
 
 
+def _packed(values: np.ndarray) -> bytes:
+    """Whole numbers from 0 as compressed bytes: first all lowest bytes, then all next ones."""
+    planes = values.astype(np.uint64).view(np.uint8).reshape(-1, 8).T
+    return np.int64(len(values)).tobytes() + pa.compress(planes.tobytes(), codec="zstd", asbytes=True)
+
+
+def _loose(data: bytes) -> np.ndarray:
+    """The numbers that `_packed` took."""
+    size = int(np.frombuffer(data, np.int64, 1)[0])
+    planes = np.frombuffer(pa.decompress(data[8:], 8 * size, codec="zstd", asbytes=True), np.uint8)
+    return np.ascontiguousarray(planes.reshape(8, size).T).view(np.uint64).ravel()
+
+
 def _ngrams(words: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Hashes of the n-grams that end at each place, the text of each place, and which are words.
 
@@ -123,14 +139,18 @@ def _known_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_pydict({"word": np.frombuffer(known, np.int64)})
 
 
-def _sharded(grams: np.ndarray, shards: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Distinct n-grams ordered by shard, where each shard begins, and the place of each n-gram."""
-    known, place = np.unique(grams, return_inverse=True)
+def _sharded(grams: np.ndarray, shards: int, bits: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct n-grams ordered by shard, where each shard begins, and the place of each n-gram.
+
+    An n-gram is the first `bits` of its hash: the rest of a division by `shards` names its
+    shard, and the result its number there.
+    """
+    known, place = np.unique(grams >> np.uint64(64 - bits), return_inverse=True)
     shard = (known % np.uint64(shards)).astype(np.int64)
     order = np.argsort(shard, kind="stable")
     back = np.empty(len(order), np.int64)
     back[order] = np.arange(len(order))
-    return known[order], np.searchsorted(shard[order], np.arange(shards + 1)), back[place.reshape(grams.shape)]
+    return known[order] // np.uint64(shards), np.searchsorted(shard[order], np.arange(shards + 1)), back[place.reshape(grams.shape)]
 
 
 def score(documents: DataFrame, target: F.Column) -> DataFrame:
@@ -145,26 +165,34 @@ def score(documents: DataFrame, target: F.Column) -> DataFrame:
     n_chosen, n_words = parts.agg(F.sum("n_chosen"), F.sum("n_words")).first()
     totals = [n_chosen or 0, n_words or 0]
     shards = max(partitions(documents.sparkSession), -(-totals[1] // SHARD))
+    bits = min(64, SPARE_BITS + (3 * totals[1] + 1).bit_length())
 
     def send(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for _, row in batch.iterrows():
                 grams, owner, _, chosen = _unpacked(row)
-                known, begins, place = _sharded(grams, shards)
-                times = np.bincount(place.ravel(), minlength=len(known)).astype(np.int32)
-                learned = np.bincount(place[chosen[owner]].ravel(), minlength=len(known)).astype(np.int32)
-                cut = lambda x: [x[a:b].tobytes() for a, b in zip(begins[:-1], begins[1:])]
-                yield pd.DataFrame({"shard": np.arange(shards), "part": row["part"], "grams": cut(known), "target": cut(learned), "background": cut(times)})
+                known, begins, place = _sharded(grams, shards, bits)
+                times = np.bincount(place.ravel(), minlength=len(known))
+                learned = np.bincount(place[chosen[owner]].ravel(), minlength=len(known))
+                filled = np.flatnonzero(np.diff(begins))
+                cells = [slice(begins[i], begins[i + 1]) for i in filled]
+                yield pd.DataFrame({
+                    "shard": filled,
+                    "part": row["part"],
+                    "grams": [_packed(np.diff(known[cell], prepend=np.uint64(0))) for cell in cells],
+                    "target": [_packed(learned[cell]) for cell in cells],
+                    "background": [_packed(times[cell]) for cell in cells],
+                })
 
     def add(rows: pd.DataFrame) -> pd.DataFrame:
-        joined = lambda name, kind: np.frombuffer(b"".join(rows[name]), kind)
-        known, place = np.unique(joined("grams", np.uint64), return_inverse=True)
-        ends = np.cumsum(rows["grams"].map(len).to_numpy() // 8)[:-1]
+        cells = [np.cumsum(_loose(cell)) for cell in rows["grams"]]
+        known, place = np.unique(np.concatenate(cells), return_inverse=True)
+        ends = np.cumsum([len(cell) for cell in cells])[:-1]
         found = {"shard": rows["shard"], "part": rows["part"]}
         for name in ("target", "background"):
             counts = np.zeros(len(known), np.int64)
-            np.add.at(counts, place, joined(name, np.int32))
-            found[name] = [x.tobytes() for x in np.split(counts[place], ends)]
+            np.add.at(counts, place, np.concatenate([_loose(cell) for cell in rows[name]]).astype(np.int64))
+            found[name] = [_packed(cell) for cell in np.split(counts[place], ends)]
         return pd.DataFrame(found)
 
     sent = parts.select("part", "chosen", "sizes", "known", "words").mapInPandas(
@@ -178,9 +206,9 @@ def score(documents: DataFrame, target: F.Column) -> DataFrame:
     def judge(own: pa.Table, counted: pa.Table) -> pa.Table:
         row = {name: own[name][0].as_py() for name in ("chosen", "sizes", "known", "words")}
         grams, owner, real, chosen = _unpacked(row)
-        _, _, place = _sharded(grams, shards)
+        _, _, place = _sharded(grams, shards, bits)
         counted = counted.sort_by("shard")
-        counts = [np.frombuffer(b"".join(counted[name].to_pylist()), np.int64)[place] for name in ("target", "background")]
+        counts = [np.concatenate([_loose(cell) for cell in counted[name].to_pylist()]).astype(np.int64)[place] for name in ("target", "background")]
         found = _losses(grams, owner, real, chosen, np.stack(counts), totals, vocabulary)
         ids = own["doc_ids"].combine_chunks().flatten()
         return pa.table({
