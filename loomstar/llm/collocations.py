@@ -4,10 +4,10 @@ Each word starts one window: itself and the words after it in its piece of text,
 columns, padded to the longest phrase. Only these windows are counted. ROLLUP then sums the
 counts over ever shorter prefixes, which gives the count of every shorter phrase as well.
 
-Most windows occur once, and would fill the shuffle. A first pass counts words and neighbouring
-pairs by a hash, and marks the frequent ones in a table of bits. A window ends before its first
-word or pair that is certainly rare, since no frequent phrase holds one. This loses no frequent
-phrase, whatever hashes meet; it only shortens what is counted.
+Most windows occur once, and would fill the shuffle. A first pass counts words, pairs and triples
+by a hash, and marks the frequent ones in a table of bits. A window ends before the first of them
+that is certainly rare, since no frequent phrase holds one. This loses no frequent phrase,
+whatever hashes meet; it only shortens what is counted.
 """
 
 from __future__ import annotations
@@ -24,7 +24,7 @@ LONGEST = 4
 WORDS = [f"w{i}" for i in range(1, LONGEST + 1)]
 HASHES = 2**40
 MAX_BITS = 2**28
-"""Bits of the largest table of frequent words and pairs: 32 MB. With more of them it lets more windows through."""
+"""Bits of the largest table of frequent words, pairs and triples: 32 MB. With more of them it lets more windows through."""
 
 
 def pieces(documents: DataFrame) -> DataFrame:
@@ -44,18 +44,18 @@ def windows(cut: DataFrame) -> DataFrame:
 
 
 def hashed(*words: str) -> F.Column:
-    """A number for a word or a pair of words in its language."""
+    """A number for neighbouring words in their language."""
     return F.pmod(F.xxhash64("lang", *words), F.lit(HASHES))
 
 
 def frequent(rows: DataFrame, least: int) -> DataFrame:
-    """One row with `bits`, an array of longs: a set bit for each word and pair that may occur `least` times."""
-    both = F.array_compact(F.array(hashed("w1"), F.when(F.col("w2").isNotNull(), hashed("w1", "w2"))))
+    """One row with `bits`, an array of longs: a set bit for each word, pair and triple that may occur `least` times."""
+    parts = [F.when(F.col(WORDS[i]).isNotNull(), hashed(*WORDS[: i + 1])) for i in range(3)]
     found = stored(
-        rows.select(F.explode(both).alias("hash"))
+        rows.select(F.explode(F.array(*parts)).alias("hash"))
         .groupBy("hash")
         .agg(F.count(F.lit(1)).alias("n"))
-        .where(F.col("n") >= least)
+        .where(F.col("hash").isNotNull() & (F.col("n") >= least))
         .select("hash"),
         "frequent_hashes",
     )
@@ -69,7 +69,7 @@ def frequent(rows: DataFrame, least: int) -> DataFrame:
 
 
 def shortened(rows: DataFrame, marks: DataFrame) -> DataFrame:
-    """Windows that end before their first word or pair outside `marks`, padded with empty words."""
+    """Windows that end before their first word, pair or triple outside `marks`, padded with empty words."""
     bits = marks.scalar()
 
     def marked(*words: str) -> F.Column:
@@ -78,9 +78,10 @@ def shortened(rows: DataFrame, marks: DataFrame) -> DataFrame:
         return F.getbit(part, F.pmod(number, F.lit(64)).cast("int")) == 1
 
     rows = rows.withColumn("w1", F.when(marked("w1"), F.col("w1")).otherwise(""))
-    for before, word in zip(WORDS, WORDS[1:]):
-        goes_on = (F.col(before) != "") & F.col(word).isNotNull()
-        rows = rows.withColumn(word, F.when(goes_on, F.when(marked(before, word), F.col(word)).otherwise("")).otherwise(""))
+    for i, word in enumerate(WORDS[1:], 1):
+        goes_on = (F.col(WORDS[i - 1]) != "") & F.col(word).isNotNull()
+        last = WORDS[max(0, i - 2) : i + 1]
+        rows = rows.withColumn(word, F.when(goes_on, F.when(marked(*last), F.col(word)).otherwise("")).otherwise(""))
     return rows
 
 

@@ -30,8 +30,8 @@ PART = 300_000
 """Words of a part, unless a single text has more."""
 SHARD = 1_000_000
 """Words of the corpus for each shard of the n-grams."""
-SPARE_BITS = 24
-"""Bits of a hash beyond those that number all n-grams: one in 16 million shares its hash with another."""
+SPARE_BITS = 20
+"""Bits of a hash beyond those that number all n-grams: one in a million shares its hash with another."""
 START = np.int64(0x5BD1E995)
 """Stands twice before each text."""
 
@@ -116,7 +116,7 @@ def _parts(texts: DataFrame) -> DataFrame:
                     "chosen": pa.array([chosen.to_numpy(zero_copy_only=False).astype(np.uint8).tobytes()]),
                     "sizes": pa.array([sizes[a:b].astype(np.int64).tobytes()]),
                     "known": pa.array([known.astype(np.int64).tobytes()]),
-                    "words": pa.array([word.astype(np.int32).tobytes()]),
+                    "words": pa.array([_packed(word)]),
                     "n_words": pa.array([int(sizes[a:b].sum())], pa.int64()),
                     "n_chosen": pa.array([int(sizes[a:b][chosen.to_numpy(zero_copy_only=False)].sum())], pa.int64()),
                 })
@@ -129,7 +129,7 @@ def _parts(texts: DataFrame) -> DataFrame:
 def _unpacked(row) -> tuple:
     """n-grams, texts and words of a part, and which texts were chosen."""
     sizes = np.frombuffer(row["sizes"], np.int64)
-    words = np.frombuffer(row["known"], np.int64)[np.frombuffer(row["words"], np.int32)]
+    words = np.frombuffer(row["known"], np.int64)[_loose(row["words"]).astype(np.int64)]
     return *_ngrams(words, sizes), np.frombuffer(row["chosen"], np.uint8).astype(bool)
 
 
@@ -198,9 +198,7 @@ def score(documents: DataFrame, target: F.Column) -> DataFrame:
     sent = parts.select("part", "chosen", "sizes", "known", "words").mapInPandas(
         send, "shard int, part long, grams binary, target binary, background binary"
     )
-    answers = stored(
-        sent.groupBy("shard").applyInPandas(add, "shard int, part long, target binary, background binary"), "ngram_counts"
-    )
+    answers = sent.groupBy("shard").applyInPandas(add, "shard int, part long, target binary, background binary")
     vocabulary = parts.select("known").mapInArrow(_known_words, "word long").distinct().count()
 
     def judge(own: pa.Table, counted: pa.Table) -> pa.Table:
