@@ -1,9 +1,10 @@
 """Near duplicates by ProbMinHash signatures, banding and verification.
 
-Every distinct shingle of a text arrives at the registers of its signature again and
+A shingle weighs as much as it occurs in a text. It arrives at the registers of its signature again and
 again, as a Poisson process whose rate is the shingle's weight; a register keeps the
 shingle that came first. Two texts then agree in a register with the probability Jaccard
-similarity of their weighted shingles. A shingle stops as soon as its next arrival comes
+similarity of their weighted shingles, which is never below the weighted Jaccard similarity
+(sum of the lesser weights by sum of the greater ones) that pairs are verified by. A shingle stops as soon as its next arrival comes
 later than the latest first arrival, so long texts cost little more than one arrival each.
 
 Texts that agree in a whole band of registers share a bucket. In each bucket all texts
@@ -95,8 +96,7 @@ def _bands(signature: np.ndarray, bands: int) -> np.ndarray:
 def sketches(documents: DataFrame, bands: int = BANDS, rows: int = ROWS) -> DataFrame:
     """Per row: doc_id, a digest of its words and a bucket for each band.
 
-    All shingles weigh the same, however often they occur, as texts are compared by their
-    sets of shingles. A text without words has no buckets.
+    A text without words has no buckets.
     """
 
     @F.pandas_udf("content binary, buckets array<long>")
@@ -105,8 +105,8 @@ def sketches(documents: DataFrame, bands: int = BANDS, rows: int = ROWS) -> Data
         buckets: list = []
         sizes = np.cumsum([len(w) for w in texts]) // CHUNK
         for _, part in texts.groupby(sizes):
-            sets = [np.unique(shingles(w)) for w in part]
-            made = signatures(sets, [np.ones(len(s)) for s in sets], bands * rows)
+            sets, times = zip(*(np.unique(shingles(w), return_counts=True) for w in part))
+            made = signatures(list(sets), list(times), bands * rows)
             buckets += [b if len(w) else [] for b, w in zip(_bands(made, bands), part)]
         return pd.DataFrame({"content": digests, "buckets": buckets})
 
@@ -114,12 +114,22 @@ def sketches(documents: DataFrame, bands: int = BANDS, rows: int = ROWS) -> Data
     return made.select("doc_id", "s.content", "s.buckets")
 
 
+def occurrences(words: np.ndarray) -> np.ndarray:
+    """Distinct hashes of a text's shingles, each with the number of times it came before.
+
+    The plain similarity of two such sets is the weighted similarity of the texts.
+    """
+    runs, times = np.unique(shingles(words), return_counts=True)
+    earlier = np.arange(times.sum()) - np.repeat(np.cumsum(times) - times, times)
+    return _mix(np.repeat(runs, times) + earlier.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15))
+
+
 def shingle_sets(documents: DataFrame) -> DataFrame:
-    """Per row: doc_id and its distinct shingles, as 32-bit hashes to halve what is moved."""
+    """Per row: doc_id and its shingles' occurrences, as 32-bit hashes to halve what is moved."""
 
     @F.pandas_udf("array<int>")
     def distinct(texts: pd.Series) -> pd.Series:
-        return texts.map(lambda w: np.unique(shingles(w).astype(np.uint32)).view(np.int32))
+        return texts.map(lambda w: np.unique(occurrences(w).astype(np.uint32)).view(np.int32))
 
     return documents.select("doc_id", distinct(word_hashes()).alias("shingles"))
 
@@ -208,7 +218,7 @@ def similar_texts(members: DataFrame, sets: DataFrame, similarity: float) -> Dat
 
 
 def near_groups(documents: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
-    """Classes of documents whose sets of five-word shingles are similar.
+    """Classes of documents whose five-word shingles, weighted by their occurrences, are similar.
 
     Returns doc_id, class_id (smallest doc_id of the class) and kept, one row for each
     row of `documents`. Documents belong together if a chain of pairs of at least

@@ -130,9 +130,11 @@ def test_near_groups_of_texts_that_repeat_a_passage(spark):
     texts = []
     for i in range(0, 60, 2):
         words = [f"w{i}_{k}" for k in range(300)]
-        texts += [(i, " ".join(words)), (i + 1, " ".join(words + words[:60] * 1_000))]
+        often, more = (" ".join(words + words[:60] * n) for n in (1_000, 1_100))
+        texts += [(i, " ".join(words)), (i + 1, often), (i + 101, more)]
     found = near_dedup.near_groups(spark.createDataFrame(texts, "doc_id long, text string"))
-    assert rows(found.select("doc_id", "class_id")) == rows(spark.range(60).selectExpr("id", "id - id % 2"))
+    expected = [(i, i) for i in range(60)] + [(i + 100, i) for i in range(1, 60, 2)]
+    assert rows(found.select("doc_id", "class_id")) == sorted(expected, key=str)
 
 
 def test_signatures_estimate_weighted_similarity():

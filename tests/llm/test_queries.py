@@ -6,7 +6,7 @@ import hashlib
 import os
 import re
 import zlib
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
@@ -96,10 +96,12 @@ def test_nearest_vectors(spark, folder):
 
 
 def word_sets(texts) -> dict[int, frozenset]:
+    """Five-word runs of each text, each with the number of times it came before."""
     found = {}
     for doc_id, text in texts.items():
         words = (text or "").lower().split()
-        found[doc_id] = frozenset(tuple(words[i : i + 5]) for i in range(max(1, len(words) - 4)))
+        times = Counter(tuple(words[i : i + 5]) for i in range(max(1, len(words) - 4)))
+        found[doc_id] = frozenset((run, n) for run, most in times.items() for n in range(most))
     return found
 
 
