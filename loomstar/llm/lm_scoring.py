@@ -26,8 +26,8 @@ from loomstar.llm.tables import partitions, stored
 
 SHARES = (0.2, 0.4, 0.4)
 """Part of single words, pairs and triples in a word's probability."""
-PART = 300_000
-"""Words of a part, unless a single text has more."""
+PART = 1_200_000
+"""Words of a part, unless a single text has more. Larger parts send a repeated n-gram less often, and take more memory."""
 SHARD = 1_000_000
 """Words of the corpus for each shard of the n-grams."""
 SPARE_BITS = 20
@@ -109,14 +109,17 @@ def _parts(texts: DataFrame) -> DataFrame:
             for a, b in zip(cuts[:-1], cuts[1:]):
                 rows = batch.slice(a, b - a)
                 ids, chosen = rows["doc_id"], rows["chosen"]
-                known, word = np.unique(rows["words"].flatten().to_numpy(zero_copy_only=False), return_inverse=True)
+                known, word, times = np.unique(
+                    rows["words"].flatten().to_numpy(zero_copy_only=False), return_inverse=True, return_counts=True
+                )
+                order = np.argsort(-times, kind="stable")  # frequent words get low numbers, which pack well
                 yield pa.RecordBatch.from_pydict({
                     "part": pa.array([made], pa.int64()),
                     "doc_ids": pa.ListArray.from_arrays(pa.array([0, len(ids)], pa.int32()), ids),
                     "chosen": pa.array([chosen.to_numpy(zero_copy_only=False).astype(np.uint8).tobytes()]),
                     "sizes": pa.array([sizes[a:b].astype(np.int64).tobytes()]),
-                    "known": pa.array([known.astype(np.int64).tobytes()]),
-                    "words": pa.array([_packed(word)]),
+                    "known": pa.array([known[order].astype(np.int64).tobytes()]),
+                    "words": pa.array([_packed(np.argsort(order)[word])]),
                     "n_words": pa.array([int(sizes[a:b].sum())], pa.int64()),
                     "n_chosen": pa.array([int(sizes[a:b][chosen.to_numpy(zero_copy_only=False)].sum())], pa.int64()),
                 })
