@@ -6,6 +6,8 @@ read again before the next one. All but the last return the columns of `document
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,15 +17,26 @@ from loomstar.llm.tables import stored
 from loomstar.sources.tables import read_table
 
 
+def apart(docs: DataFrame, work: Callable[[DataFrame], DataFrame], *read: str) -> DataFrame:
+    """Apply `work`, which reads the columns `read`, and return the columns of `docs`.
+
+    The others go through under names of their own, so that `work` replaces none of them.
+    """
+    names = [c if c in read else f"_kept_{i}" for i, c in enumerate(docs.columns)]
+    done = work(docs.toDF(*names))
+    return done.select(*(F.col(name).alias(c) for name, c in zip(names, docs.columns)))
+
+
 def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that the quality classifier accepts; it learns from the folder's `labels`."""
     model = quality.train(docs, read_table(spark, folder, "labels"))
-    return quality.score(docs.withColumnRenamed("score", "_score"), model).where("score >= 0.5").select(*docs.columns)
+    return apart(docs, lambda rows: quality.score(rows, model).where("score >= 0.5"), "text")
 
 
 def drop_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents without the lines that later documents repeat."""
-    clean = line_dedup.drop_repeated_lines(docs, line_dedup.LineIndex.of(docs))
+    index = line_dedup.LineIndex.of(docs)
+    clean = apart(docs, lambda rows: line_dedup.drop_repeated_lines(rows, index), "doc_id", "text")
     return clean.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
 
 
@@ -35,7 +48,8 @@ def keep_distinct(spark: SparkSession, docs: DataFrame, folder: str) -> DataFram
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents whose words follow the target mix, none of them twice."""
-    return mixing.mix(docs, mix_levels(), MIX, share=0.8, epochs=1).select(*docs.columns)
+    mixed = lambda rows: mixing.mix(rows, mix_levels(), MIX, share=0.8, epochs=1)
+    return apart(docs, mixed, "doc_id", "text", "lang", "source")
 
 
 def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
