@@ -1,141 +1,159 @@
-"""Licence notices in texts, found paragraph by paragraph.
+"""Licence notices in texts, found sentence by sentence.
 
-A passage is a candidate if it holds most word pairs of a well-known notice in their order,
-on one line or wrapped over lines of a paragraph. A multinomial logistic regression over
-hashed words and word pairs then names the licence family of the passage or none. It learns
-from spans of the notices and from lines of the corpus. A family counts only above the
-probability that ordinary lines of a held-out part reach.
+A multinomial logistic regression over hashed words and word pairs names the licence family
+of every sentence that talks of licences, or none. It learns from wordings of each family,
+from sentences that use the same words without naming a known licence, and from lines of the
+corpus. A family counts only above the probability that held-out sentences of no family reach.
+A comparison with the family's own names and texts then confirms the prediction.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import reduce
-from operator import or_
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loomstar.llm.tables import stored
 
-# Short notices by which works name their licence.
-NOTICES = {
-    "Apache": (
-        "Licensed under the Apache License, Version 2.0.",
-        "you may not use this file except in compliance with the License",
-    ),
-    "BSD": (
-        "Redistribution and use in source and binary forms, with or without modification, are permitted",
-        "Use of this source code is governed by a BSD-style license.",
-    ),
-    "CC": (
-        "Licensed under CC BY-NC 4.0.",
-        "This work is licensed under a Creative Commons Attribution 4.0 International License.",
-    ),
-    "GPL": (
-        "This work is licensed under the GNU General Public License, version 3.",
-        "you can redistribute it and/or modify it under the terms of the GNU General Public License",
+# What each licence is called in running text.
+NAMES = {
+    "AGPL": ("GNU Affero General Public License", "Affero GPL", "AGPLv3"),
+    "Apache": ("Apache License", "Apache 2.0 License", "Apache Software License"),
+    "BSD": ("BSD License", "BSD-style license", "3-Clause BSD License", "2-Clause BSD License"),
+    "Boost": ("Boost Software License",),
+    "CC": ("Creative Commons Attribution", "Creative Commons License", "CC BY", "CC BY-NC", "CC BY-SA"),
+    "CC0": ("CC0 1.0 Universal", "Creative Commons Zero"),
+    "EPL": ("Eclipse Public License",),
+    "GPL": ("GNU General Public License", "GNU GPL", "GPLv2", "GPLv3"),
+    "ISC": ("ISC License",),
+    "LGPL": ("GNU Lesser General Public License", "GNU Library General Public License", "GNU LGPL", "LGPLv3"),
+    "MIT": ("MIT License", "Expat License"),
+    "MPL": ("Mozilla Public License",),
+    "Unlicense": ("The Unlicense",),
+    "Zlib": ("zlib License",),
+}
+# Short identifiers that stand after "License:" or in an SPDX tag.
+TAGS = {
+    "AGPL": ("AGPL-3.0", "AGPLv3"),
+    "Apache": ("Apache-2.0", "Apache 2"),
+    "BSD": ("BSD-2-Clause", "BSD-3-Clause", "BSD"),
+    "Boost": ("BSL-1.0",),
+    "CC": ("CC-BY-4.0", "CC-BY-SA-4.0", "CC-BY-NC-4.0"),
+    "CC0": ("CC0-1.0",),
+    "EPL": ("EPL-2.0", "EPL-1.0"),
+    "GPL": ("GPL-2.0", "GPL-3.0", "GPLv2", "GPLv3"),
+    "ISC": ("ISC",),
+    "LGPL": ("LGPL-2.1", "LGPL-3.0", "LGPLv3"),
+    "MIT": ("MIT",),
+    "MPL": ("MPL-2.0",),
+    "Unlicense": ("Unlicense",),
+    "Zlib": ("Zlib",),
+}
+# Opening sentences of licences that do not name themselves there.
+TEXTS = {
+    "Apache": ("you may not use this file except in compliance with the License",),
+    "BSD": ("Redistribution and use in source and binary forms, with or without modification, are permitted",),
+    "Boost": (
+        "Permission is hereby granted, free of charge, to any person or organization obtaining a copy of the "
+        "software and accompanying documentation covered by this license",
     ),
+    "ISC": ("Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted",),
     "MIT": (
-        "Released under the MIT License.",
-        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software",
+        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
+        "associated documentation files",
     ),
-    "MPL": ("This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",),
+    "Unlicense": ("This is free and unencumbered software released into the public domain",),
+    "Zlib": ("This software is provided 'as-is', without any express or implied warranty",),
 }
-FAMILIES = ("none", *NOTICES)
+# Words of which every notice holds one; other sentences are of no family.
+TELLING = (
+    "license", "licence", "licensed", "licenses", "licensing", "unlicense", "spdx", "permission", "redistribution",
+    "redistribute", "unencumbered", "warranty", "copyright", "commons", "cc", "cc0", "gpl", "gplv2", "gplv3", "lgpl", "lgplv3", "agpl", "agplv3",
+)
+LEADS = ("Licensed under the", "Released under the", "Distributed under the")
+WORDINGS = (
+    *(f"{lead} {{}}" for lead in LEADS),
+    "{}",
+    "This work is licensed under the {}, version 3",
+    "you can redistribute it and/or modify it under the terms of the {}",
+    "This file is subject to the terms of the {}, v. 2.0",
+    "Use of this source code is governed by a {} that can be found in the LICENSE file",
+    "See the {} for more details",
+    "Licensed under {} 4.0",
+)
+# Names of no known family, to be read in the same wordings, and other talk of licences.
+OTHER_NAMES = (
+    "Artistic License", "Acme Public License", "Commercial Software License", "Standard License Agreement", "Open Data License",
+    "General Terms of Use", "Public Transport License", "same terms as before", "new label", "old bridge",
+)
+OTHER_TEXTS = (
+    "All rights reserved",
+    "A driving license is needed to rent a car",
+    "The general lost the public license of the restaurant",
+    "Permission to enter the building was granted by the guard",
+    "Permission is hereby refused to any person without a ticket",
+    "The warranty covers parts and labour for two years",
+    "Copyright law protects the authors of software",
+    "The office at MIT sells a license for the laboratory",
+    "An Apache pilot needs a military license",
+    "The software is provided under a proprietary license without any source code",
+)
+FAMILIES = ("none", *NAMES)
 ORDINARY = 4_000
-"""Paragraphs of the corpus that the model learns from, at most; half as many calibrate it."""
-MATCH = 0.6
-"""Part of a notice's word pairs that a passage must hold."""
+"""Lines of the corpus that the model learns from, at most; half as many calibrate it."""
+MATCH = 0.75
+"""Part of a name's or text's word pairs that a sentence must hold."""
+SENTENCE_END = r"(?<=[.!?;])(?=\s)|(?<=\n)(?=[^\S\n]*\n)"
+BLOCK = 200
+"""Sentences of a text that are looked at together; bounds the size of a row."""
+NO_WORD = r"[^\p{L}\p{N}.]+|\.(?!\p{N})"
 
 
 def _words(text: F.Column) -> F.Column:
-    return F.filter(F.split(F.lower(text), r"[^\p{L}\p{N}.]+|\.(?!\p{N})"), lambda w: w != "")
-
-
-def _pairs(words: F.Column) -> F.Column:
-    ahead = F.slice(words, F.lit(2), F.greatest(F.size(words) - 1, F.lit(0)))
-    near = F.slice(words, F.lit(1), F.greatest(F.size(words) - 1, F.lit(0)))
-    return F.array_distinct(F.zip_with(near, ahead, lambda a, b: F.concat_ws(" ", a, b)))
+    return F.filter(F.split(F.lower(text), NO_WORD), lambda w: w != "")
 
 
-def _grams(paragraphs: DataFrame) -> DataFrame:
-    worded = paragraphs.withColumn("words", _words(F.col("paragraph"))).withColumn("pairs", _pairs(F.col("words")))
-    return worded.withColumn("grams", F.concat(F.array_distinct("words"), "pairs")).drop("words")
+def _telling(text: F.Column) -> F.Column:
+    return F.arrays_overlap(F.split(F.lower(text), NO_WORD), F.array(*map(F.lit, TELLING)))
 
 
-def lines_of(documents: DataFrame) -> DataFrame:
-    """Every line with text, as `paragraph`."""
-    return documents.select(F.explode(F.split("text", "\n")).alias("paragraph")).where("trim(paragraph) != ''")
+def _breaks(text: F.Column) -> F.Column:
+    return F.length(text) - F.length(F.replace(text, F.lit("\n"), F.lit("")))
 
 
-def paragraphs_of(documents: DataFrame) -> DataFrame:
-    """doc_id, first line_no (from 0) and paragraph: lines up to the next blank one."""
-    pieces = documents.select("doc_id", F.split("text", r"\n(?=[^\S\n]*(?:\n|$))").alias("pieces"))
-    lines = F.transform("pieces", lambda p: F.length(p) - F.length(F.replace(p, F.lit("\n"), F.lit(""))) + 1)
-    found = pieces.select("doc_id", lines.alias("lines"), F.posexplode("pieces").alias("piece", "paragraph"))
-    before = F.aggregate(F.slice("lines", F.lit(1), F.col("piece")), F.lit(0), lambda a, b: a + b)
-    return found.select("doc_id", before.alias("line_no"), "paragraph")
-
-
-def _telling_words(pairs: list[str]) -> set[str]:
-    """Long words of a notice, of which every passage with enough of its pairs holds one."""
-    found: set[str] = set()
-    for word in sorted({w for p in pairs for w in p.split(" ")}, key=lambda w: (-len(w), w)):
-        if sum(found.isdisjoint(p.split(" ")) for p in pairs) < MATCH * len(pairs):
-            break
-        found.add(word)
-    return found
+def _grams(sentences: DataFrame) -> DataFrame:
+    """Add `placed`, the words and word pairs of a sentence with their lines, and `grams`, the different ones."""
+    words = F.flatten(F.transform(
+        F.split("sentence", "\n"), lambda x, i: F.transform(_words(x), lambda w: F.struct(i.alias("line"), w.alias("gram")))
+    ))
+    ahead = F.slice("words", F.lit(2), F.greatest(F.size("words") - 1, F.lit(0)))
+    near = F.slice("words", F.lit(1), F.greatest(F.size("words") - 1, F.lit(0)))
+    pairs = F.zip_with(near, ahead, lambda a, b: F.struct(a["line"].alias("line"), F.concat_ws(" ", a["gram"], b["gram"]).alias("gram")))
+    placed = sentences.withColumn("words", words).withColumn("placed", F.concat("words", pairs)).drop("words")
+    return placed.withColumn("grams", F.array_distinct(F.col("placed.gram")))
 
 
-def _passages(documents: DataFrame) -> DataFrame:
-    """doc_id, line_no, family, match and words (as `paragraph`) of passages that follow a notice."""
-    notices = _grams(_notices(documents)).select("family", F.col("pairs").alias("notice"))
-    telling = set().union(*(_telling_words(x.notice) for x in notices.collect()))
-    lower = F.lower("paragraph")
-    likely = paragraphs_of(documents).where(reduce(or_, [F.contains(lower, F.lit(w)) for w in sorted(telling)]))
-    placed = F.flatten(F.transform(
-        F.split("paragraph", "\n"), lambda x, i: F.transform(_words(x), lambda w: F.struct(i.alias("line"), w.alias("word")))
-    ))
-    worded = likely.select("doc_id", "line_no", placed.alias("words")).where(F.size("words") > 1)
-    pairs = F.zip_with(
-        F.slice("words", F.lit(1), F.size("words") - 1),
-        F.slice("words", F.lit(2), F.size("words") - 1),
-        lambda a, b: F.struct(a["line"].alias("line"), F.concat_ws(" ", a["word"], b["word"]).alias("pair")),
-    )
-    hits = F.filter(
-        F.transform("pairs", lambda x, at: F.struct(
-            x["line"].alias("line"), at.alias("at"), F.array_position("notice", x["pair"]).cast("int").alias("nth")
-        )),
-        lambda h: h["nth"] > 0,
-    )
-    run = lambda line, begin, end, nth, held: F.array(F.struct(
-        line.alias("line"), begin.alias("begin"), end.alias("end"), nth.alias("nth"), held.alias("held")
-    ))
+def telling_sentences(documents: DataFrame) -> DataFrame:
+    """doc_id, line_no (from 0) and sentence, for sentences that hold a telling word.
 
-    def follow(runs: F.Column, h: F.Column) -> F.Column:
-        last = F.try_element_at(runs, F.lit(-1))
-        follows = (h["nth"] > last["nth"]) & (h["at"] - last["end"] <= F.size("notice"))
-        longer = run(last["line"], last["begin"], h["at"], h["nth"], last["held"] + 1)
-        return F.when(
-            F.coalesce(follows, F.lit(False)), F.concat(F.slice(runs, F.lit(1), F.size(runs) - 1), longer)
-        ).otherwise(F.concat(runs, run(h["line"], h["at"], h["at"], h["nth"], F.lit(1))))
-
-    none = F.from_json(F.lit("[]"), "array<struct<line:int,begin:int,end:int,nth:int,held:int>>")
-    runs = F.aggregate("hits", none, follow)
-    found = worded.withColumn("pairs", pairs).crossJoin(F.broadcast(notices)).withColumn("hits", hits)
-    found = found.where(F.size("hits") >= MATCH * F.size("notice")).withColumn("run", F.explode(runs))
-    passage = F.slice("words", F.col("run.begin") + 1, F.col("run.end") - F.col("run.begin") + 2)
-    return found.select(
-        "doc_id",
-        (F.col("line_no") + F.col("run.line")).alias("line_no"),
-        "family",
-        (F.col("run.held") / F.size("notice")).alias("match"),
-        F.array_join(F.transform(passage, lambda w: w["word"]), " ").alias("paragraph"),
-    ).where(F.col("match") >= MATCH)
+    A sentence ends at a full stop or the like, or at a blank line; it may run over lines.
+    """
+    # Exploding a single element keeps Spark from splitting the text anew for each block.
+    pieces = F.explode(F.array(F.split("text", SENTENCE_END)))
+    likely = documents.where(_telling(F.col("text"))).select("doc_id", pieces.alias("all"))
+    starts = F.sequence(F.lit(0), F.size("all") - 1, F.lit(BLOCK))
+    blocks = likely.select("doc_id", F.transform(starts, lambda i: F.slice("all", i + 1, F.lit(BLOCK))).alias("blocks"))
+    breaks = F.transform("blocks", lambda b: _breaks(F.array_join(b, "")))
+    rows = blocks.select("doc_id", breaks.alias("breaks"), F.posexplode("blocks").alias("nth", "block"))
+    earlier = F.aggregate(F.slice("breaks", F.lit(1), F.col("nth")), F.lit(0), lambda a, b: a + b)
+    told = F.filter(F.transform("block", lambda s, i: F.struct(i.alias("at"), s.alias("sentence"))), lambda x: _telling(x["sentence"]))
+    found = rows.select("doc_id", earlier.alias("earlier"), "block", F.explode(told).alias("told"))
+    before = _breaks(F.array_join(F.slice("block", F.lit(1), F.col("told.at")), ""))
+    return found.select("doc_id", (F.col("earlier") + before).alias("line_no"), "told.sentence")
 
 
 @dataclass(frozen=True)
@@ -147,48 +165,82 @@ class LicenseModel:
     least: float
 
 
-def _notices(documents: DataFrame) -> DataFrame:
-    rows = [(family, notice) for family, notices in NOTICES.items() for notice in notices]
-    return documents.sparkSession.createDataFrame(rows, "family string, paragraph string")
+def _templates(spark: SparkSession) -> list[tuple[str, list[str]]]:
+    """Family and word pairs of every name, with and without a lead, tag and text; one word stands for itself."""
+    rows = [(f, x) for f, names in NAMES.items() for name in names for x in (name, *(f"{lead} {name}" for lead in LEADS))]
+    rows += [(f, f"{before} {tag}") for f, tags in TAGS.items() for tag in tags for before in ("License", "Identifier")]
+    rows += [(f, text) for f, texts in TEXTS.items() for text in texts]
+    rows += [(f, f"redistribute it and/or modify it under the terms of the {NAMES[f][0]}") for f in ("AGPL", "GPL", "LGPL")]
+    made = _grams(spark.createDataFrame(rows, "family string, sentence string"))
+    return [(r.family, [g for g in r.grams if " " in g] or r.grams) for r in made.select("family", "grams").collect()]
+
+
+def _compared(sentences: DataFrame, templates: list[tuple[str, list[str]]]) -> DataFrame:
+    """Add `own` and `rival`, the closest templates of `family` and of the others, and the line where the own one `begins`."""
+    known = F.array(*(
+        F.struct(F.lit(family).alias("family"), F.array(*map(F.lit, grams)).alias("wanted"))
+        for family, grams in templates
+    ))
+    fits = F.transform(known, lambda t: F.struct(
+        (F.size(F.array_intersect(t["wanted"], "shared")) / F.size(t["wanted"])).alias("match"),
+        F.size(t["wanted"]).alias("size"), t["family"].alias("family"), F.array_intersect(t["wanted"], "shared").alias("held"),
+    ))
+    close = sentences.withColumn("fits", F.filter(fits, lambda t: t["match"] >= MATCH))
+    own = F.filter("fits", lambda t: t["family"] == F.col("family"))
+    other = F.filter("fits", lambda t: t["family"] != F.col("family"))
+    # A notice begins on the last line from which on the sentence holds all that it shares with the template.
+    begins = F.array_min(F.transform("own.held", lambda g: F.element_at(
+        "backwards", F.array_position(F.col("backwards.gram"), g).cast("int")
+    )["line"]))
+    return (
+        close.withColumn("own", F.array_max(own))
+        .withColumn("rival", F.array_max(other))
+        .withColumn("backwards", F.reverse("placed"))
+        .withColumn("begins", begins)
+    )
 
 
 def sampled_lines(documents: DataFrame, most: int) -> DataFrame:
     """Different lines with the lowest hashes (place), at most so many; copies count once."""
-    lines = lines_of(documents).select("paragraph", F.xxhash64("paragraph").alias("place"))
+    lines = documents.select(F.explode(F.split("text", "\n")).alias("paragraph")).where("trim(paragraph) != ''")
+    lines = lines.select("paragraph", F.xxhash64("paragraph").alias("place"))
     last = lines.select("place").distinct().orderBy("place").limit(most).agg(F.max("place")).first()[0]
     return lines.where(F.col("place") <= F.lit(last).cast("long")).distinct()
 
 
+def _wordings() -> list[tuple[str, str]]:
+    """Family and sentence of everything that the model learns from beside the corpus."""
+    named = [(f, w.format(name)) for f, names in NAMES.items() for name in names for w in WORDINGS]
+    tagged = [
+        (f, f"{before}: {tag}{after}") for f, tags in TAGS.items() for tag in tags
+        for before in ("License", "SPDX-License-Identifier") for after in ("", "-or-later")
+    ]
+    spans = []
+    for family, texts in TEXTS.items():
+        for words in map(str.split, texts):
+            spans += [(family, " ".join(part)) for cut in range(0, len(words) // 2, 2) for part in (words[cut:], words[: len(words) - cut])]
+    other = [("none", w.format(name)) for name in OTHER_NAMES for w in WORDINGS]
+    return named + tagged + spans + other + [("none", text) for text in OTHER_TEXTS]
+
+
 def train(documents: DataFrame) -> LicenseModel:
-    """Learn from the notices, whole and in spans, and from ordinary paragraphs.
+    """Learn from wordings of each family, and from a bounded sample of the corpus's lines.
 
-    Ordinary paragraphs are a bounded sample, taken by a hash of their text, without those
-    that share a word pair with a notice.
+    The sample is taken by a hash of the lines and leaves out those with telling words, which
+    may be notices themselves. A third of it and of the wordings of no family is held out, to
+    find the probability that no more than one in a hundred of them reaches.
     """
-    notices = _grams(_notices(documents))
-    words = F.split("paragraph", " ")
-    span = F.explode(F.sequence(F.lit(0), F.floor(F.size(words) / 3).cast("int"))).alias("cut")
-    spans = notices.select("family", words.alias("all"), span).select(
-        "family", F.explode(F.array(
-            F.array_join(F.expr("slice(all, 1 + cut, size(all))"), " "),
-            F.array_join(F.expr("slice(all, 1, size(all) - cut)"), " "),
-        )).alias("paragraph")
-    )
-    known = [x.pair for x in notices.select(F.explode("pairs").alias("pair")).distinct().collect()]
-    ordinary = (
-        _grams(sampled_lines(documents, ORDINARY * 3 // 2))
-        .where(~F.arrays_overlap("pairs", F.array(*map(F.lit, known))))
-        .select(F.lit("none").alias("family"), "grams", "place")
-    )
-    licensed = _grams(spans.distinct()).select("family", "grams", F.lit(None).cast("long").alias("place"))
+    ordinary = sampled_lines(documents, ORDINARY * 3 // 2).where(~_telling(F.col("paragraph")))
+    wordings = documents.sparkSession.createDataFrame(_wordings(), "family string, sentence string")
+    examples = wordings.unionByName(ordinary.select(F.lit("none").alias("family"), F.col("paragraph").alias("sentence")))
     label = F.array_position(F.array(*map(F.lit, FAMILIES)), F.col("family")) - 1
     terms = HashingTF(numFeatures=1 << 14, inputCol="grams", outputCol="features", binary=True)
-    examples = stored(ordinary.unionByName(licensed).withColumn("label", label.cast("double")), "license_examples")
-    examples = terms.transform(examples)
-    held_out = F.coalesce(F.pmod(F.xxhash64(F.lit("held out"), "place"), F.lit(3)) == 0, F.lit(False))
-    regression = LogisticRegression(maxIter=40, regParam=1e-3, family="multinomial").fit(examples.where(~held_out))
-    reached = regression.transform(examples.where(held_out)).agg(F.max(1 - _chances()[0])).first()[0]
-    return LicenseModel(regression, terms, max(0.5, reached or 0.0))
+    apart = (F.col("family") == "none") & (F.pmod(F.xxhash64(F.lit("held out"), "sentence"), F.lit(3)) == 0)
+    examples = _grams(examples).select("grams", label.cast("double").alias("label"), apart.alias("apart"), _telling(F.col("sentence")).alias("told"))
+    examples = terms.transform(stored(examples, "license_examples"))
+    regression = LogisticRegression(maxIter=40, regParam=1e-3, family="multinomial").fit(examples.where("NOT apart"))
+    reached = regression.transform(examples.where("apart AND told")).agg(F.percentile(1 - _chances()[0], F.lit(0.99))).first()[0]
+    return LicenseModel(regression, terms, min(0.9, max(0.5, reached or 0.0)))
 
 
 def _chances() -> F.Column:
@@ -198,14 +250,21 @@ def _chances() -> F.Column:
 def find_licenses(documents: DataFrame, model: LicenseModel) -> DataFrame:
     """Licence notices in documents: doc_id, line_no (from 0), family, probability and match.
 
-    A notice is reported on the line where it begins. `match` is the part of its word pairs
-    that the passage holds. Null and empty texts have no paragraphs; repeated rows are reported
-    each. Other columns are not read.
+    A sentence is reported once, on the line where its notice begins. `match` is the part of
+    the closest name or text of the family that it holds; no other family may come closer.
+    Null and empty texts have no sentences; repeated rows are reported each. Other columns
+    are not read.
     """
-    scored = model.regression.transform(model.terms.transform(_grams(_passages(documents))))
+    scored = model.regression.transform(model.terms.transform(_grams(telling_sentences(documents))))
     named = F.element_at(F.array(*map(F.lit, FAMILIES)), F.col("prediction").cast("int") + 1)
-    return (
-        scored.withColumn("probability", F.array_max(_chances()))
-        .where((F.col("family") == named) & (F.col("probability") >= model.least))
-        .select("doc_id", "line_no", "family", "probability", "match")
+    templates = _templates(documents.sparkSession)
+    known = F.array(*map(F.lit, sorted({gram for _, grams in templates for gram in grams})))
+    likely = scored.select(
+        "doc_id", "line_no", "placed", F.array_intersect(known, "grams").alias("shared"),
+        named.alias("family"), F.array_max(_chances()).alias("probability"),
+    )
+    likely = stored(likely.where((F.col("family") != "none") & (F.col("probability") >= model.least)), "likely_notices")
+    closest = F.col("own.match") >= F.coalesce("rival.match", F.lit(0.0))
+    return _compared(likely, templates).where(closest).select(
+        "doc_id", (F.col("line_no") + F.col("begins")).alias("line_no"), "family", "probability", F.col("own.match").alias("match")
     )

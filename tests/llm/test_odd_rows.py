@@ -270,7 +270,7 @@ def test_wrapped_licenses(spark):
     frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     ordinary = spark.read.parquet(f"{os.environ['TEST_DATA_DIR']}/sf0.001/documents.parquet")
     found = licenses.find_licenses(frame, licenses.train(ordinary))
-    assert rows(found.select("doc_id", "line_no", "family")) == [(0, 2, "GPL"), (1, 0, "MIT"), (1, 2, "MIT"), (2, 0, "Apache")]
+    assert rows(found.select("doc_id", "line_no", "family")) == [(0, 2, "GPL"), (1, 0, "MIT"), (1, 2, "MIT"), (2, 0, "Apache"), (3, 2, "MIT")]
 
 
 def test_sampled_lines_are_different(spark):
