@@ -69,7 +69,7 @@ def signatures(sets: list[np.ndarray], weights: list[np.ndarray], registers: int
     winner = np.zeros(len(sets) * registers, np.uint64)
     if len(owner):
         items, rate = np.concatenate(sets), np.concatenate(weights)
-        time, turn = np.zeros(len(items)), np.uint64(0)
+        time, turn, latest = np.zeros(len(items)), np.uint64(0), np.zeros(len(sets))
         while len(items):
             turn += np.uint64(1)
             drawn = _mix(items + turn * np.uint64(0x9E3779B97F4A7C15))
@@ -78,7 +78,8 @@ def signatures(sets: list[np.ndarray], weights: list[np.ndarray], registers: int
             np.minimum.at(first, place, time)
             won = time == first[place]
             winner[place[won]] = items[won]
-            latest = first.reshape(-1, registers).max(axis=1)
+            still = np.flatnonzero(np.bincount(owner))
+            latest[still] = first.reshape(-1, registers)[still].max(axis=1)
             going = time <= latest[owner]
             items, rate, time, owner = items[going], rate[going], time[going], owner[going]
     return winner.reshape(-1, registers)
