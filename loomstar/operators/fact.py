@@ -19,6 +19,9 @@ FACT_COLUMNS = (
     "source_file",
 )
 
+BROADCAST_KEYS = 1_000_000
+"""Most absent keys that every executor holds at once; about 100 MB."""
+
 
 def sale_month(date: Column | str = "transaction_date") -> Column:
     """Partition value of a sale: its month as 'yyyy-MM'."""
@@ -42,6 +45,30 @@ def with_key_flags(sales: DataFrame, dim_articles: DataFrame, dim_customers: Dat
     )
 
 
+def absent_keys(sales: DataFrame, dim: DataFrame, key: str) -> DataFrame:
+    """Every key of `sales` that its dimension lacks, once."""
+    return sales.select(key).where(F.col(key).isNotNull()).distinct().join(dim.select(key), key, "left_anti")
+
+
+def with_absent_flags(sales: DataFrame, absent_articles: DataFrame, absent_customers: DataFrame) -> DataFrame:
+    """The same flags as `with_key_flags`, from stored tables of the keys that the dimensions lack.
+
+    Few keys are absent, so these tables are broadcast and the sales stay where they are. Only
+    beyond BROADCAST_KEYS keys are the sales dealt by key.
+    """
+    for table, key, known in (
+        (absent_customers, "customer_id", "known_customer"),
+        (absent_articles, "article_id", "known_article"),
+    ):
+        absent = table.select(key, F.lit(True).alias("_absent"))
+        if table.count() <= BROADCAST_KEYS:
+            sales = sales.join(F.broadcast(absent), key, "left")
+        else:
+            sales = join_by_key(sales, absent, key, "left", frequent_keys(sales, key))
+        sales = sales.withColumn(known, F.col(key).isNotNull() & F.col("_absent").isNull()).drop("_absent")
+    return sales
+
+
 def keep_known(sales: DataFrame, dim_articles: DataFrame, dim_customers: DataFrame) -> DataFrame:
     """Sales whose customer and article are both stored keys (two semi-joins)."""
     by_customers = sales.join(dim_customers.select("customer_id"), "customer_id", "left_semi")

@@ -5,9 +5,9 @@ Instead rows are grouped into bounded blocks whose keys follow the same order
 (for example `line_no div 2^20`): each block is numbered in its own task, and a
 small table of block sizes (one row per block) gives each block's offset.
 
-The block-size table grows with rows / block size, not with the data's content,
-so it stays small enough to join cheaply; adaptive execution broadcasts it when
-it is.
+The block-size table grows with rows / block size, not with the data's content
+(1.5 million rows for 10^11 lines), so it is broadcast and the rows are not moved
+once more for their offsets.
 """
 
 from __future__ import annotations
@@ -57,7 +57,7 @@ def number_rows(
     offsets = sizes.select(
         *block_names, F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset")
     )
-    joined = numbered.join(offsets, on=block_names, how="inner")
+    joined = numbered.join(F.broadcast(offsets), on=block_names, how="inner")
     return joined.withColumn(
         name, (F.col("_offset") + F.col("_in_block") + F.lit(start - 1)).cast("long")
     ).drop(*block_names, "_in_block", "_offset")

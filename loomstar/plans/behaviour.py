@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from loomstar.functions.labels import channel_label
 from loomstar.functions.money import mean_2dp, mean_price, money_sum, revenue
+from loomstar.functions.packing import packed
 from loomstar.plans.reports import monthly_trend_partial
 from loomstar.plans.star import Warehouse
 
@@ -20,7 +21,7 @@ BASKET = ("customer_id", "transaction_date")
 
 def segment_trend(wh: Warehouse) -> DataFrame:
     """Buyers, units, revenue and mean spend per month, age band and club status."""
-    segments = wh.dim_customers.select("customer_id", "age_group", "club_member_status")
+    segments = wh.dim_customers.select(packed("customer_id").alias("customer_id"), "age_group", "club_member_status")
     per_buyer = monthly_trend_partial(wh.fact).join(segments, "customer_id")
     totals = per_buyer.groupBy("year", "month", "age_group", "club_member_status").agg(
         F.count(F.lit(1)).alias("unique_customers"), F.sum("_n").alias("num_purchases"), F.sum("_s").alias("_s")

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from loomstar.functions.labels import channel_label
 from loomstar.functions.money import mean_2dp, mean_price, money_sum, revenue
+from loomstar.functions.packing import packed, unpacked
 from loomstar.plans.star import Warehouse
 
 REPORT_NAMES = (
@@ -64,6 +65,7 @@ def _month(d: str = "transaction_date"):
 # Each report is a fact-side partial aggregate (keys below) and a finish step
 # that joins dimensions and computes the measures. Partials are additive, so a
 # report over several fact parts is the finish of the union of their partials.
+# In partials customers have packed keys.
 
 def category_price_partial(fact: DataFrame) -> DataFrame:
     return _partial(fact, _year(), "article_id")
@@ -110,7 +112,7 @@ def top_articles(wh: Warehouse, k: int = TOP_K) -> DataFrame:
 
 
 def monthly_trend_partial(fact: DataFrame) -> DataFrame:
-    return _partial(fact, _year(), _month(), "customer_id")
+    return _partial(fact, _year(), _month(), packed("customer_id").alias("customer_id"))
 
 
 def monthly_trend_finish(part: DataFrame, wh: Warehouse) -> DataFrame:
@@ -134,14 +136,14 @@ def monthly_trend(wh: Warehouse) -> DataFrame:
 
 
 def customer_partial(fact: DataFrame) -> DataFrame:
-    return _partial(fact, "customer_id")
+    return _partial(fact, packed("customer_id").alias("customer_id"))
 
 
 def lifetime_finish(part: DataFrame, wh: Warehouse) -> DataFrame:
     """Per buyer: units bought and lifetime value (2 decimals), with segment labels."""
-    seg = wh.dim_customers.select("customer_id", "age_group", "club_member_status")
+    seg = wh.dim_customers.select(packed("customer_id").alias("customer_id"), "age_group", "club_member_status")
     return _partial(part, "customer_id").join(seg, "customer_id").select(
-        "customer_id",
+        unpacked("customer_id").alias("customer_id"),
         "age_group",
         "club_member_status",
         F.col("_n").cast("long").alias("total_purchases"),

@@ -1,7 +1,8 @@
 """Whole jobs over a stored warehouse: full build, sampled build, refresh with
 new data, report export, and the restartable incremental load of deliveries.
 
-A build writes the typed sales once to a staging table in its own folder (with
+A build looks up every distinct key of the sales once and writes the keys that are
+unknown. It then writes the typed sales once to a staging table in its own folder (with
 each line's reject reason), so the fact, its gapless sale_id pass and the sales
 quarantine all read that table instead of re-running cleaning and key lookups.
 """
@@ -14,11 +15,12 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from loomstar.functions.packing import packed, unpacked
 from loomstar.operators.checks import (
     SALES_REJECT_COLUMNS,
     raw_reject_rows,
+    reject_reason,
     stored_key_violations,
-    with_reject_reason,
 )
 from loomstar.operators.cleaning import CUSTOMER_CLEAN_COLUMNS, typed_transactions
 from loomstar.operators.deliveries import (
@@ -29,7 +31,15 @@ from loomstar.operators.deliveries import (
     rejected_customers,
 )
 from loomstar.operators.dimensions import DATE_COLUMNS, date_rows
-from loomstar.operators.fact import FACT_COLUMNS, price_fits, sale_month, stored_price, with_key_flags
+from loomstar.operators.fact import (
+    FACT_COLUMNS,
+    absent_keys,
+    price_fits,
+    sale_month,
+    stored_price,
+    with_absent_flags,
+    with_key_flags,
+)
 from loomstar.operators.increments import apply_sales
 from loomstar.operators.ordering import DEFAULT_BLOCK_ROWS, number_rows, position_block
 from loomstar.plans import reports
@@ -58,16 +68,10 @@ STAGED_COLUMNS = (
     "transaction_date",
     "customer_id",
     "article_id",
-    "price",
     "sales_channel",
     "source_file",
     "price_rounded",
     "reason",
-    "src_t_dat",
-    "src_customer_id",
-    "src_article_id",
-    "src_price",
-    "src_sales_channel_rcd",
 )
 CLEAN_REASONS = ("bad_date", "missing_customer", "missing_article", "bad_price")
 ORPHAN_REASONS = ("unknown_customer", "unknown_article")
@@ -124,26 +128,33 @@ def store_sales(
     """Write the fact and the sales quarantine of one build; return the staged lines and their counts.
 
     The typed lines, their reject reasons and their places among the stored lines of a block are
-    staged in one pass over the source; everything else reads the staged table.
+    staged in one pass over the source; everything else reads the staged table. Only rejected
+    lines keep their source text.
     """
     reason = F.col("reason")
     seen = Observation("sales")
 
     def stage(lines: DataFrame) -> DataFrame:
-        path = f"{store.root}/_staging/{load}/sales"
-        lines.observe(
+        counted = lines.observe(
             seen,
             F.count(F.lit(1)).alias("rows"),
             F.count_if(reason.isin(*CLEAN_REASONS)).alias("unclean"),
             F.count_if(reason.isin(*ORPHAN_REASONS)).alias("orphan"),
             F.count_if(reason == F.lit("price_out_of_range")).alias("overflow"),
             F.count_if(reason.isNull()).alias("stored"),
-        ).write.parquet(path)
-        return store.spark.read.parquet(path)
+        )
+        return store.stage(counted, load, "sales")
+
+    flagged = with_absent_flags(
+        typed_sales,
+        store.stage(absent_keys(typed_sales, dim_articles, "article_id"), load, "absent_articles"),
+        store.stage(absent_keys(typed_sales, dim_customers, "customer_id"), load, "absent_customers"),
+    ).withColumn("reason", reject_reason(F.col("known_customer"), F.col("known_article")))
+    source_text = [F.when(reason.isNotNull(), F.col(f"src_{c}")).alias(f"src_{c}") for c in TRANSACTION_COLUMNS]
 
     # Stored lines come first and rejected ones last, so the numbers of the stored lines have no gaps.
     staged = number_rows(
-        with_reject_reason(typed_sales, dim_articles, dim_customers).select(*STAGED_COLUMNS),
+        flagged.withColumn("customer_id", packed("customer_id")).select(*STAGED_COLUMNS, *source_text),
         order=[F.col("line_no").asc()],
         blocks=[(reason.isNotNull(), True), (position_block("line_no", block_rows), True)],
         name="sale_id",
@@ -152,7 +163,8 @@ def store_sales(
     fact = staged.where(reason.isNull()).withColumn("price", stored_price())
     no_batch, no_arrival = F.lit(None).cast("long").alias("batch_id"), F.lit(None).cast("timestamp").alias("arrived_at")
     fact = fact.select(*FACT_COLUMNS, "line_no", no_batch, sale_month().alias("sale_month"))
-    store.write("fact_sales", in_files(fact), load, partition_by=("sale_month",))
+    fact = in_files(fact).withColumn("customer_id", unpacked("customer_id"))
+    store.write("fact_sales", fact, load, partition_by=("sale_month",))
     store.write("quarantine_sales", raw_reject_rows(staged).select(no_batch, no_arrival, *SALES_REJECT_COLUMNS), load)
     return staged, seen.get
 

@@ -109,10 +109,17 @@ class WarehouseStore:
         (
             df.withColumn("load_id", F.lit(load_id))
             .write.mode("append")
+            .option("compression", "zstd")
             .partitionBy(*partition_by, "load_id")
             .parquet(self.path(table))
         )
 
+    def stage(self, df: DataFrame, load_id: str, name: str) -> DataFrame:
+        """Write rows that several tables of a load are made of, and read them back."""
+        path = f"{self.root}/_staging/{load_id}/{name}"
+        df.write.option("compression", "zstd").parquet(path)
+        return self.spark.read.schema(df.schema).parquet(path)
+
     def commit(
         self,
         load_id: str,
