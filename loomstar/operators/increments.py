@@ -11,6 +11,7 @@ number of deliveries, and gives the same result as applying them in turn.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -60,18 +61,22 @@ def apply_sales(
     transaction_batches: DataFrame,
     first_sale_id: int,
     block_rows: int = DEFAULT_BLOCK_ROWS,
+    keep: Callable[[DataFrame], DataFrame] = lambda rows: rows,
 ) -> Increment:
     """Clean delivered sales, keep those whose keys exist in time, number them.
 
     `dim_*` are the stored dimensions before these deliveries; `new_*` are the
     rows the deliveries add (with `added_at`). Kept sales get sale_id from
-    `first_sale_id` on, in (arrived_at, batch_id, line_no) order.
+    `first_sale_id` on, in (arrived_at, batch_id, line_no) order. All three results come from
+    the judged sales: `keep` may write them and read them back, so that keys are looked up once.
     """
     typed = typed_transactions(one_copy(transaction_batches))
     cust = _availability(dim_customers, new_customers, typed, "customer_id", "_c")
     art = _availability(dim_articles, new_articles, typed, "article_id", "_a")
     flagged = typed.join(cust, "customer_id", "left").join(art, "article_id", "left")
-    with_reason = flagged.withColumn("reason", reject_reason(_available("_c"), _available("_a")))
+    with_reason = keep(
+        flagged.withColumn("reason", reject_reason(_available("_c"), _available("_a"))).select(*typed.columns, "reason")
+    )
 
     kept = with_reason.where(F.col("reason").isNull()).withColumn("price", stored_price())
     numbered = number_rows(
@@ -88,7 +93,7 @@ def apply_sales(
     fact_rows = numbered.select(*APPENDED_COLUMNS, sale_month().alias("sale_month"))
 
     days = (
-        typed.where(
+        with_reason.where(
             F.col("transaction_date").isNotNull()
             & F.col("customer_id").isNotNull()
             & F.col("article_id").isNotNull()

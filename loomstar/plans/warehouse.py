@@ -380,6 +380,7 @@ def apply_deliveries(
         added_c,
         sales,
         first_sale_id=state.max_sale_id + 1,
+        keep=lambda judged: store.stage(judged, load, "delivered_sales"),
     )
     store.write("fact_sales", in_files(inc.fact_rows), load, partition_by=("sale_month",))
     store.write("quarantine_sales", inc.rejects.select("batch_id", "arrived_at", *SALES_REJECT_COLUMNS), load)
