@@ -90,7 +90,7 @@ def sales_enriched(spark: SparkSession, folder: str) -> DataFrame:
     """Every fact row with its day, article and customer attributes."""
     from loomstar.plans.star import sales_enriched as enrich
 
-    return enrich(star_from_folder(spark, folder).warehouse(numbered=True))
+    return enrich(_built(spark, folder).store.current())
 
 
 # --- reports --------------------------------------------------------------------

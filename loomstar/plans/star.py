@@ -187,8 +187,9 @@ def sales_enriched(wh: Warehouse) -> DataFrame:
     customers = wh.dim_customers.select(
         "customer_id", "age", "age_group", "club_member_status", "fashion_news_frequency"
     )
-    by_article = join_by_key(fact, articles, "article_id", "inner", frequent_keys(fact, "article_id"))
-    joined = by_article.join(customers, "customer_id", "inner")
+    # Articles come last, so that their long texts are not moved again.
+    by_customer = fact.join(customers, "customer_id", "inner")
+    joined = join_by_key(by_customer, articles, "article_id", "inner", frequent_keys(fact, "article_id"))
     return joined.select(
         "sale_id",
         "transaction_date",

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from loomstar.functions.packing import packed, unpacked
 from loomstar.operators import fact
 from loomstar.operators.fact import absent_keys, with_absent_flags, with_key_flags
+from loomstar.plans import queries as q
 
 
 @pytest.fixture
@@ -45,3 +46,9 @@ def test_packed_keys_are_shorter_and_give_the_text_back(spark):
     got = rows.withColumn("size", F.length("p")).collect()
     assert [r["u"] for r in got] == texts
     assert got[0]["size"] == 33 and len({bytes(r["p"]) for r in got[:-1]}) == len(texts) - 1
+
+
+@pytest.mark.parametrize("job", [q.sales_enriched], ids=lambda j: j.__name__)
+def test_reports_and_enriched_sales_read_the_stored_fact(spark, sf0001, job):
+    files = job(spark, sf0001).inputFiles()
+    assert any("/fact_sales/" in f for f in files) and not any("transactions_train" in f for f in files)
