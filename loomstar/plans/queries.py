@@ -147,7 +147,7 @@ def customer_loyalty_for_year(spark: SparkSession, folder: str, year: int = 2020
 
 def report_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     """Report counts checked against the fact and each other."""
-    return reports.report_reconciliation(star_from_folder(spark, folder).warehouse())
+    return reports.report_reconciliation(_built(spark, folder).store.current())
 
 
 # --- how customers buy ----------------------------------------------------------

@@ -48,7 +48,7 @@ def test_packed_keys_are_shorter_and_give_the_text_back(spark):
     assert got[0]["size"] == 33 and len({bytes(r["p"]) for r in got[:-1]}) == len(texts) - 1
 
 
-@pytest.mark.parametrize("job", [q.sales_enriched], ids=lambda j: j.__name__)
+@pytest.mark.parametrize("job", [q.sales_enriched, q.report_reconciliation], ids=lambda j: j.__name__)
 def test_reports_and_enriched_sales_read_the_stored_fact(spark, sf0001, job):
     files = job(spark, sf0001).inputFiles()
     assert any("/fact_sales/" in f for f in files) and not any("transactions_train" in f for f in files)
