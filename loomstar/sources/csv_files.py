@@ -42,10 +42,10 @@ def read_csv_source(spark: SparkSession, path: str, multi_line: bool = False, se
     place = [F.col("_metadata.file_path"), F.col("_metadata.file_block_start"), F.monotonically_increasing_id()]
     landed = df.select("*", *place).toDF(*names, "_file", "_block", "_place")
     path = new_run_folder(spark, "csv_lines")
-    landed.write.parquet(path)
+    landed.write.option("compression", "zstd").parquet(path)
     lines = spark.read.schema(landed.schema).parquet(path)
     splits = lines.groupBy("_file", "_block").agg(F.count(F.lit(1)).alias("_lines"), F.min("_place").alias("_first"))
     before = Window.orderBy("_file", "_block").rowsBetween(Window.unboundedPreceding, -1)
     starts = splits.withColumn("_before", F.coalesce(F.sum("_lines").over(before), F.lit(0)))
     line_no = F.col("_place") - F.col("_first") + F.col("_before") + 1
-    return lines.join(starts, ["_file", "_block"]).select(*names, line_no.alias("line_no"))
+    return lines.join(F.broadcast(starts), ["_file", "_block"]).select(*names, line_no.alias("line_no"))

@@ -9,6 +9,7 @@ from loomstar.functions.packing import packed, unpacked
 from loomstar.operators import fact
 from loomstar.operators.fact import absent_keys, with_absent_flags, with_key_flags
 from loomstar.plans import queries as q
+from loomstar.sources.csv_files import read_csv_source
 
 
 @pytest.fixture
@@ -52,3 +53,16 @@ def test_packed_keys_are_shorter_and_give_the_text_back(spark):
 def test_reports_and_enriched_sales_read_the_stored_fact(spark, sf0001, job):
     files = job(spark, sf0001).inputFiles()
     assert any("/fact_sales/" in f for f in files) and not any("transactions_train" in f for f in files)
+
+
+def test_text_lines_are_numbered_where_they_are(spark, tmp_path):
+    spark.range(100, numPartitions=4).selectExpr("cast(id as string) AS a").write.option("header", "true").csv(f"{tmp_path}/lines")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        lines = read_csv_source(spark, f"{tmp_path}/lines")
+        plan = lines._jdf.queryExecution().executedPlan().toString()
+        numbers = sorted(r["line_no"] for r in lines.collect())
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "SortMergeJoin" not in plan and numbers == list(range(1, 101))
