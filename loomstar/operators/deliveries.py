@@ -144,6 +144,19 @@ def prepend_transactions(
     return ranked.select("source_rank", "batch_id", "line_no", *TRANSACTION_COLUMNS)
 
 
+def in_front_of_history(history: DataFrame, delivered: DataFrame, block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
+    """The lines of `prepend_transactions` in the same order, numbered by `line_no`, without moving the history.
+
+    Only delivered lines are numbered anew. The line numbers of the history are raised by their
+    count, so a gap in them stays a gap.
+    """
+    new = prepend_transactions(history.limit(0), delivered, block_rows)
+    count = delivered.select(*IDENTITY).distinct().count()
+    return new.select(F.col("source_rank").alias("line_no"), *TRANSACTION_COLUMNS).unionByName(
+        history.select((F.col("line_no") + F.lit(count)).alias("line_no"), *TRANSACTION_COLUMNS)
+    )
+
+
 def late_arrival_profile(transaction_batches: DataFrame) -> DataFrame:
     """Per delivery: dated sales by lateness (arrival day minus sale day)."""
     lines = one_copy(transaction_batches).select(

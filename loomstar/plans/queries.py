@@ -352,9 +352,7 @@ def new_data_refresh(spark: SparkSession, folder: str) -> DataFrame:
     star = build_star(
         deliveries.in_arrival_order(raw_articles(spark, folder), arts),
         deliveries.in_arrival_order(raw_customers(spark, folder), custs),
-        deliveries.prepend_transactions(raw_transactions(spark, folder), sales)
-        .drop("batch_id", "line_no")
-        .withColumnRenamed("source_rank", "line_no"),
+        deliveries.in_front_of_history(raw_transactions(spark, folder), sales),
     )
     built = _built(spark, folder, star)
     warehouse.write_reports(built.store)

@@ -10,7 +10,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from loomstar.operators.deliveries import in_arrival_order, prepend_transactions
+from loomstar.operators.deliveries import in_arrival_order, in_front_of_history, prepend_transactions
 from loomstar.operators.ordering import number_rows, position_block
 
 
@@ -64,6 +64,21 @@ def test_prepend_puts_newest_delivery_first_and_ignores_copies(spark):
     assert [r.source_rank for r in out] == list(range(1, 10))
 
 
+def test_deliveries_go_in_front_of_a_history_that_stays_in_place(spark):
+    t1, t2 = dt.datetime(2021, 7, 1), dt.datetime(2021, 7, 2)
+    first = (1, t1, 1, "2021-07-01", "c1", "1", "1.0", "1")
+    delivered = _delivered(spark, [first, first, (2, t2, 7, "2021-07-02", "c3", "1", "1.0", "1"), (2, t2, 2, "2021-07-02", "c2", "1", "1.0", "1")])
+    history = _history(spark, 6).where("line_no <> 3")
+    out = in_front_of_history(history, delivered, block_rows=2)
+    expected = prepend_transactions(history, delivered, block_rows=2).orderBy("source_rank").collect()
+    got = out.orderBy("line_no").collect()
+    assert [r.customer_id for r in got] == [r.customer_id for r in expected]
+    assert [r.line_no for r in got] == [1, 2, 3, 4, 5, 7, 8, 9]
+    # Without deliveries nothing is left to be moved.
+    plan = in_front_of_history(history, delivered.limit(0))._jdf.queryExecution().optimizedPlan().toString()
+    assert "Window" not in plan and "Join" not in plan
+
+
 def test_arrival_order_appends_deliveries_oldest_first(spark):
     t1, t2 = dt.datetime(2021, 7, 1), dt.datetime(2021, 7, 2)
     delivered = _delivered(
