@@ -18,6 +18,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from loomstar.functions.packing import packed, unpacked
 from loomstar.functions.parsing import parse_date
 from loomstar.operators.cleaning import CUSTOMER_CLEAN_COLUMNS, clean_articles, clean_customers
 from loomstar.operators.dimensions import ARTICLE_TEXT_LIMITS, CUSTOMER_TEXT_LIMITS, split_valid
@@ -45,7 +46,9 @@ def keys_also_in(dim: DataFrame, delivered: DataFrame, key: str) -> DataFrame:
     broadcast at run time) means the following join touches only those keys
     instead of shuffling the whole dimension for every delivery.
     """
-    return dim.select(key).join(delivered.select(key).distinct(), key, "left_semi")
+    short = packed(key).alias(key)
+    found = dim.select(short).join(delivered.select(short).distinct(), key, "left_semi")
+    return found.select(unpacked(key).alias(key))
 
 
 def _append_new(

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loomstar.functions.money import PRICE_LIMIT, PRICE_TYPE
+from loomstar.functions.packing import packed, unpacked
 from loomstar.operators.ordering import DEFAULT_BLOCK_ROWS, number_rows, position_block
 from loomstar.operators.skew import frequent_keys, join_by_key
 
@@ -47,7 +48,9 @@ def with_key_flags(sales: DataFrame, dim_articles: DataFrame, dim_customers: Dat
 
 def absent_keys(sales: DataFrame, dim: DataFrame, key: str) -> DataFrame:
     """Every key of `sales` that its dimension lacks, once."""
-    return sales.select(key).where(F.col(key).isNotNull()).distinct().join(dim.select(key), key, "left_anti")
+    short = packed(key).alias(key)
+    used = sales.where(F.col(key).isNotNull()).select(short).distinct()
+    return used.join(dim.select(short), key, "left_anti").select(unpacked(key).alias(key))
 
 
 def with_absent_flags(sales: DataFrame, absent_articles: DataFrame, absent_customers: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from loomstar.functions.packing import packed, unpacked
 from loomstar.operators import fact
+from loomstar.operators.deliveries import keys_also_in
 from loomstar.operators.fact import absent_keys, with_absent_flags, with_key_flags
 from loomstar.plans import queries as q
 from loomstar.sources.csv_files import read_csv_source
@@ -30,6 +31,17 @@ def test_absent_keys_flag_sales_as_the_dimensions_do(keyed, monkeypatch, most):
     assert sorted(map(str, flagged.collect())) == sorted(map(str, expected.collect()))
 
 
+def test_keys_are_looked_up_as_bytes(spark):
+    texts = ["00ff" * 16, "00FF" * 16, "0ff", "", "ab ", "é", None]
+    sales = spark.createDataFrame([(t,) for t in texts * 2], "customer_id string")
+    customers = spark.createDataFrame([("0ff",), ("00ff",)], "customer_id string")
+    absent, present = absent_keys(sales, customers, "customer_id"), keys_also_in(customers, sales, "customer_id")
+    assert sorted(r[0] for r in absent.collect()) == sorted(t for t in texts if t not in ("0ff", None))
+    assert [r[0] for r in present.collect()] == ["0ff"]
+    for keys in (absent, present):
+        assert "unhex" in keys._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_sales_stay_in_place_while_keys_are_looked_up(spark, keyed):
     before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
