@@ -34,6 +34,7 @@ def number_rows(
     name: str = "row_number",
     start: int = 1,
     keep: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    sizes: DataFrame | None = None,
 ) -> DataFrame:
     """Add `name` = start, start+1, ... following the total order `order`.
 
@@ -41,14 +42,17 @@ def number_rows(
     sorting by the block keys and then by `order` must give the same total order.
     Block keys may not be null. Every block must be small enough for one task to sort. The rows are needed twice, for
     their numbers and for the sizes of the blocks: `keep` may write them and read them back,
-    so that their source is read only once.
+    so that their source is read only once. A caller that knows the rows of each block gives
+    them as `sizes`, with the block keys first and the number of rows last.
     """
     block_names = [f"_block_{i}" for i in range(len(blocks))]
     keyed = df.withColumns({n: e for n, (e, _) in zip(block_names, blocks)})
     within = Window.partitionBy(*block_names).orderBy(*order)
     numbered = keep(keyed.withColumn("_in_block", F.row_number().over(within)))
 
-    sizes = numbered.groupBy(*block_names).agg(F.max("_in_block").alias("_size"))
+    if sizes is None:
+        sizes = numbered.groupBy(*block_names).agg(F.max("_in_block").alias("_size"))
+    sizes = sizes.toDF(*block_names, "_size")
     block_order = [
         F.col(n).asc_nulls_first() if asc else F.col(n).desc_nulls_last()
         for n, (_, asc) in zip(block_names, blocks)

@@ -2,9 +2,9 @@
 new data, report export, and the restartable incremental load of deliveries.
 
 A build looks up every distinct key of the sales once and writes the keys that are
-unknown. It then writes the typed sales once to a staging table in its own folder (with
-each line's reject reason), so the fact, its gapless sale_id pass and the sales
-quarantine all read that table instead of re-running cleaning and key lookups.
+unknown. It then writes the rejected sales to the quarantine. Their places tell how many
+lines each part of the source stores, so the other sales are moved only once, for their
+gapless sale_ids and their files alike, and written only once.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from loomstar.functions.packing import packed, unpacked
+from loomstar.functions.parsing import parse_date
 from loomstar.operators.checks import (
     SALES_REJECT_COLUMNS,
     raw_reject_rows,
@@ -41,7 +42,7 @@ from loomstar.operators.fact import (
     with_key_flags,
 )
 from loomstar.operators.increments import apply_sales
-from loomstar.operators.ordering import DEFAULT_BLOCK_ROWS, number_rows, position_block
+from loomstar.operators.ordering import number_rows, position_block
 from loomstar.plans import reports
 from loomstar.plans.star import Star, build_star, sales_enriched
 from loomstar.sources.csv_files import read_csv_source
@@ -59,20 +60,10 @@ from loomstar.sources.warehouse_store import WarehouseStore
 
 HEAD_SAMPLE_ROWS = 50_000
 STAGE_SCHEMA = "table_name string, stage string, row_count bigint"
-FILE_LINES = 1 << 22
-"""Source lines whose sales of one month share a file; about 100 MB."""
+FILE_LINES = 1 << 20
+"""Source lines whose sales of one month share a file, and which one task numbers; about 30 MB."""
 EXPORT_SCHEMA = "report_name string, row_count bigint"
 
-STAGED_COLUMNS = (
-    "line_no",
-    "transaction_date",
-    "customer_id",
-    "article_id",
-    "sales_channel",
-    "source_file",
-    "price_rounded",
-    "reason",
-)
 CLEAN_REASONS = ("bad_date", "missing_customer", "missing_article", "bad_price")
 ORPHAN_REASONS = ("unknown_customer", "unknown_article")
 
@@ -123,50 +114,39 @@ def store_sales(
     typed_sales: DataFrame,
     dim_articles: DataFrame,
     dim_customers: DataFrame,
-    block_rows: int = DEFAULT_BLOCK_ROWS,
-) -> tuple[DataFrame, dict[str, int]]:
-    """Write the fact and the sales quarantine of one build; return the staged lines and their counts.
+    file_lines: int = FILE_LINES,
+) -> dict[str, int]:
+    """Write the sales quarantine and the fact of one build; return the number of lines by reject reason, None if stored.
 
-    The typed lines, their reject reasons and their places among the stored lines of a block are
-    staged in one pass over the source; everything else reads the staged table. Only rejected
-    lines keep their source text.
+    Rejected lines are few and keep their source text. All other lines are moved once, to the task
+    that numbers the sales of their `file_lines` source lines and writes them by month.
     """
-    reason = F.col("reason")
-    seen = Observation("sales")
-
-    def stage(lines: DataFrame) -> DataFrame:
-        counted = lines.observe(
-            seen,
-            F.count(F.lit(1)).alias("rows"),
-            F.count_if(reason.isin(*CLEAN_REASONS)).alias("unclean"),
-            F.count_if(reason.isin(*ORPHAN_REASONS)).alias("orphan"),
-            F.count_if(reason == F.lit("price_out_of_range")).alias("overflow"),
-            F.count_if(reason.isNull()).alias("stored"),
-        )
-        return store.stage(counted, load, "sales")
-
     flagged = with_absent_flags(
         typed_sales,
         store.stage(absent_keys(typed_sales, dim_articles, "article_id"), load, "absent_articles"),
         store.stage(absent_keys(typed_sales, dim_customers, "customer_id"), load, "absent_customers"),
     ).withColumn("reason", reject_reason(F.col("known_customer"), F.col("known_article")))
-    source_text = [F.when(reason.isNotNull(), F.col(f"src_{c}")).alias(f"src_{c}") for c in TRANSACTION_COLUMNS]
+    no_batch, no_arrival = F.lit(None).cast("long").alias("batch_id"), F.lit(None).cast("timestamp").alias("arrived_at")
+    store.write("quarantine_sales", raw_reject_rows(flagged).select(no_batch, no_arrival, *SALES_REJECT_COLUMNS), load)
+
+    block = position_block("line_no", file_lines)
+    lines = typed_sales.groupBy(block.alias("block")).agg(F.count(F.lit(1)).alias("lines"))
+    rejected = store.read("quarantine_sales", [load]).groupBy(block.alias("block"), "reason").agg(F.count(F.lit(1)).alias("lines"))
+    # The lines of each block by reason; those without one are all lines less the rejected ones.
+    stored = lines.unionByName(rejected.select("block", (-F.col("lines")).alias("lines"))).groupBy("block").agg(F.sum("lines").alias("lines"))
+    sizes = store.stage(rejected.unionByName(stored.withColumn("reason", F.lit(None).cast("string"))), load, "block_sizes")
 
-    # Stored lines come first and rejected ones last, so the numbers of the stored lines have no gaps.
-    staged = number_rows(
-        flagged.withColumn("customer_id", packed("customer_id")).select(*STAGED_COLUMNS, *source_text),
+    fact = number_rows(
+        flagged.where(F.col("reason").isNull()).withColumns({"customer_id": packed("customer_id"), "price": stored_price()}),
         order=[F.col("line_no").asc()],
-        blocks=[(reason.isNotNull(), True), (position_block("line_no", block_rows), True)],
+        blocks=[(block, True)],
         name="sale_id",
-        keep=stage,
+        sizes=sizes.where(F.col("reason").isNull()).select("block", "lines"),
     )
-    fact = staged.where(reason.isNull()).withColumn("price", stored_price())
-    no_batch, no_arrival = F.lit(None).cast("long").alias("batch_id"), F.lit(None).cast("timestamp").alias("arrived_at")
+    fact = fact.withColumn("customer_id", unpacked("customer_id"))
     fact = fact.select(*FACT_COLUMNS, "line_no", no_batch, sale_month().alias("sale_month"))
-    fact = in_files(fact).withColumn("customer_id", unpacked("customer_id"))
     store.write("fact_sales", fact, load, partition_by=("sale_month",))
-    store.write("quarantine_sales", raw_reject_rows(staged).select(no_batch, no_arrival, *SALES_REJECT_COLUMNS), load)
-    return staged, seen.get
+    return {r["reason"]: r["lines"] for r in sizes.groupBy("reason").agg(F.sum("lines").alias("lines")).collect()}
 
 
 def build_warehouse(spark: SparkSession, star: Star, root: str) -> BuildResult:
@@ -193,15 +173,17 @@ def build_warehouse(spark: SparkSession, star: Star, root: str) -> BuildResult:
         if stored_key_violations(dim, key).limit(1).count():
             raise ConstraintViolation(f"{key} would not be a key of its dimension")
 
-    staged, sales = store_sales(store, load, star.typed_sales, dim_a, dim_c, star.block_rows)
-    reason = F.col("reason")
+    sales = store_sales(store, load, star.typed_sales, dim_a, dim_c)
+    unclean, orphan = (sum(sales.get(r, 0) for r in reasons) for reasons in (CLEAN_REASONS, ORPHAN_REASONS))
+    lines, stored_sales = sum(sales.values()), sales.get(None, 0)
 
     # Every cleaned line's day counts, including lines later rejected for keys or price.
-    days = staged.where(~F.coalesce(reason.isin(*CLEAN_REASONS), F.lit(False)))
-    dates, seen_dates = _counted(date_rows(days.select(F.col("transaction_date").alias("date_id")).distinct()), "dim_date")
+    aside = store.read("quarantine_sales", [load]).where(~F.col("reason").isin(*CLEAN_REASONS))
+    days = store.read("fact_sales", [load]).select("transaction_date").union(aside.select(parse_date("t_dat")))
+    dates, seen_dates = _counted(date_rows(days.toDF("date_id").distinct()), "dim_date")
     store.write("dim_date", dates, load)
 
-    store.commit(load, "build", max_sale_id=sales["stored"])
+    store.commit(load, "build", max_sale_id=stored_sales)
 
     rows = []
     for table, raw, dim, rej in (
@@ -211,11 +193,11 @@ def build_warehouse(spark: SparkSession, star: Star, root: str) -> BuildResult:
         read, q, stored = raw.count(), rej.get["rows"], dim.get["rows"]
         rows += [(table, "read", read), (table, "quarantined", q), (table, "duplicate", read - q - stored), (table, "stored", stored)]
     rows += [
-        ("transactions", "read", sales["rows"]),
-        ("transactions", "clean", sales["rows"] - sales["unclean"]),
-        ("transactions", "orphan", sales["orphan"]),
-        ("transactions", "quarantined", sales["overflow"]),
-        ("transactions", "stored", sales["stored"]),
+        ("transactions", "read", lines),
+        ("transactions", "clean", lines - unclean),
+        ("transactions", "orphan", orphan),
+        ("transactions", "quarantined", sales.get("price_out_of_range", 0)),
+        ("transactions", "stored", stored_sales),
         ("dates", "stored", seen_dates.get["rows"]),
     ]
     return BuildResult(store, load, spark.createDataFrame(rows, STAGE_SCHEMA))

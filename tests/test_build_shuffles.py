@@ -1,4 +1,4 @@
-"""A build moves each sale by line and by month only, and never by customer or article."""
+"""A build moves each sale once, by line, and never by customer or article."""
 
 from __future__ import annotations
 
@@ -9,8 +9,11 @@ from loomstar.functions.packing import packed, unpacked
 from loomstar.operators import fact
 from loomstar.operators.deliveries import keys_also_in
 from loomstar.operators.fact import absent_keys, with_absent_flags, with_key_flags
+from loomstar.operators.cleaning import typed_transactions
 from loomstar.plans import queries as q
+from loomstar.plans.warehouse import store_sales
 from loomstar.sources.csv_files import read_csv_source
+from loomstar.sources.warehouse_store import WarehouseStore
 
 
 @pytest.fixture
@@ -78,3 +81,39 @@ def test_text_lines_are_numbered_where_they_are(spark, tmp_path):
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
     assert "SortMergeJoin" not in plan and numbers == list(range(1, 101))
+
+
+@pytest.fixture
+def sold(spark):
+    """Sales lines with gaps in their numbers, two months, and a whole block of lines without a date."""
+    rows = [(n, None if 8 <= n < 12 else f"2020-0{1 + n % 2}-03", "c9" if n == 5 else "c1", "0000000001", "1.5", "2") for n in range(20) if n != 14]
+    sales = spark.createDataFrame(rows, "line_no bigint, t_dat string, customer_id string, article_id string, price string, sales_channel_rcd string")
+    return typed_transactions(sales), spark.createDataFrame([("0000000001",)], "article_id string"), spark.createDataFrame([("c1",)], "customer_id string")
+
+
+def test_sales_are_numbered_without_gaps_over_many_files(spark, sold, tmp_path):
+    store = WarehouseStore(spark, str(tmp_path))
+    counts = store_sales(store, "a", *sold, file_lines=4)
+    fact = store.read("fact_sales", ["a"])
+    stored = [n for n in range(20) if n not in (5, 8, 9, 10, 11, 14)]
+    assert [(r["sale_id"], r["line_no"]) for r in fact.orderBy("line_no").collect()] == list(enumerate(stored, 1))
+    assert counts == {None: 14, "unknown_customer": 1, "bad_date": 4}
+    assert len(fact.inputFiles()) <= 2 * 5
+
+
+def test_a_build_moves_each_sale_once(spark, sold, tmp_path, monkeypatch):
+    plans = []
+
+    def seen(method):
+        def keep(store, *args, **options):
+            rows = next(a for a in args if hasattr(a, "columns"))
+            if "transaction_date" in rows.columns:
+                plans.append(rows._jdf.queryExecution().executedPlan().toString())
+            return method(store, *args, **options)
+
+        return keep
+
+    for name in ("write", "stage"):
+        monkeypatch.setattr(WarehouseStore, name, seen(getattr(WarehouseStore, name)))
+    store_sales(WarehouseStore(spark, str(tmp_path)), "a", *sold)
+    assert sum(plan.count("Exchange hashpartitioning") for plan in plans) == 1
